@@ -20,6 +20,7 @@ from spikeweave.operators.integrity import integrity_check as integrity_rules
 from spikeweave.operators.validation import session_validation as validation_rules
 from spikeweave.plans import graph as g
 from spikeweave.plans import relational as rel
+from spikeweave.plans import spikes as sp
 from spikeweave.plans.ingest import (
     StopAfterWrite, plan_batch, run_load, table_fingerprint,
 )
@@ -311,3 +312,48 @@ def neuron_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_region_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return g.multi_region_sessions(_graph(spark, folder))
+
+
+# ---- spike trains ---------------------------------------------------------
+
+def stimulus_locked_spike_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return sp.stimulus_locked_spike_counts(t["neurons"], t["trials"])
+
+
+def category_selectivity(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return sp.category_selectivity(t["neurons"], t["trials"])
+
+
+def recognition_novelty_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return sp.recognition_novelty_contrast(t["neurons"], t["trials"])
+
+
+def trial_spike_rates(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return sp.trial_spike_rates(t["neurons"], t["trials"])
+
+
+def peri_stimulus_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return sp.peri_stimulus_histogram(t["neurons"], t["trials"])
+
+
+def interspike_interval_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.interspike_interval_quality(stored(spark, folder)["neurons"])
+
+
+def spike_count_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.spike_count_timeline(stored(spark, folder)["neurons"])
+
+
+def pairwise_spike_synchrony(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.pairwise_spike_synchrony(stored(spark, folder)["neurons"])
+
+
+def spike_long_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every stored spike as one row to a new table and return that table."""
+    path = f"{new_run_dir(spark, 'spikes')}/spikes"
+    return sp.spike_long_export(stored(spark, folder)["neurons"], path)
