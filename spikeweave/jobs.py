@@ -20,7 +20,10 @@ from spikeweave.operators.integrity import integrity_check as integrity_rules
 from spikeweave.operators.validation import session_validation as validation_rules
 from spikeweave.plans import graph as g
 from spikeweave.plans import relational as rel
+from spikeweave.plans import approx as ap
+from spikeweave.plans import clustering as km
 from spikeweave.plans import spikes as sp
+from spikeweave.plans import stimuli as stim
 from spikeweave.plans.ingest import (
     StopAfterWrite, plan_batch, run_load, table_fingerprint,
 )
@@ -357,3 +360,39 @@ def spike_long_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write every stored spike as one row to a new table and return that table."""
     path = f"{new_run_dir(spark, 'spikes')}/spikes"
     return sp.spike_long_export(stored(spark, folder)["neurons"], path)
+
+
+# ---- stimuli, approximate summaries, clustering ---------------------------
+
+def stimulus_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    return stim.stimulus_neighbours(catalog(spark, folder))
+
+
+def approx_stimulus_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    return stim.approx_stimulus_neighbours(catalog(spark, folder))
+
+
+def stimulus_search_neurons(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return stim.stimulus_search_neurons(catalog(spark, folder), t["neurons"], t["trials"])
+
+
+def stimulus_caption_embedding(spark: SparkSession, folder: str) -> DataFrame:
+    return stim.stimulus_caption_embedding(catalog(spark, folder))
+
+
+def approx_region_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_region_rate_quantiles(stored(spark, folder)["neurons"])
+
+
+def approx_spike_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_spike_time_quantiles(stored(spark, folder)["neurons"])
+
+
+def approx_distinct_stimuli(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return ap.approx_distinct_stimuli(t["neurons"], t["trials"])
+
+
+def neuron_feature_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return km.neuron_feature_clusters(stored(spark, folder)["neurons"])
