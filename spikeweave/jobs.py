@@ -31,6 +31,7 @@ from spikeweave.schemas import STIMULUS_CATALOG
 from spikeweave.session import new_run_dir
 from spikeweave.sources import archive
 from spikeweave.sources.store import Store
+from spikeweave.streaming import jobs as streams
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -222,6 +223,11 @@ def duplicate_session_files(spark: SparkSession, folder: str) -> DataFrame:
     return rel.duplicate_session_files(decoded(spark, folder))
 
 
+def neuron_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return rel.neuron_neighbourhood(t["sessions"], t["neurons"], t["trials"])
+
+
 def trial_behaviour_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rel.trial_behaviour_summary(stored(spark, folder)["trials"])
 
@@ -396,3 +402,24 @@ def approx_distinct_stimuli(spark: SparkSession, folder: str) -> DataFrame:
 
 def neuron_feature_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return km.neuron_feature_clusters(stored(spark, folder)["neurons"])
+
+
+# ---- streams ----------------------------------------------------------------
+
+def streaming_region_firing(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the stored neurons as a stream and return the always-current region summary."""
+    work = new_run_dir(spark, "stream-regions")
+    return streams.region_firing_stream(spark, folder, work, glob="loaded_neurons.parquet")
+
+
+def streaming_asset_watch(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the archive listing as a stream and return each recording file's sightings."""
+    work = new_run_dir(spark, "stream-assets")
+    return streams.asset_watch_stream(spark, folder, work, glob="asset_listing.parquet")
+
+
+def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load decoded sessions arriving as a stream into a new store; return its neurons."""
+    work = new_run_dir(spark, "stream-ingest")
+    store = Store.of_folder(folder, root=f"{work}/store").init(spark)
+    return streams.ingest_stream(spark, listing(spark, folder), folder, store, work, glob="nwb_sessions.parquet")

@@ -422,3 +422,51 @@ WITH b AS (SELECT brain_region,
 SELECT brain_region, bin, pow(10.0, bin / 4.0) AS lower_rate, count(*) AS n_neurons
 FROM b GROUP BY brain_region, bin
 """
+
+
+def neuron_neighbourhood(sessions: DataFrame, neurons: DataFrame, trials: DataFrame) -> DataFrame:
+    """Each neuron with its subject, session date, co-recorded neuron counts and shown stimuli.
+
+    Everything per session is aggregated first (one row per session or per
+    session and region) and joined to the narrow neuron projection; the
+    stimulus list of a session is bounded by the distinct images it showed.
+    """
+    n = neurons.select("neuron_id", "session_id", "brain_region")
+    sess = (sessions.where(F.col("session_id").isNotNull()).groupBy("session_id")
+            .agg(F.min_by(F.struct("subject_id", "session_date"), "session_date").alias("v")))
+    per_session = n.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("in_session"))
+    per_region = n.where(F.col("session_id").isNotNull()).groupBy("session_id", "brain_region").agg(
+        F.count(F.lit(1)).alias("in_region"))
+    shown = (trials.where(F.col("session_id").isNotNull() & F.col("external_image_file").isNotNull())
+             .groupBy("session_id").agg(F.sort_array(F.collect_set("external_image_file")).alias("stimuli")))
+    joined = (n.join(sess, on="session_id", how="left")
+              .join(per_session, on="session_id", how="left")
+              .join(per_region.withColumnRenamed("session_id", "_s").withColumnRenamed("brain_region", "_r"),
+                    on=[n["session_id"] == F.col("_s"), n["brain_region"].eqNullSafe(F.col("_r"))], how="left")
+              .join(shown, on="session_id", how="left"))
+    return joined.select(
+        "neuron_id", "session_id", F.col("v.subject_id").alias("subject_id"),
+        F.col("v.session_date").alias("session_date"), "brain_region",
+        (F.coalesce("in_session", F.lit(1)) - 1).cast("long").alias("n_co_recorded"),
+        (F.coalesce("in_region", F.lit(1)) - 1).cast("long").alias("n_same_region"),
+        F.coalesce("stimuli", F.array().cast("array<string>")).alias("stimuli"))
+
+
+NEURON_NEIGHBOURHOOD_SQL = """
+WITH s AS (SELECT session_id, arg_min(subject_id, session_date) AS subject_id, min(session_date) AS session_date
+           FROM loaded_sessions WHERE session_id IS NOT NULL GROUP BY 1),
+     c AS (SELECT session_id, count(*) AS k FROM loaded_neurons WHERE session_id IS NOT NULL GROUP BY 1),
+     r AS (SELECT session_id, brain_region, count(*) AS k FROM loaded_neurons WHERE session_id IS NOT NULL
+           GROUP BY 1, 2),
+     st AS (SELECT session_id, list_sort(list(DISTINCT external_image_file)) AS stimuli FROM loaded_trials
+            WHERE session_id IS NOT NULL AND external_image_file IS NOT NULL GROUP BY 1)
+SELECT n.neuron_id, n.session_id, s.subject_id, s.session_date, n.brain_region,
+       (coalesce(c.k, 1) - 1)::BIGINT AS n_co_recorded, (coalesce(r.k, 1) - 1)::BIGINT AS n_same_region,
+       coalesce(st.stimuli, []::VARCHAR[]) AS stimuli
+FROM loaded_neurons n
+LEFT JOIN s ON s.session_id = n.session_id
+LEFT JOIN c ON c.session_id = n.session_id
+LEFT JOIN r ON r.session_id = n.session_id AND r.brain_region IS NOT DISTINCT FROM n.brain_region
+LEFT JOIN st ON st.session_id = n.session_id
+"""
