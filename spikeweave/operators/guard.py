@@ -94,3 +94,49 @@ def sessions_insert(accepted: DataFrame, sessions: DataFrame) -> DataFrame:
     stored = sessions.select("session_id").where(F.col("session_id").isNotNull())
     return (first.join(stored, on="session_id", how="left_anti")
             .select("session_id", "v.subject_id", "v.session_date", "v.nwb_asset_path"))
+
+
+# DuckDB statement of the guard, shared by the SQL of the jobs built on it:
+# d = discovered paths, p = pending paths, s = scanned files, l = loaded sessions,
+# g = the decision per scanned file.
+GUARD_CTE = """
+d AS (SELECT DISTINCT path FROM asset_listing WHERE path IS NOT NULL AND suffix(path, '.nwb')),
+p AS (SELECT path FROM d
+      WHERE path NOT IN (SELECT nwb_asset_path FROM loaded_sessions WHERE nwb_asset_path IS NOT NULL)),
+s AS (SELECT n.path, n.identifier, coalesce(len(n.units), 0) > 0 AS has_units
+      FROM nwb_sessions n JOIN p ON n.path = p.path),
+l AS (SELECT DISTINCT session_id FROM loaded_neurons
+      WHERE session_id IN (SELECT session_id FROM loaded_sessions WHERE session_id IS NOT NULL)),
+g AS (SELECT s.path, s.identifier AS session_id,
+             s.identifier IS NOT NULL AND s.identifier NOT IN (SELECT session_id FROM l)
+             AND NOT EXISTS (SELECT 1 FROM s s2 WHERE s2.identifier = s.identifier
+                             AND s2.path < s.path AND s2.has_units) AS accepted
+      FROM s),
+a AS (SELECT n.* FROM nwb_sessions n JOIN g ON n.path = g.path WHERE g.accepted)
+"""
+
+SESSION_GUARD_SQL = f"WITH {GUARD_CTE} SELECT path, session_id, accepted FROM g"
+
+SUBJECTS_INSERT_SQL = f"""
+WITH {GUARD_CTE},
+f AS (SELECT coalesce(subject.subject_id, 'None') AS subject_id, subject.age AS age, subject.sex AS sex,
+             subject.species AS species, institution, path FROM a),
+w AS (SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY path) AS k FROM f)
+SELECT subject_id, age, sex, species, institution FROM w
+WHERE k = 1 AND subject_id NOT IN (SELECT subject_id FROM loaded_subjects WHERE subject_id IS NOT NULL)
+"""
+
+SESSIONS_INSERT_SQL = f"""
+WITH {GUARD_CTE},
+w AS (SELECT identifier AS session_id, coalesce(subject.subject_id, 'None') AS subject_id,
+             session_start_time AS session_date, path AS nwb_asset_path,
+             row_number() OVER (PARTITION BY identifier ORDER BY path) AS k FROM a WHERE identifier IS NOT NULL)
+SELECT session_id, subject_id, session_date, nwb_asset_path FROM w
+WHERE k = 1 AND session_id NOT IN (SELECT session_id FROM loaded_sessions WHERE session_id IS NOT NULL)
+"""
+
+NEURON_ID_LOOKUP_SQL = f"""
+WITH {GUARD_CTE}
+SELECT session_id, unit_index, neuron_id FROM loaded_neurons
+WHERE session_id IN (SELECT session_id FROM g WHERE NOT accepted AND session_id IS NOT NULL)
+"""

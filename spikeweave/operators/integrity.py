@@ -47,3 +47,29 @@ def integrity_check(subjects: DataFrame, sessions: DataFrame, neurons: DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+INTEGRITY_CHECK_SQL = """
+SELECT 'subjects' AS table_name, 'pk_null' AS rule, NULL::VARCHAR AS key, count(*) AS n_rows
+  FROM loaded_subjects WHERE subject_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'sessions', 'pk_null', NULL, count(*) FROM loaded_sessions WHERE session_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'neurons', 'pk_null', NULL, count(*) FROM loaded_neurons WHERE neuron_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'trials', 'pk_null', NULL, count(*) FROM loaded_trials WHERE trial_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'subjects', 'pk_duplicate', subject_id, count(*) FROM loaded_subjects
+  WHERE subject_id IS NOT NULL GROUP BY subject_id HAVING count(*) >= 2
+UNION ALL SELECT 'sessions', 'pk_duplicate', session_id, count(*) FROM loaded_sessions
+  WHERE session_id IS NOT NULL GROUP BY session_id HAVING count(*) >= 2
+UNION ALL SELECT 'neurons', 'pk_duplicate', neuron_id::VARCHAR, count(*) FROM loaded_neurons
+  WHERE neuron_id IS NOT NULL GROUP BY neuron_id HAVING count(*) >= 2
+UNION ALL SELECT 'trials', 'pk_duplicate', trial_id::VARCHAR, count(*) FROM loaded_trials
+  WHERE trial_id IS NOT NULL GROUP BY trial_id HAVING count(*) >= 2
+UNION ALL SELECT 'sessions', 'fk_missing', subject_id, count(*) FROM loaded_sessions
+  WHERE subject_id IS NOT NULL AND subject_id NOT IN (SELECT subject_id FROM loaded_subjects WHERE subject_id IS NOT NULL)
+  GROUP BY subject_id
+UNION ALL SELECT 'neurons', 'fk_missing', session_id, count(*) FROM loaded_neurons
+  WHERE session_id IS NOT NULL AND session_id NOT IN (SELECT session_id FROM loaded_sessions WHERE session_id IS NOT NULL)
+  GROUP BY session_id
+UNION ALL SELECT 'trials', 'fk_missing', session_id, count(*) FROM loaded_trials
+  WHERE session_id IS NOT NULL AND session_id NOT IN (SELECT session_id FROM loaded_sessions WHERE session_id IS NOT NULL)
+  GROUP BY session_id
+"""

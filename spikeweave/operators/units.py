@@ -99,3 +99,45 @@ def trials_flatten(decoded: DataFrame) -> DataFrame:
         t.new_old_labels_recog.alias("new_old_labels_recog"),
         t.response_value.alias("response_value"), t.response_time.alias("response_time"),
     )
+
+
+_UNITS = """(SELECT path, identifier, unnest(units) AS u, generate_subscripts(units, 1) - 1 AS i
+             FROM nwb_sessions WHERE len(units) > 0)"""
+_WHOLE_INT = ("CASE WHEN isfinite({x}) AND {x} = round({x}) AND {x} BETWEEN -2147483648 AND 2147483647 "
+              "THEN TRY_CAST({x} AS INTEGER) END")
+
+UNITS_FLATTEN_SQL = f"""
+SELECT path, identifier AS session_id, i::INTEGER AS unit_index, u.spike_times AS spike_times,
+       {_WHOLE_INT.format(x='u.origClusterID')} AS orig_cluster_id,
+       u.IsolationDist AS isolation_dist, u.SNR AS snr
+FROM {_UNITS}
+"""
+
+UNIT_REGION_SQL = f"""
+SELECT path, i::INTEGER AS unit_index, coalesce(u.electrodes[1].location, 'None') AS brain_region FROM {_UNITS}
+"""
+
+FIRING_RATE_SQL = f"""
+SELECT path, i::INTEGER AS unit_index, coalesce(len(u.spike_times), 0)::INTEGER AS n_spikes,
+       CASE WHEN coalesce(len(u.spike_times), 0) = 0 THEN 0.0
+            WHEN len(u.spike_times) = 1 THEN 1.0
+            WHEN u.spike_times[-1] = u.spike_times[1] THEN NULL
+            ELSE len(u.spike_times) / (u.spike_times[-1] - u.spike_times[1]) END AS mean_firing_rate
+FROM {_UNITS}
+"""
+
+QUALITY_NAN_TO_NULL_SQL = f"""
+SELECT path, i::INTEGER AS unit_index,
+       CASE WHEN isnan(u.IsolationDist) THEN NULL ELSE u.IsolationDist END AS isolation_dist,
+       CASE WHEN isnan(u.SNR) THEN NULL ELSE u.SNR END AS snr
+FROM {_UNITS}
+"""
+
+TRIALS_FLATTEN_SQL = f"""
+SELECT path, i::INTEGER AS trial_position, identifier AS session_id, t.id AS trial_index, t.stim_phase,
+       t.start_time, t.stop_time, t.stim_on_time, t.stim_off_time, t.delay1_time, t.delay2_time,
+       {_WHOLE_INT.format(x='t.stimCategory')} AS stim_category, t.category_name, t.external_image_file,
+       t.new_old_labels_recog, t.response_value, t.response_time
+FROM (SELECT path, identifier, unnest(trials) AS t, generate_subscripts(trials, 1) - 1 AS i
+      FROM nwb_sessions WHERE len(trials) > 0)
+"""

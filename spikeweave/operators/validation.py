@@ -61,3 +61,32 @@ def session_validation(decoded: DataFrame) -> DataFrame:
     """path, rule, item for every problem found in the decoded documents."""
     out = _file_rules(decoded).unionByName(_unit_rules(decoded)).unionByName(_trial_rules(decoded))
     return out.select("path", "rule", F.col("item").cast("int").alias("item"))
+
+
+SESSION_VALIDATION_SQL = """
+WITH u AS (SELECT path, unnest(units) AS u, (generate_subscripts(units, 1) - 1) AS item
+           FROM nwb_sessions WHERE len(units) > 0),
+     t AS (SELECT path, unnest(trials) AS t, (generate_subscripts(trials, 1) - 1) AS item
+           FROM nwb_sessions WHERE len(trials) > 0),
+     rows AS (
+       SELECT path, 'no_subject_id' AS rule, -1 AS item FROM nwb_sessions
+         WHERE subject IS NULL OR subject.subject_id IS NULL
+       UNION ALL SELECT path, 'no_units', -1 FROM nwb_sessions WHERE units IS NULL OR len(units) = 0
+       UNION ALL SELECT path, 'no_electrode', item FROM u WHERE coalesce(len(u.electrodes), 0) = 0
+       UNION ALL SELECT path, 'null_location', item FROM u
+         WHERE coalesce(len(u.electrodes), 0) > 0 AND u.electrodes[1].location IS NULL
+       UNION ALL SELECT path, 'zero_span', item FROM u
+         WHERE coalesce(len(u.spike_times), 0) >= 2 AND u.spike_times[1] = u.spike_times[-1]
+       UNION ALL SELECT path, 'unsorted_spikes', item FROM u
+         WHERE coalesce(len(u.spike_times), 0) >= 2
+           AND len(list_filter(range(2, len(u.spike_times) + 1),
+                               lambda i: u.spike_times[i] < u.spike_times[i - 1])) > 0
+       UNION ALL SELECT path, 'bad_cluster_id', item FROM u
+         WHERE u.origClusterID IS NULL OR NOT isfinite(u.origClusterID) OR u.origClusterID <> round(u.origClusterID)
+       UNION ALL SELECT path, 'bad_stim_category', item FROM t
+         WHERE t.stimCategory IS NULL OR NOT isfinite(t.stimCategory) OR t.stimCategory <> round(t.stimCategory)
+       UNION ALL SELECT path, 'repeated_trial_id', item FROM
+         (SELECT path, item, row_number() OVER (PARTITION BY path, t.id ORDER BY item) AS k FROM t
+          WHERE t.id IS NOT NULL) WHERE k > 1)
+SELECT path, rule, item::INTEGER AS item FROM rows
+"""

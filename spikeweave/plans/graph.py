@@ -248,3 +248,103 @@ def multi_region_sessions(graph: Graph) -> DataFrame:
                  F.count(F.lit(1)).alias("unit_count"))
             .where(F.size("regions") > 1)
             .orderBy(F.desc("unit_count"), F.asc("session_id")))
+
+
+# DuckDB statement of graph_build's node and edge tables from the stored tables.
+GRAPH_CTE = """
+sn AS (SELECT DISTINCT subject_id FROM loaded_sessions WHERE subject_id IS NOT NULL),
+ssn AS (SELECT session_id, strftime(min(session_date) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '+00:00' AS date
+        FROM loaded_sessions WHERE session_id IS NOT NULL GROUP BY session_id),
+nn AS (SELECT db_id, unit_index, brain_region FROM
+         (SELECT neuron_id AS db_id, unit_index, brain_region,
+                 row_number() OVER (PARTITION BY neuron_id ORDER BY session_id, unit_index) AS k
+          FROM loaded_neurons WHERE neuron_id IS NOT NULL) WHERE k = 1),
+rn AS (SELECT DISTINCT brain_region AS name FROM loaded_neurons WHERE brain_region IS NOT NULL),
+hs AS (SELECT DISTINCT subject_id, session_id FROM loaded_sessions
+       WHERE subject_id IS NOT NULL AND session_id IS NOT NULL),
+hn AS (SELECT DISTINCT session_id, neuron_id AS db_id FROM loaded_neurons
+       WHERE neuron_id IS NOT NULL AND session_id IN (SELECT session_id FROM ssn)),
+li AS (SELECT DISTINCT neuron_id AS db_id, brain_region AS name FROM loaded_neurons
+       WHERE neuron_id IS NOT NULL AND brain_region IS NOT NULL),
+snr AS (SELECT ssn.session_id, ssn.date AS session_date, nn.db_id AS neuron_id, nn.unit_index, nn.brain_region,
+               rn.name AS region_name
+        FROM ssn JOIN hn ON hn.session_id = ssn.session_id JOIN nn ON nn.db_id = hn.db_id
+        JOIN li ON li.db_id = nn.db_id JOIN rn ON rn.name = li.name)
+"""
+
+GRAPH_SUBJECT_NODES_SQL = f"WITH {GRAPH_CTE} SELECT subject_id FROM sn"
+GRAPH_SESSION_NODES_SQL = f"WITH {GRAPH_CTE} SELECT session_id, date FROM ssn"
+GRAPH_NEURON_NODES_SQL = f"WITH {GRAPH_CTE} SELECT db_id, unit_index, brain_region FROM nn"
+GRAPH_REGION_NODES_SQL = f"WITH {GRAPH_CTE} SELECT name FROM rn"
+GRAPH_HAS_SESSION_EDGES_SQL = f"WITH {GRAPH_CTE} SELECT subject_id, session_id FROM hs"
+GRAPH_HAS_NEURON_EDGES_SQL = f"WITH {GRAPH_CTE} SELECT session_id, db_id FROM hn"
+
+_NODE_REPORT = """
+SELECT 'Subject' AS label, sn.subject_id AS node_key, NULL::VARCHAR AS date, NULL::INTEGER AS unit_index,
+       NULL::VARCHAR AS brain_region,
+       (SELECT count(*) FROM {hs} e WHERE e.subject_id = sn.subject_id) AS out_degree, 0::BIGINT AS in_degree
+FROM {sn} sn
+UNION ALL
+SELECT 'Session', s.session_id, s.date, NULL, NULL,
+       (SELECT count(*) FROM {hn} e WHERE e.session_id = s.session_id),
+       (SELECT count(*) FROM {hs} e WHERE e.session_id = s.session_id)
+FROM {ssn} s
+UNION ALL
+SELECT 'Neuron', n.db_id::VARCHAR, NULL, n.unit_index, n.brain_region,
+       (SELECT count(*) FROM {li} e WHERE e.db_id = n.db_id),
+       (SELECT count(*) FROM {hn} e WHERE e.db_id = n.db_id)
+FROM {nn} n
+UNION ALL
+SELECT 'BrainRegion', r.name, NULL, NULL, NULL, 0, (SELECT count(*) FROM {li} e WHERE e.name = r.name)
+FROM {rn} r
+"""
+
+GRAPH_BUILD_SQL = f"WITH {GRAPH_CTE} " + _NODE_REPORT.format(
+    sn="sn", ssn="ssn", nn="nn", rn="rn", hs="hs", hn="hn", li="li")
+
+GRAPH_DETACH_SESSION_SQL = f"""
+WITH {GRAPH_CTE},
+ids AS (SELECT DISTINCT identifier AS session_id FROM nwb_sessions WHERE identifier IS NOT NULL),
+gone AS (SELECT DISTINCT db_id FROM hn WHERE session_id IN (SELECT session_id FROM ids)),
+ssn2 AS (SELECT * FROM ssn WHERE session_id NOT IN (SELECT session_id FROM ids)),
+nn2 AS (SELECT * FROM nn WHERE db_id NOT IN (SELECT db_id FROM gone)),
+hs2 AS (SELECT * FROM hs WHERE session_id NOT IN (SELECT session_id FROM ids)),
+hn2 AS (SELECT * FROM hn WHERE session_id NOT IN (SELECT session_id FROM ids) AND db_id NOT IN (SELECT db_id FROM gone)),
+li2 AS (SELECT * FROM li WHERE db_id NOT IN (SELECT db_id FROM gone)),
+rep AS ({_NODE_REPORT.format(sn="sn", ssn="ssn2", nn="nn2", rn="rn", hs="hs2", hn="hn2", li="li2")})
+SELECT label, node_key, out_degree, in_degree FROM rep
+"""
+
+GRAPH_SUMMARY_SQL = f"""
+WITH {GRAPH_CTE}
+SELECT * FROM (
+  SELECT ['Subject'] AS labels, (SELECT count(*) FROM sn) AS count
+  UNION ALL SELECT ['Session'], (SELECT count(*) FROM ssn)
+  UNION ALL SELECT ['Neuron'], (SELECT count(*) FROM nn)
+  UNION ALL SELECT ['BrainRegion'], (SELECT count(*) FROM rn)) WHERE count > 0
+"""
+
+BRAIN_REGIONS_SQL = f"""
+WITH {GRAPH_CTE}
+SELECT li.name AS brain_region, count(*) AS n_neurons FROM li JOIN nn ON nn.db_id = li.db_id GROUP BY li.name
+"""
+
+EXPERIMENT_FLOW_SQL = f"""
+WITH {GRAPH_CTE}
+SELECT sn.subject_id, snr.session_id, snr.session_date, snr.neuron_id, snr.unit_index, snr.brain_region,
+       snr.region_name
+FROM sn JOIN hs ON hs.subject_id = sn.subject_id JOIN snr ON snr.session_id = hs.session_id
+ORDER BY sn.subject_id, snr.session_id, snr.neuron_id, snr.region_name LIMIT 100
+"""
+
+NEURON_CLUSTERS_SQL = f"""
+WITH {GRAPH_CTE}
+SELECT session_id, session_date, neuron_id, unit_index, brain_region, region_name FROM snr
+ORDER BY session_id, neuron_id, region_name LIMIT 100
+"""
+
+MULTI_REGION_SESSIONS_SQL = f"""
+WITH {GRAPH_CTE}
+SELECT session_id, list_sort(list(DISTINCT region_name)) AS regions, count(*) AS unit_count
+FROM snr GROUP BY session_id HAVING count(DISTINCT region_name) > 1
+"""

@@ -244,3 +244,41 @@ def search_captions(embedded: DataFrame, text_vector: list[float], top: int = SE
     dot = F.aggregate(F.zip_with("embedding", qv, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
     return (embedded.select("image_file", "caption", dot.alias("score"))
             .orderBy(F.desc("score"), F.asc("image_file")).limit(top))
+
+
+# DuckDB statement of the usable catalogue: common length, non-zero, first row per image_file.
+USABLE_CTE = """
+cl AS (SELECT len(embedding) AS d FROM stimulus_catalog WHERE len(embedding) > 0
+       GROUP BY 1 ORDER BY count(*) DESC, d ASC LIMIT 1),
+v0 AS (SELECT image_file, category_id, embedding::DOUBLE[] AS vec,
+              sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[])) AS norm
+       FROM stimulus_catalog WHERE image_file IS NOT NULL AND len(embedding) = (SELECT d FROM cl)),
+v AS (SELECT image_file, vec, norm FROM
+        (SELECT *, row_number() OVER (PARTITION BY image_file ORDER BY category_id NULLS LAST) AS k
+         FROM v0 WHERE norm > 0) WHERE k = 1)
+"""
+
+STIMULUS_NEIGHBOURS_SQL = f"""
+WITH {USABLE_CTE},
+p AS (SELECT a.image_file, b.image_file AS neighbour_file,
+             list_dot_product(a.vec, b.vec) / (a.norm * b.norm) AS similarity
+      FROM v a JOIN v b ON a.image_file <> b.image_file),
+r AS (SELECT *, row_number() OVER (PARTITION BY image_file ORDER BY similarity DESC, neighbour_file) AS rank FROM p)
+SELECT image_file, rank::INTEGER AS rank, neighbour_file, similarity FROM r WHERE rank <= 5
+"""
+
+STIMULUS_SEARCH_NEURONS_SQL = f"""
+WITH {USABLE_CTE},
+e AS (SELECT unnest(embedding::DOUBLE[]) AS x, generate_subscripts(embedding, 1) AS i FROM stimulus_catalog
+      WHERE category_id = 1 AND len(embedding) = (SELECT d FROM cl)),
+q AS (SELECT list(m ORDER BY i) AS q FROM (SELECT i, avg(x) AS m FROM e GROUP BY i)),
+s AS (SELECT image_file, list_dot_product(vec, (SELECT q FROM q))
+             / (norm * sqrt(list_dot_product((SELECT q FROM q), (SELECT q FROM q)))) AS similarity FROM v),
+top AS (SELECT * FROM s ORDER BY similarity DESC, image_file LIMIT 10),
+c AS (SELECT top.image_file, top.similarity, t.trial_id, n.neuron_id,
+             coalesce(len(list_filter(n.spike_times, lambda x: x >= t.stim_on_time AND x < t.stim_off_time)), 0)
+               AS n_spikes
+      FROM top JOIN loaded_trials t ON t.external_image_file = top.image_file
+      JOIN loaded_neurons n ON n.session_id = t.session_id)
+SELECT image_file, similarity, trial_id, neuron_id, n_spikes::BIGINT AS n_spikes FROM c WHERE n_spikes >= 1
+"""

@@ -66,3 +66,14 @@ def decode_files(spark: SparkSession, pending: DataFrame, root: str,
             yield pd.DataFrame(rows, columns=RAW_SESSION.names)
 
     return files.mapInPandas(decode, RAW_SESSION)
+
+
+ASSET_DISCOVERY_SQL = """
+SELECT DISTINCT path FROM asset_listing WHERE path IS NOT NULL AND suffix(path, '.nwb')
+"""
+
+PENDING_ASSETS_SQL = """
+SELECT DISTINCT path FROM asset_listing
+WHERE path IS NOT NULL AND suffix(path, '.nwb')
+  AND path NOT IN (SELECT nwb_asset_path FROM loaded_sessions WHERE nwb_asset_path IS NOT NULL)
+"""
