@@ -158,3 +158,65 @@ def table_fingerprint(store: Store, spark: SparkSession) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _load_cte() -> str:
+    from spikeweave.operators.guard import GUARD_CTE
+    return GUARD_CTE + """,
+un AS (SELECT path, identifier AS session_id, generate_subscripts(units, 1) - 1 AS position
+       FROM a WHERE len(units) > 0),
+nid AS (SELECT path, session_id, position,
+               (SELECT coalesce(max(neuron_id), 0) FROM loaded_neurons)
+                 + row_number() OVER (ORDER BY path, position) AS id FROM un),
+nnew AS (SELECT * FROM nid WHERE NOT EXISTS (SELECT 1 FROM loaded_neurons x
+         WHERE x.session_id = nid.session_id AND x.unit_index = nid.position)),
+tr AS (SELECT path, identifier AS session_id, unnest(trials).id AS trial_index,
+              generate_subscripts(trials, 1) - 1 AS position FROM a WHERE len(trials) > 0),
+fresh AS (SELECT * FROM tr WHERE NOT EXISTS (SELECT 1 FROM loaded_trials x
+          WHERE x.session_id IS NOT DISTINCT FROM tr.session_id AND x.trial_index IS NOT DISTINCT FROM tr.trial_index)),
+kept AS (SELECT path, session_id, trial_index, position FROM
+           (SELECT *, row_number() OVER (PARTITION BY session_id, trial_index ORDER BY path, position) AS k
+            FROM fresh) WHERE k = 1),
+tid AS (SELECT path, position, (SELECT coalesce(max(trial_id), 0) FROM loaded_trials)
+                 + row_number() OVER (ORDER BY path, position) AS id FROM kept)"""
+
+
+def _sql_surrogate_ids() -> str:
+    return f"""WITH {_load_cte()}
+SELECT 'neuron' AS kind, path, position::INTEGER AS position, id::BIGINT AS id FROM nid
+UNION ALL SELECT 'trial', path, position::INTEGER, id::BIGINT FROM tid"""
+
+
+def _sql_incremental_ingest() -> str:
+    return f"""WITH {_load_cte()},
+rec AS (SELECT nwb_asset_path AS path, min(session_id) AS rec_sid FROM loaded_sessions
+        WHERE nwb_asset_path IS NOT NULL GROUP BY 1),
+doc AS (SELECT path, min(identifier) AS doc_sid FROM nwb_sessions GROUP BY 1),
+nc AS (SELECT path, count(*) AS c FROM nnew GROUP BY 1),
+tc AS (SELECT path, count(*) AS c FROM kept GROUP BY 1),
+r AS (SELECT d.path, rec.rec_sid, doc.path AS doc_path, doc.doc_sid, g.session_id AS g_sid, g.accepted,
+             nc.c AS nn, tc.c AS tn,
+             CASE WHEN rec.path IS NOT NULL THEN 'recorded' WHEN doc.path IS NULL THEN 'missing'
+                  WHEN g.accepted THEN 'loaded' ELSE 'skipped' END AS status
+      FROM d LEFT JOIN rec ON rec.path = d.path LEFT JOIN doc ON doc.path = d.path
+      LEFT JOIN g ON g.path = d.path LEFT JOIN nc ON nc.path = d.path LEFT JOIN tc ON tc.path = d.path)
+SELECT path, status,
+       CASE WHEN status = 'recorded' THEN rec_sid WHEN status = 'missing' THEN NULL
+            ELSE coalesce(g_sid, doc_sid) END AS session_id,
+       (CASE WHEN status = 'loaded' THEN coalesce(nn, 0) ELSE 0 END)::BIGINT AS n_neurons,
+       (CASE WHEN status = 'loaded' THEN coalesce(tn, 0) ELSE 0 END)::BIGINT AS n_trials
+FROM r"""
+
+
+def _sql_table_append() -> str:
+    from spikeweave.operators.guard import SESSIONS_INSERT_SQL, SUBJECTS_INSERT_SQL
+    return f"""WITH {_load_cte()}
+SELECT 'subjects' AS table_name, (SELECT count(*) FROM ({SUBJECTS_INSERT_SQL})) AS n_appended
+UNION ALL SELECT 'sessions', (SELECT count(*) FROM ({SESSIONS_INSERT_SQL}))
+UNION ALL SELECT 'neurons', (SELECT count(*) FROM nnew)
+UNION ALL SELECT 'trials', (SELECT count(*) FROM kept)"""
+
+
+SURROGATE_IDS_SQL = _sql_surrogate_ids()
+INCREMENTAL_INGEST_SQL = _sql_incremental_ingest()
+TABLE_APPEND_SQL = _sql_table_append()

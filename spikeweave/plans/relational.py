@@ -470,3 +470,16 @@ LEFT JOIN c ON c.session_id = n.session_id
 LEFT JOIN r ON r.session_id = n.session_id AND r.brain_region IS NOT DISTINCT FROM n.brain_region
 LEFT JOIN st ON st.session_id = n.session_id
 """
+
+
+DUPLICATE_SESSION_FILES_SQL = """
+WITH f AS (SELECT identifier, path, coalesce(len(units), 0)::INTEGER AS n, units FROM nwb_sessions
+           WHERE identifier IS NOT NULL),
+r AS (SELECT identifier FROM f GROUP BY 1 HAVING count(*) >= 2),
+fr AS (SELECT f.* FROM f JOIN r USING (identifier)),
+fst AS (SELECT identifier, units AS u0 FROM
+          (SELECT *, row_number() OVER (PARTITION BY identifier ORDER BY path) AS k FROM fr) WHERE k = 1)
+SELECT fr.identifier, count(*) AS n_files, list(fr.path ORDER BY fr.path) AS paths,
+       list(fr.n ORDER BY fr.path) AS unit_counts, bool_and(fr.units IS NOT DISTINCT FROM fst.u0) AS same_units
+FROM fr JOIN fst USING (identifier) GROUP BY fr.identifier
+"""

@@ -118,3 +118,17 @@ def ingest_stream(spark: SparkSession, listing: DataFrame, source: str, store: S
     _drain(docs.writeStream.foreachBatch(load), f"{work}/checkpoint")
     return store.read(spark, "neurons").select(
         "session_id", "unit_index", "neuron_id", "brain_region", "n_spikes", "mean_firing_rate")
+
+
+STREAMING_REGION_FIRING_SQL = """
+SELECT brain_region, count(*) AS n_neurons, count(DISTINCT session_id) AS n_sessions,
+       avg(mean_firing_rate) AS avg_firing_rate, min(mean_firing_rate) AS min_firing_rate,
+       max(mean_firing_rate) AS max_firing_rate
+FROM (SELECT DISTINCT ON (neuron_id) * FROM loaded_neurons) GROUP BY brain_region
+"""
+
+STREAMING_ASSET_WATCH_SQL = """
+SELECT path, min(modified_at) AS first_seen, max(modified_at) AS last_seen, count(*) AS n_listings,
+       count(DISTINCT asset_id) AS n_asset_ids
+FROM asset_listing WHERE suffix(path, '.nwb') GROUP BY path
+"""
