@@ -128,8 +128,8 @@ def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Neuron and trial ids for the accepted batch, continuing from the stored maxima."""
     t, scanned, decision = _scanned_and_guard(spark, folder)
     accepted = guard_ops.accepted_documents(scanned, decision.checkpoint(eager=True))
-    units = unit_ops.units_flatten(accepted).select("path", "unit_index")
-    kept = id_ops.new_trials(unit_ops.trials_flatten(accepted), t["trials"])
+    units = unit_ops.unit_keys(accepted)
+    kept = id_ops.new_trials(unit_ops.trial_keys(accepted), t["trials"])
     return id_ops.surrogate_ids(units, kept, id_ops.stored_max(t["neurons"], "neuron_id"),
                                 id_ops.stored_max(t["trials"], "trial_id"))
 
@@ -147,7 +147,7 @@ def integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load(spark: SparkSession, folder: str, label: str):
     root = new_run_dir(spark, label)
-    store = Store.of_folder(folder, root=f"{root}/store").init(spark)
+    store = Store.of_folder(folder, root=f"{root}/store")
     batch = run_load(spark, listing(spark, folder), decoded(spark, folder), store,
                      quarantine_path=f"{root}/quarantine")
     return root, store, batch
@@ -168,7 +168,7 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_restart(spark: SparkSession, folder: str, stop_after: str = "trials") -> DataFrame:
     """Stop a load after one table write, run it again, and fingerprint the stored tables."""
     root = new_run_dir(spark, "restart")
-    store = Store.of_folder(folder, root=f"{root}/store").init(spark)
+    store = Store.of_folder(folder, root=f"{root}/store")
     try:
         run_load(spark, listing(spark, folder), decoded(spark, folder), store, stop_after=stop_after)
     except StopAfterWrite:
@@ -290,16 +290,20 @@ def graph_detach_session(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graph_replace_session(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a batch, then replace each loaded or skipped session's subgraph in the stored graph."""
+    """Load a batch, then replace each loaded or skipped session's subgraph in the stored graph.
+
+    The graph before the load is the one built from the earlier tables,
+    which the load never changes; the new graph goes to a new folder.
+    """
     root = new_run_dir(spark, "graph-replace")
-    old_path, new_path = f"{root}/graph-before", f"{root}/graph-after"
-    g.write_graph(_graph(spark, folder), old_path)
-    store = Store.of_folder(folder, root=f"{root}/store").init(spark)
+    before = _graph(spark, folder)
+    store = Store.of_folder(folder, root=f"{root}/store")
     batch = run_load(spark, listing(spark, folder), decoded(spark, folder), store)
     touched = batch.report.where(F.col("status").isin("loaded", "skipped")).select("session_id")
     after = store.tables(spark)
     rebuilt = g.build_graph(after["sessions"], after["neurons"])
-    g.write_graph(g.replace_sessions(g.read_graph(spark, old_path), rebuilt, touched), new_path)
+    new_path = f"{root}/graph"
+    g.write_graph(g.replace_sessions(before, rebuilt, touched), new_path)
     return g.node_report(g.read_graph(spark, new_path))
 
 
@@ -421,5 +425,5 @@ def streaming_asset_watch(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load decoded sessions arriving as a stream into a new store; return its neurons."""
     work = new_run_dir(spark, "stream-ingest")
-    store = Store.of_folder(folder, root=f"{work}/store").init(spark)
+    store = Store.of_folder(folder, root=f"{work}/store")
     return streams.ingest_stream(spark, listing(spark, folder), folder, store, work, glob="nwb_sessions.parquet")

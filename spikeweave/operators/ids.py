@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def prefix_offsets(df: DataFrame, order_col: str, size_col: str, n_ranges: int | None = None) -> DataFrame:
-    """Add ``offset``: the sum of ``size_col`` over rows with a lower ``order_col``.
+def prefix_offsets(df: DataFrame, order_col: str, size_cols: list[str], n_ranges: int | None = None) -> DataFrame:
+    """Add ``<size>_offset`` for each size column: its sum over rows with a lower ``order_col``.
 
     ``order_col`` must be unique.  The range assignment is checkpointed so a
     recomputed task sees the same ranges.
@@ -24,15 +24,17 @@ def prefix_offsets(df: DataFrame, order_col: str, size_col: str, n_ranges: int |
     ranged = (df.repartitionByRange(n_ranges, order_col)
               .withColumn("_range", F.spark_partition_id())
               .checkpoint(eager=True))
-    totals = ranged.groupBy("_range").agg(F.sum(size_col).alias("_total"))
+    totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in size_cols])
     # At most n_ranges rows: one per range, so ordering them in one task is bounded.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
+    bases = totals.select("_range", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_b_{c}")
+                                      for c in size_cols])
     within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (ranged.join(F.broadcast(bases), on="_range")
-            .withColumn("offset", (F.col("_base") + F.coalesce(F.sum(size_col).over(within), F.lit(0)))
-                        .cast("long"))
-            .drop("_range", "_base"))
+    out = ranged.join(F.broadcast(bases), on="_range")
+    for c in size_cols:
+        out = out.withColumn(f"{c}_offset",
+                             (F.col(f"_b_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).cast("long"))
+    return out.drop("_range", *[f"_b_{c}" for c in size_cols])
 
 
 def stored_max(table: DataFrame, id_col: str) -> int:
@@ -41,17 +43,26 @@ def stored_max(table: DataFrame, id_col: str) -> int:
     return int(value or 0)
 
 
-def neuron_ids(units: DataFrame, max_id: int) -> DataFrame:
-    """Ids for every unit of the accepted files: max + file offset + position + 1.
+def file_offsets(unit_keys: DataFrame, kept_trial_keys: DataFrame) -> DataFrame:
+    """Per accepted file: unit and kept-trial counts and their running offsets in path order.
 
-    ``units`` has path and unit_index (0-based position); returns path,
-    unit_index, neuron_id.
+    ``unit_keys`` has path and unit_index; ``kept_trial_keys`` has path and
+    trial_position.  One narrow row per file, one distributed prefix sum.
     """
-    per_file = units.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    offsets = prefix_offsets(per_file, "path", "n").select("path", "offset")
-    return (units.select("path", "unit_index").join(offsets, on="path")
+    units = unit_keys.groupBy("path").agg(F.count(F.lit(1)).alias("n_units"))
+    trials = kept_trial_keys.groupBy("path").agg(F.count(F.lit(1)).alias("n_kept"))
+    per_file = (units.join(trials, on="path", how="full")
+                .select("path", F.coalesce("n_units", F.lit(0)).alias("n_units"),
+                        F.coalesce("n_kept", F.lit(0)).alias("n_kept")))
+    return prefix_offsets(per_file, "path", ["n_units", "n_kept"])
+
+
+def neuron_ids(unit_keys: DataFrame, offsets: DataFrame, max_id: int) -> DataFrame:
+    """path, unit_index, neuron_id for every unit: max + file offset + position + 1."""
+    return (unit_keys.select("path", "unit_index").join(offsets.select("path", "n_units_offset"), on="path")
             .select("path", "unit_index",
-                    (F.lit(max_id) + F.col("offset") + F.col("unit_index") + 1).cast("long").alias("neuron_id")))
+                    (F.lit(max_id) + F.col("n_units_offset") + F.col("unit_index") + 1)
+                    .cast("long").alias("neuron_id")))
 
 
 def new_trials(trials: DataFrame, stored: DataFrame) -> DataFrame:
@@ -72,22 +83,21 @@ def new_trials(trials: DataFrame, stored: DataFrame) -> DataFrame:
     return fresh.join(winners, on=["path", "trial_position"], how="left_semi")
 
 
-def trial_ids(kept: DataFrame, max_id: int) -> DataFrame:
-    """Ids for kept trials: max + file offset + rank of the trial inside its file."""
-    per_file = kept.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    offsets = prefix_offsets(per_file, "path", "n").select("path", "offset")
+def trial_ids(kept_keys: DataFrame, offsets: DataFrame, max_id: int) -> DataFrame:
+    """path, trial_position, trial_id for kept trials: max + file offset + rank inside the file."""
     in_file = F.row_number().over(Window.partitionBy("path").orderBy("trial_position"))
-    return (kept.select("path", "trial_position").join(offsets, on="path")
+    return (kept_keys.select("path", "trial_position").join(offsets.select("path", "n_kept_offset"), on="path")
             .select("path", "trial_position",
-                    (F.lit(max_id) + F.col("offset") + in_file).cast("long").alias("trial_id")))
+                    (F.lit(max_id) + F.col("n_kept_offset") + in_file).cast("long").alias("trial_id")))
 
 
-def surrogate_ids(units: DataFrame, kept_trials: DataFrame, max_neuron: int, max_trial: int) -> DataFrame:
+def surrogate_ids(unit_keys: DataFrame, kept_trial_keys: DataFrame, max_neuron: int, max_trial: int) -> DataFrame:
     """kind, path, position, id for every numbered unit and trial of a batch."""
-    n = neuron_ids(units, max_neuron).select(
+    offsets = file_offsets(unit_keys, kept_trial_keys)
+    n = neuron_ids(unit_keys, offsets, max_neuron).select(
         F.lit("neuron").alias("kind"), "path", F.col("unit_index").alias("position"),
         F.col("neuron_id").alias("id"))
-    t = trial_ids(kept_trials, max_trial).select(
+    t = trial_ids(kept_trial_keys, offsets, max_trial).select(
         F.lit("trial").alias("kind"), "path", F.col("trial_position").alias("position"),
         F.col("trial_id").alias("id"))
     return n.unionByName(t)

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from spikeweave.operators.guard import (
     accepted_documents, session_guard, sessions_insert, subjects_insert,
 )
-from spikeweave.operators.ids import neuron_ids, new_trials, stored_max, trial_ids
-from spikeweave.operators.units import neuron_rows, trials_flatten
+from spikeweave.operators.ids import file_offsets, new_trials, stored_max, trial_ids
+from spikeweave.operators.units import neuron_rows, trial_keys, trials_flatten, unit_keys
 from spikeweave.operators.validation import session_validation
 from spikeweave.schemas import NATURAL_KEYS, NEURONS, SESSIONS, SUBJECTS, TRIALS
 from spikeweave.sources.archive import discover_assets, pending_assets, scan_sessions
@@ -56,7 +56,12 @@ def _not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFram
 
 
 def plan_batch(spark: SparkSession, listing: DataFrame, decoded: DataFrame, store: Store) -> Batch:
-    """Plan one batch against the store's current state (steps 1-3)."""
+    """Plan one batch against the store's current state (steps 1-3).
+
+    Decisions and ids are computed on narrow key projections (one row per
+    file, unit or trial key); the wide rows with spike arrays are only read
+    by the neuron append itself.
+    """
     stored = store.tables(spark)
     discovered = discover_assets(listing)
     pending = pending_assets(discovered, stored["sessions"])
@@ -65,60 +70,60 @@ def plan_batch(spark: SparkSession, listing: DataFrame, decoded: DataFrame, stor
     guard = session_guard(scanned, stored["sessions"], stored["neurons"]).checkpoint(eager=True)
     accepted = accepted_documents(scanned, guard)
 
-    units = neuron_rows(accepted)
-    ids = neuron_ids(units.select("path", "unit_index"), stored_max(stored["neurons"], "neuron_id"))
-    neurons = units.join(ids, on=["path", "unit_index"])
-    neurons_new = _not_stored(neurons, stored["neurons"], NATURAL_KEYS["neurons"])
-
-    trials = trials_flatten(accepted)
-    kept = new_trials(trials, stored["trials"])
-    tids = trial_ids(kept, stored_max(stored["trials"], "trial_id"))
-    trials_new = kept.join(tids, on=["path", "trial_position"])
-
-    subjects_new = subjects_insert(accepted, stored["subjects"])
-    sessions_new = sessions_insert(accepted, stored["sessions"])
+    ukeys = unit_keys(accepted)
+    kept = new_trials(trial_keys(accepted), stored["trials"])
+    offsets = file_offsets(ukeys, kept)
+    new_units = _not_stored(ukeys, stored["neurons"], NATURAL_KEYS["neurons"])
 
-    per_file_neurons = neurons_new.groupBy("path").agg(F.count(F.lit(1)).alias("n_neurons"))
-    per_file_trials = trials_new.groupBy("path").agg(F.count(F.lit(1)).alias("n_trials"))
     recorded = (stored["sessions"].where(F.col("nwb_asset_path").isNotNull())
                 .groupBy(F.col("nwb_asset_path").alias("path"))
                 .agg(F.min("session_id").alias("recorded_session")))
     decoded_paths = (decoded.groupBy("path")
                      .agg(F.min("identifier").alias("decoded_session"), F.lit(True).alias("has_doc")))
+    per_file_neurons = new_units.groupBy("path").agg(F.count(F.lit(1)).alias("n_neurons"))
     status = (F.when(F.col("recorded_session").isNotNull(), F.lit("recorded"))
               .when(F.col("has_doc").isNull(), F.lit("missing"))
               .when(F.col("accepted"), F.lit("loaded"))
               .otherwise(F.lit("skipped")))
+    loaded = F.col("status") == "loaded"
     report = (
         discovered
         .join(recorded, on="path", how="left")
         .join(guard.select("path", F.col("session_id").alias("guard_session"), "accepted"), on="path", how="left")
         .join(decoded_paths, on="path", how="left")
         .join(per_file_neurons, on="path", how="left")
-        .join(per_file_trials, on="path", how="left")
+        .join(offsets.select("path", F.col("n_kept").alias("n_trials")), on="path", how="left")
         .withColumn("status", status)
         .select(
             "path", "status",
             F.when(F.col("status") == "recorded", F.col("recorded_session"))
              .when(F.col("status") == "missing", F.lit(None).cast("string"))
              .otherwise(F.coalesce("guard_session", "decoded_session")).alias("session_id"),
-            F.when(F.col("status") == "loaded", F.coalesce("n_neurons", F.lit(0))).otherwise(F.lit(0))
-             .cast("long").alias("n_neurons"),
-            F.when(F.col("status") == "loaded", F.coalesce("n_trials", F.lit(0))).otherwise(F.lit(0))
-             .cast("long").alias("n_trials"),
+            F.when(loaded, F.coalesce("n_neurons", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_neurons"),
+            F.when(loaded, F.coalesce("n_trials", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_trials"),
         )
     ).checkpoint(eager=True)
 
+    max_neuron = stored_max(stored["neurons"], "neuron_id")
+    max_trial = stored_max(stored["trials"], "trial_id")
+    neurons_new = (neuron_rows(accepted)
+                   .join(new_units.select("path", "unit_index"), on=["path", "unit_index"], how="left_semi")
+                   .join(offsets.select("path", "n_units_offset"), on="path")
+                   .withColumn("neuron_id", (F.lit(max_neuron) + F.col("n_units_offset")
+                                             + F.col("unit_index") + 1).cast("long")))
+    trials_new = trials_flatten(accepted).join(trial_ids(kept, offsets, max_trial),
+                                               on=["path", "trial_position"])
     rows = {
-        "subjects": subjects_new.select(*SUBJECTS.names),
+        "subjects": subjects_insert(accepted, stored["subjects"]).select(*SUBJECTS.names),
         "neurons": neurons_new.select(*NEURONS.names),
         "trials": trials_new.select(*TRIALS.names),
-        "sessions": sessions_new.select(*SESSIONS.names),
+        "sessions": sessions_insert(accepted, stored["sessions"]).select(*SESSIONS.names),
     }
+    totals = report.agg(F.sum("n_neurons"), F.sum("n_trials")).first()
     counts = {
         "subjects": rows["subjects"].count(),
-        "neurons": int(report.agg(F.sum("n_neurons")).first()[0] or 0),
-        "trials": int(report.agg(F.sum("n_trials")).first()[0] or 0),
+        "neurons": int(totals[0] or 0),
+        "trials": int(totals[1] or 0),
         "sessions": rows["sessions"].count(),
     }
     return Batch(guard=guard, report=report, rows=rows, appended=counts,

@@ -16,6 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spikeweave.schemas import NATURAL_KEYS, STORED
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 @dataclass(frozen=True)
 class Store:
     """Locations of the four stored tables.
@@ -39,9 +47,10 @@ class Store:
             raise ValueError("this store is read-only")
         return f"{self.root.rstrip('/')}/{name}"
 
-    def paths(self, name: str) -> list[str]:
+    def paths(self, spark: SparkSession, name: str) -> list[str]:
+        """Existing locations of a table: the earlier load and the append folder, if any."""
         paths = list(self.base.get(name, ()))
-        if self.root is not None:
+        if self.root is not None and _exists(spark, self.appended_path(name)):
             paths.append(self.appended_path(name))
         return paths
 
@@ -51,7 +60,7 @@ class Store:
         The file listing is taken now, so a DataFrame read before an append
         keeps describing the table as it was.
         """
-        paths = self.paths(name)
+        paths = self.paths(spark, name)
         if not paths:
             return spark.createDataFrame([], STORED[name])
         return (spark.read.schema(STORED[name]).option("recursiveFileLookup", "true")
