@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from spikeweave.session import build_session
 
 
+def pytest_configure(config):
+    # Spark returns timestamps in the Python process's zone; compare in UTC.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="spikeweave-tests-")
@@ -36,4 +43,9 @@ def sf_small(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    return f"{os.path.dirname(data_root.rstrip('/'))}/testdata/odd" if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"
+    return f"{data_root}/odd"
+
+
+@pytest.fixture(scope="session")
+def scratch() -> str:
+    return tempfile.mkdtemp(prefix="spikeweave-data-")
