@@ -76,6 +76,16 @@ def pending_assets(spark: SparkSession, folder: str) -> DataFrame:
                                   stored(spark, folder)["sessions"])
 
 
+def session_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded documents of pending recording files, as a flat view with unit and trial counts."""
+    _, scanned, _ = _scanned_and_guard(spark, folder)
+    return scanned.select(
+        "path", "identifier", "session_start_time", "institution",
+        F.col("subject.subject_id").alias("subject_id"),
+        F.coalesce(F.size("units"), F.lit(0)).cast("int").alias("n_units"),
+        F.coalesce(F.size("trials"), F.lit(0)).cast("int").alias("n_trials"))
+
+
 def session_guard(spark: SparkSession, folder: str) -> DataFrame:
     """Accept/skip decision for every pending decoded file."""
     return _scanned_and_guard(spark, folder)[2]
@@ -282,6 +292,10 @@ def graph_has_neuron_edges(spark: SparkSession, folder: str) -> DataFrame:
     return _graph(spark, folder)["has_neuron"]
 
 
+def graph_located_in_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return _graph(spark, folder)["located_in"]
+
+
 def graph_detach_session(spark: SparkSession, folder: str) -> DataFrame:
     """Detach every decoded file's session from the stored graph; report remaining nodes."""
     ids = decoded(spark, folder).select(F.col("identifier").alias("session_id"))

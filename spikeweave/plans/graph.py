@@ -278,6 +278,7 @@ GRAPH_NEURON_NODES_SQL = f"WITH {GRAPH_CTE} SELECT db_id, unit_index, brain_regi
 GRAPH_REGION_NODES_SQL = f"WITH {GRAPH_CTE} SELECT name FROM rn"
 GRAPH_HAS_SESSION_EDGES_SQL = f"WITH {GRAPH_CTE} SELECT subject_id, session_id FROM hs"
 GRAPH_HAS_NEURON_EDGES_SQL = f"WITH {GRAPH_CTE} SELECT session_id, db_id FROM hn"
+GRAPH_LOCATED_IN_EDGES_SQL = f"WITH {GRAPH_CTE} SELECT db_id, name FROM li"
 
 _NODE_REPORT = """
 SELECT 'Subject' AS label, sn.subject_id AS node_key, NULL::VARCHAR AS date, NULL::INTEGER AS unit_index,

@@ -77,3 +77,11 @@ SELECT DISTINCT path FROM asset_listing
 WHERE path IS NOT NULL AND suffix(path, '.nwb')
   AND path NOT IN (SELECT nwb_asset_path FROM loaded_sessions WHERE nwb_asset_path IS NOT NULL)
 """
+
+SESSION_SCAN_SQL = """
+SELECT n.path, n.identifier, n.session_start_time, n.institution, n.subject.subject_id AS subject_id,
+       coalesce(len(n.units), 0)::INTEGER AS n_units, coalesce(len(n.trials), 0)::INTEGER AS n_trials
+FROM nwb_sessions n
+WHERE n.path IN (SELECT path FROM asset_listing WHERE suffix(path, '.nwb'))
+  AND n.path NOT IN (SELECT nwb_asset_path FROM loaded_sessions WHERE nwb_asset_path IS NOT NULL)
+"""
