@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikeweave.functions.joins import broadcast_if_small, restrict_to
 from spikeweave.operators.guard import (
     accepted_documents, session_guard, sessions_insert, subjects_insert,
 )
@@ -49,9 +50,8 @@ class Batch:
     quarantine: DataFrame
 
 
-def _not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    stored_keys = stored.select(*keys).distinct()
-    cond = [rows[k].eqNullSafe(stored_keys[k]) for k in keys]
+def _without(rows: DataFrame, stored_keys: DataFrame, keys: list[str]) -> DataFrame:
+    cond = [rows[k] == stored_keys[k] for k in keys]
     return rows.join(stored_keys, on=cond, how="left_anti")
 
 
@@ -70,10 +70,15 @@ def plan_batch(spark: SparkSession, listing: DataFrame, decoded: DataFrame, stor
     guard = session_guard(scanned, stored["sessions"], stored["neurons"]).checkpoint(eager=True)
     accepted = accepted_documents(scanned, guard)
 
+    batch_sessions = guard.where("accepted").select("session_id")
     ukeys = unit_keys(accepted)
-    kept = new_trials(trial_keys(accepted), stored["trials"])
-    offsets = file_offsets(ukeys, kept)
-    new_units = _not_stored(ukeys, stored["neurons"], NATURAL_KEYS["neurons"])
+    kept = new_trials(trial_keys(accepted), restrict_to(stored["trials"], batch_sessions, "session_id"))
+    offsets = broadcast_if_small(file_offsets(ukeys, kept))
+    # Stored neurons of accepted sessions exist only after an interrupted load, so this
+    # key set is normally empty; it is broadcast after a count.
+    partly_stored = broadcast_if_small(
+        restrict_to(stored["neurons"].select(*NATURAL_KEYS["neurons"]), batch_sessions, "session_id").distinct())
+    new_units = _without(ukeys, partly_stored, NATURAL_KEYS["neurons"])
 
     recorded = (stored["sessions"].where(F.col("nwb_asset_path").isNotNull())
                 .groupBy(F.col("nwb_asset_path").alias("path"))
@@ -106,8 +111,7 @@ def plan_batch(spark: SparkSession, listing: DataFrame, decoded: DataFrame, stor
 
     max_neuron = stored_max(stored["neurons"], "neuron_id")
     max_trial = stored_max(stored["trials"], "trial_id")
-    neurons_new = (neuron_rows(accepted)
-                   .join(new_units.select("path", "unit_index"), on=["path", "unit_index"], how="left_semi")
+    neurons_new = (_without(neuron_rows(accepted), partly_stored, NATURAL_KEYS["neurons"])
                    .join(offsets.select("path", "n_units_offset"), on="path")
                    .withColumn("neuron_id", (F.lit(max_neuron) + F.col("n_units_offset")
                                              + F.col("unit_index") + 1).cast("long")))
@@ -133,7 +137,7 @@ def plan_batch(spark: SparkSession, listing: DataFrame, decoded: DataFrame, stor
 def write_batch(batch: Batch, store: Store, stop_after: str | None = None) -> None:
     """Append the batch in WRITE_ORDER; ``stop_after`` simulates a stop for recovery tests."""
     for name in WRITE_ORDER:
-        store.append(name, batch.rows[name])
+        store.append(name, batch.rows[name], checked=True)
         if stop_after == name:
             raise StopAfterWrite(name)
 

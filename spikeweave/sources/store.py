@@ -73,18 +73,23 @@ class Store:
              .parquet(f"{self.appended_path(name)}/init"))
         return self
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, checked: bool = False) -> None:
         """Append rows whose natural key is not stored yet, as one new batch folder.
 
         Keys compare null-safely, so re-running the same append after a stop
-        adds nothing twice.  One write per table per batch.
+        adds nothing twice.  ``checked=True`` skips that test for rows already
+        filtered against the stored keys (as the load does when it plans a
+        batch).  One write per table per batch.
         """
         spark = rows.sparkSession
-        keys = NATURAL_KEYS[name]
-        stored_keys = self.read(spark, name).select(*keys).distinct()
-        cond = [rows[k].eqNullSafe(stored_keys[k]) for k in keys]
-        new_rows = rows.join(stored_keys, on=cond, how="left_anti").select(*STORED[name].names)
-        new_rows.write.mode("append").parquet(f"{self.appended_path(name)}/batch-{uuid.uuid4().hex}")
+        new_rows = rows
+        if not checked:
+            keys = NATURAL_KEYS[name]
+            stored_keys = self.read(spark, name).select(*keys).distinct()
+            cond = [rows[k].eqNullSafe(stored_keys[k]) for k in keys]
+            new_rows = rows.join(stored_keys, on=cond, how="left_anti")
+        new_rows.select(*STORED[name].names).write.mode("append").parquet(
+            f"{self.appended_path(name)}/batch-{uuid.uuid4().hex}")
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         return {name: self.read(spark, name) for name in STORED}
