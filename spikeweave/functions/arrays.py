@@ -1,9 +1,17 @@
-"""Array expressions over spike trains and electrode lists (higher-order SQL functions)."""
+"""Array expressions over spike trains and electrode lists.
+
+Small per-row expressions stay SQL higher-order functions.  Counting spikes
+in many windows per neuron uses Arrow-batched helpers that sort a spike
+train once and binary-search each window.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 
 def first_location(electrodes: Column | str) -> Column:
@@ -28,3 +36,62 @@ def count_in_window(spikes: Column | str, start: Column, stop: Column) -> Column
         lambda acc, t: acc + F.when((t >= start) & (t < stop), 1).otherwise(0),
     )
     return F.coalesce(hits, F.lit(0).cast("long"))
+
+
+def _sorted_spikes(values) -> np.ndarray:
+    if values is None:
+        return np.empty(0)
+    arr = np.asarray(values, dtype=float)
+    return np.sort(arr)
+
+
+def _bounds(values) -> np.ndarray:
+    return np.empty(0) if values is None else np.asarray(values, dtype=float)
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def window_counts(spikes: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
+    """For each row: the number of spikes t with start <= t < stop, for every (start, stop) pair.
+
+    The spike array is sorted once and each window costs two binary
+    searches, so a neuron with S spikes and T windows costs O((S + T) log S)
+    instead of O(S x T).  NaN and NULL spikes never count (they sort last and
+    fail every comparison, as in SQL).
+    """
+    out = []
+    for s, a, b in zip(spikes, starts, stops):
+        arr = _sorted_spikes(s)
+        lo, hi = _bounds(a), _bounds(b)
+        counts = np.searchsorted(arr, hi, "left") - np.searchsorted(arr, lo, "left")
+        out.append(np.maximum(counts, 0).astype(np.int64))
+    return pd.Series(out)
+
+
+PSTH_BINS = 20
+PSTH_FIRST = -5
+PSTH_WIDTH = 0.1
+PSTH_FROM, PSTH_TO = -0.5, 1.5
+
+
+@F.pandas_udf(ArrayType(ArrayType(LongType())))
+def onset_bin_counts(spikes: pd.Series, onsets: pd.Series) -> pd.Series:
+    """For each row and each onset: spike counts in the 20 bins floor((t - onset) / 0.1), -5..14.
+
+    Only spikes with -0.5 <= t - onset < 1.5 count; the offsets are computed
+    exactly as written, and the sorted array limits the work to the spikes
+    near each onset.
+    """
+    out = []
+    for s, ons in zip(spikes, onsets):
+        arr = _sorted_spikes(s)
+        rows = []
+        for on in _bounds(ons):
+            lo = np.searchsorted(arr, on + PSTH_FROM - PSTH_WIDTH, "left")
+            hi = np.searchsorted(arr, on + PSTH_TO + PSTH_WIDTH, "left")
+            d = arr[lo:hi] - on
+            d = d[(d >= PSTH_FROM) & (d < PSTH_TO)]
+            b = np.floor(d / PSTH_WIDTH).astype(np.int64) - PSTH_FIRST
+            b = b[(b >= 0) & (b < PSTH_BINS)]
+            rows.append(np.bincount(b, minlength=PSTH_BINS)[:PSTH_BINS].astype(np.int64))
+        out.append(rows)
+    return pd.Series(out)

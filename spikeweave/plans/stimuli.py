@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikeweave.functions import count_in_window
+from spikeweave.plans.spikes import windowed_spike_counts
 
 NEIGHBOURS = 5
 SEARCH_TOP = 10
@@ -207,15 +207,12 @@ def stimulus_search_neurons(catalog: DataFrame, neurons: DataFrame, trials: Data
     dot = F.aggregate(F.zip_with("vec", qv, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
     scored = stimuli.select("image_file", (dot / (F.col("norm") * F.lit(qn))).alias("similarity"))
     best = scored.orderBy(F.desc("similarity"), F.asc("image_file")).limit(top)
-    shown = (trials.join(F.broadcast(best.withColumnRenamed("image_file", "external_image_file")),
-                         on="external_image_file")
-             .select("session_id", "trial_id", F.col("external_image_file").alias("image_file"),
-                     "similarity", "stim_on_time", "stim_off_time"))
-    pairs = neurons.select("session_id", "neuron_id", "spike_times").join(shown, on="session_id")
-    counted = pairs.select("image_file", "similarity", "trial_id", "neuron_id",
-                           count_in_window("spike_times", F.col("stim_on_time"), F.col("stim_off_time"))
-                           .alias("n_spikes"))
-    return counted.where(F.col("n_spikes") >= 1)
+    shown = trials.join(F.broadcast(best.withColumnRenamed("image_file", "external_image_file")),
+                        on="external_image_file")
+    pairs = windowed_spike_counts(neurons, shown, "stim_on_time", "stim_off_time",
+                                  ["external_image_file", "similarity"])
+    return pairs.where(F.col("n_spikes") >= 1).select(
+        F.col("external_image_file").alias("image_file"), "similarity", "trial_id", "neuron_id", "n_spikes")
 
 
 def stimulus_caption_embedding(catalog: DataFrame, n_features: int = 1 << 10) -> DataFrame:
