@@ -35,6 +35,21 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(path)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on disk) unless a provider is already configured.
+
+    The neuron-id de-duplication state grows with every neuron ever seen,
+    which would not fit an executor's heap at full scale.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _drain(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -65,6 +80,7 @@ def region_firing_stream(spark: SparkSession, source: str, work: str, glob: str
     Neuron rows delivered twice (same neuron_id) count once.  Returns the
     summary after the stream is drained.
     """
+    use_disk_state_store(spark)
     rows = file_stream(spark, source, NEURONS, files_per_batch, glob)
     groups = (rows.dropDuplicates(["neuron_id"])
               .groupBy("brain_region", "session_id")
@@ -88,6 +104,7 @@ def asset_watch_stream(spark: SparkSession, source: str, work: str, glob: str |
 
     No watermark is used: a late row with an older time still lowers first_seen.
     """
+    use_disk_state_store(spark)
     rows = file_stream(spark, source, ASSET_LISTING, files_per_batch, glob)
     groups = (rows.where(F.col("path").endswith(RECORDING_SUFFIX))
               .groupBy("path", "asset_id")
