@@ -143,8 +143,8 @@ FROM {_UNITS}
 
 QUALITY_NAN_TO_NULL_SQL = f"""
 SELECT path, i::INTEGER AS unit_index,
-       CASE WHEN isnan(u.IsolationDist) THEN NULL ELSE u.IsolationDist END AS isolation_dist,
-       CASE WHEN isnan(u.SNR) THEN NULL ELSE u.SNR END AS snr
+       CASE WHEN (NOT isfinite(u.IsolationDist) AND NOT isinf(u.IsolationDist)) THEN NULL ELSE u.IsolationDist END AS isolation_dist,
+       CASE WHEN (NOT isfinite(u.SNR) AND NOT isinf(u.SNR)) THEN NULL ELSE u.SNR END AS snr
 FROM {_UNITS}
 """
 

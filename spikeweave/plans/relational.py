@@ -64,7 +64,7 @@ def region_firing_summary(neurons: DataFrame) -> DataFrame:
                        F.desc_nulls_first("min_firing_rate"), F.asc_nulls_last("brain_region"))
 
 
-R4 = "(CASE WHEN isnan({x}) OR isinf({x}) THEN {x} ELSE printf('%.14e', {x})::DECIMAL(38,4)::DOUBLE END)"
+R4 = "(CASE WHEN NOT isfinite({x}) THEN {x} ELSE printf('%.14e', {x})::DECIMAL(38,4)::DOUBLE END)"
 
 
 def r4_sql(x: str) -> str:
@@ -350,9 +350,9 @@ def trial_behaviour_summary(trials: DataFrame) -> DataFrame:
 
 TRIAL_BEHAVIOUR_SUMMARY_SQL = """
 SELECT session_id, stim_phase, count(*) AS n_trials,
-       count(*) FILTER (WHERE response_time IS NOT NULL AND NOT isnan(response_time)) AS n_responded,
-       avg(response_time - stim_on_time) FILTER (WHERE response_time IS NOT NULL AND NOT isnan(response_time)
-            AND stim_on_time IS NOT NULL AND NOT isnan(stim_on_time)) AS mean_reaction_time,
+       count(*) FILTER (WHERE response_time IS NOT NULL AND NOT (NOT isfinite(response_time) AND NOT isinf(response_time))) AS n_responded,
+       avg(response_time - stim_on_time) FILTER (WHERE response_time IS NOT NULL AND NOT (NOT isfinite(response_time) AND NOT isinf(response_time))
+            AND stim_on_time IS NOT NULL AND NOT (NOT isfinite(stim_on_time) AND NOT isinf(stim_on_time))) AS mean_reaction_time,
        count(*) FILTER (WHERE new_old_labels_recog = 'new') AS n_new,
        count(*) FILTER (WHERE new_old_labels_recog = 'old') AS n_old
 FROM loaded_trials GROUP BY session_id, stim_phase
@@ -373,10 +373,10 @@ def unit_quality_by_region(neurons: DataFrame) -> DataFrame:
 
 UNIT_QUALITY_BY_REGION_SQL = """
 SELECT brain_region, count(*) AS n_neurons,
-       count(*) FILTER (WHERE snr IS NULL OR isnan(snr)) AS n_snr_missing,
-       avg(snr) FILTER (WHERE snr IS NOT NULL AND NOT isnan(snr)) AS avg_snr,
-       count(*) FILTER (WHERE isolation_dist IS NULL OR isnan(isolation_dist)) AS n_isolation_missing,
-       avg(isolation_dist) FILTER (WHERE isolation_dist IS NOT NULL AND NOT isnan(isolation_dist))
+       count(*) FILTER (WHERE snr IS NULL OR (NOT isfinite(snr) AND NOT isinf(snr))) AS n_snr_missing,
+       avg(snr) FILTER (WHERE snr IS NOT NULL AND NOT (NOT isfinite(snr) AND NOT isinf(snr))) AS avg_snr,
+       count(*) FILTER (WHERE isolation_dist IS NULL OR (NOT isfinite(isolation_dist) AND NOT isinf(isolation_dist))) AS n_isolation_missing,
+       avg(isolation_dist) FILTER (WHERE isolation_dist IS NOT NULL AND NOT (NOT isfinite(isolation_dist) AND NOT isinf(isolation_dist)))
          AS avg_isolation_dist,
        count(*) FILTER (WHERE orig_cluster_id IS NULL) AS n_cluster_missing
 FROM loaded_neurons GROUP BY brain_region
@@ -416,7 +416,7 @@ def firing_rate_histogram(neurons: DataFrame) -> DataFrame:
 
 FIRING_RATE_HISTOGRAM_SQL = """
 WITH b AS (SELECT brain_region,
-                  CASE WHEN mean_firing_rate > 0 AND NOT isnan(mean_firing_rate) AND NOT isinf(mean_firing_rate)
+                  CASE WHEN mean_firing_rate > 0 AND NOT (NOT isfinite(mean_firing_rate) AND NOT isinf(mean_firing_rate)) AND NOT isinf(mean_firing_rate)
                        THEN floor(4 * log10(mean_firing_rate))::INTEGER END AS bin
            FROM loaded_neurons)
 SELECT brain_region, bin, pow(10.0, bin / 4.0) AS lower_rate, count(*) AS n_neurons
