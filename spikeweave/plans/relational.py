@@ -223,15 +223,38 @@ FROM k LEFT JOIN st USING (subject_id) LEFT JOIN nt USING (subject_id)
 """
 
 
-def subject_session_timeline(sessions: DataFrame) -> DataFrame:
-    """Each subject's sessions in time order, numbered, with days since the previous one."""
-    w = Window.partitionBy("subject_id").orderBy(F.asc("session_date"), F.asc_nulls_last("session_id"))
-    rows = sessions.where(F.col("subject_id").isNotNull() & F.col("session_date").isNotNull())
-    prev = F.lag("session_date").over(w)
+def subject_session_timeline(sessions: DataFrame, n_ranges: int | None = None) -> DataFrame:
+    """Each subject's sessions in time order, numbered, with days since the previous one.
+
+    A subject with very many sessions is split: rows are range-partitioned
+    by (subject, date, id), numbered and lagged inside each range, and each
+    range adds what lower ranges hold of the same subject (their count and
+    last date), taken from a small table of one row per (range, subject).
+    """
+    spark = sessions.sparkSession
+    n_ranges = n_ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order = ["subject_id", "session_date", "session_id"]
+    rows = sessions.where(F.col("subject_id").isNotNull() & F.col("session_date").isNotNull()).select(
+        "subject_id", "session_id", "session_date")
+    ranged = (rows.repartitionByRange(n_ranges, *[F.asc_nulls_last(c) for c in order])
+              .withColumn("_r", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = Window.partitionBy("_r", "subject_id").orderBy("session_date", F.asc_nulls_last("session_id"))
+    numbered = ranged.select("*", F.row_number().over(local).alias("_n"),
+                             F.lag("session_date").over(local).alias("_prev"))
+    per_range = ranged.groupBy("_r", "subject_id").agg(
+        F.count(F.lit(1)).alias("_c"), F.max("session_date").alias("_last"))
+    earlier = Window.partitionBy("subject_id").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select(
+        "_r", "subject_id",
+        F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"),
+        F.lag("_last").over(Window.partitionBy("subject_id").orderBy("_r")).alias("_carry_last"))
+    joined = numbered.join(carry, on=["_r", "subject_id"])
+    prev = F.when(F.col("_n") == 1, F.col("_carry_last")).otherwise(F.col("_prev"))
     gap = (F.unix_micros("session_date") - F.unix_micros(prev)) / F.lit(86_400_000_000.0)
-    return rows.select("subject_id", "session_id", "session_date",
-                       F.row_number().over(w).cast("long").alias("session_number"),
-                       gap.alias("days_since_previous"))
+    return joined.select("subject_id", "session_id", "session_date",
+                         (F.col("_before") + F.col("_n")).cast("long").alias("session_number"),
+                         gap.alias("days_since_previous"))
 
 
 SUBJECT_SESSION_TIMELINE_SQL = """

@@ -49,3 +49,15 @@ def test_ingest_stream_matches_batch_load(spark, odd_dir, scratch):
     for name in ("sessions", "subjects"):
         assert_same_rows([tuple(r) for r in stream_store.read(spark, name).collect()],
                          [tuple(r) for r in batch_store.read(spark, name).collect()])
+
+
+def test_region_firing_stream_restarts_from_its_checkpoint(spark, odd_dir, scratch):
+    work = new_folder(scratch, "stream-restart")
+    neurons = jobs.stored(spark, odd_dir)["neurons"]
+    first, second = neurons.randomSplit([0.5, 0.5], seed=3)
+    first.repartition(2).write.mode("overwrite").parquet(f"{work}/in")
+    streams.region_firing_stream(spark, f"{work}/in", work).collect()
+    second.repartition(2).write.mode("append").parquet(f"{work}/in")
+    got = streams.region_firing_stream(spark, f"{work}/in", work)
+    _, want = sql_rows(odd_dir, streams.STREAMING_REGION_FIRING_SQL)
+    assert_same_rows([tuple(r) for r in got.collect()], want)
