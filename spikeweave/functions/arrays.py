@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 
+def element_count(array_of_structs: str, field: str) -> Column:
+    """Number of elements of an array of structs, NULL for a NULL array.
+
+    Counting one scalar field (``units.SNR`` rather than ``units``) lets the
+    Parquet scan read that one leaf instead of the whole nested array, which
+    for units would include every spike train.
+    """
+    return F.size(F.col(f"{array_of_structs}.{field}"))
+
+
 def first_location(electrodes: Column | str) -> Column:
     """A unit's brain region: the first electrode's location, 'None' when missing.
 

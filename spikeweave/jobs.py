@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikeweave.functions import element_count
 from spikeweave.operators import guard as guard_ops
 from spikeweave.operators import ids as id_ops
 from spikeweave.operators import units as unit_ops
@@ -82,8 +83,8 @@ def session_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scanned.select(
         "path", "identifier", "session_start_time", "institution",
         F.col("subject.subject_id").alias("subject_id"),
-        F.coalesce(F.size("units"), F.lit(0)).cast("int").alias("n_units"),
-        F.coalesce(F.size("trials"), F.lit(0)).cast("int").alias("n_trials"))
+        F.coalesce(element_count("units", "SNR"), F.lit(0)).cast("int").alias("n_units"),
+        F.coalesce(element_count("trials", "id"), F.lit(0)).cast("int").alias("n_trials"))
 
 
 def session_guard(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikeweave.functions import element_count
+
 
 def subject_key() -> F.Column:
     """A file's subject id; the text 'None' when the subject or its id is missing."""
@@ -32,7 +34,7 @@ def session_guard(scanned: DataFrame, sessions: DataFrame, neurons: DataFrame) -
     """
     files = scanned.select(
         "path", F.col("identifier").alias("session_id"),
-        (F.coalesce(F.size("units"), F.lit(0)) > 0).alias("has_units"),
+        (F.coalesce(element_count("units", "SNR"), F.lit(0)) > 0).alias("has_units"),
     )
     loaded = loaded_session_ids(sessions, neurons).withColumn("already_loaded", F.lit(True))
     first_with_units = F.min(F.when(F.col("has_units"), F.col("path"))).over(

@@ -81,16 +81,15 @@ def neuron_rows(decoded: DataFrame) -> DataFrame:
 def unit_keys(decoded: DataFrame) -> DataFrame:
     """path, session_id, unit_index: the narrow key of every unit."""
     return decoded.select("path", F.col("identifier").alias("session_id"),
-                          F.posexplode("units").alias("unit_index", "_u")).select(
+                          F.posexplode("units.SNR").alias("unit_index", "_u")).select(
         "path", "session_id", F.col("unit_index").cast("int").alias("unit_index"))
 
 
 def trial_keys(decoded: DataFrame) -> DataFrame:
     """path, session_id, trial_position, trial_index: the narrow key of every trial."""
     return decoded.select("path", F.col("identifier").alias("session_id"),
-                          F.posexplode("trials").alias("trial_position", "t")).select(
-        "path", "session_id", F.col("trial_position").cast("int").alias("trial_position"),
-        F.col("t.id").alias("trial_index"))
+                          F.posexplode("trials.id").alias("trial_position", "trial_index")).select(
+        "path", "session_id", F.col("trial_position").cast("int").alias("trial_position"), "trial_index")
 
 
 def trials_flatten(decoded: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikeweave.functions import is_missing, round4
+from spikeweave.functions import element_count, is_missing, round4
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -337,7 +337,7 @@ def duplicate_session_files(decoded: DataFrame) -> DataFrame:
     group collects unit arrays.
     """
     files = decoded.where(F.col("identifier").isNotNull()).select(
-        "identifier", "path", F.coalesce(F.size("units"), F.lit(0)).cast("int").alias("n_units"))
+        "identifier", "path", F.coalesce(element_count("units", "SNR"), F.lit(0)).cast("int").alias("n_units"))
     repeated = (files.groupBy("identifier").agg(F.count(F.lit(1)).alias("n_files"),
                                                 F.min("path").alias("first_path"))
                 .where(F.col("n_files") >= 2))

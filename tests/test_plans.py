@@ -32,3 +32,8 @@ def test_discovery_filter_reaches_the_scan(spark, sf_small):
     plan = jobs.asset_discovery(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan or "EndsWith" in plan
     assert "asset_id" not in plan
+
+
+def test_load_decisions_do_not_read_spike_arrays(spark, sf_small):
+    for job in (jobs.session_guard, jobs.session_scan, jobs.pending_assets):
+        assert "spike_times" not in _plan(job(spark, sf_small))
