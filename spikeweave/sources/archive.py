@@ -55,8 +55,14 @@ def decode_files(spark: SparkSession, pending: DataFrame, root: str,
     shaped like RAW_SESSION.  Files are read and decoded in parallel, never
     on the driver.
     """
-    files = (spark.read.format("binaryFile").load(root)
-             .withColumn("rel", F.expr(f"substring(path, {len(root.rstrip('/')) + 2})"))
+    base = root.rstrip("/")
+    if base.startswith("file:"):
+        base = "/" + base[len("file:"):].lstrip("/")
+    prefix = base + "/"
+    rel = F.expr(f"substring(path, locate('{prefix}', path) + {len(prefix)})")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", f"*{RECORDING_SUFFIX}").load(root)
+             .withColumn("rel", rel)
              .join(pending.select(F.col("path").alias("rel")), on="rel", how="left_semi")
              .select(F.col("rel").alias("path"), "content"))
 
