@@ -19,6 +19,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def restrict_to(big: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows of ``big`` whose ``on`` value occurs in ``keys`` (semi-join, small side broadcast if small)."""
-    return big.join(broadcast_if_small(keys.select(on).where(F.col(on).isNotNull()).distinct()),
-                    on=on, how="left_semi")
+    """Rows of ``big`` whose ``on`` value occurs in ``keys``.
+
+    A semi-join; adaptive execution broadcasts the key side when its
+    materialised size is under the broadcast threshold, else it shuffles.
+    """
+    return big.join(keys.select(on).where(F.col(on).isNotNull()).distinct(), on=on, how="left_semi")

@@ -35,10 +35,6 @@ from spikeweave.sources.store import Store
 from spikeweave.streaming import jobs as streams
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
 def stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four stored tables of the earlier load in ``folder``, with declared schemas."""
     return Store.of_folder(folder).tables(spark)
@@ -156,11 +152,11 @@ def integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     return integrity_rules(t["subjects"], t["sessions"], t["neurons"], t["trials"])
 
 
-def _load(spark: SparkSession, folder: str, label: str):
+def _load(spark: SparkSession, folder: str, label: str, counts: dict | None = None):
     root = new_run_dir(spark, label)
     store = Store.of_folder(folder, root=f"{root}/store")
     batch = run_load(spark, listing(spark, folder), decoded(spark, folder), store,
-                     quarantine_path=f"{root}/quarantine")
+                     quarantine_path=f"{root}/quarantine", counts=counts)
     return root, store, batch
 
 
@@ -171,8 +167,9 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the accepted batch; one row per table with the rows appended."""
-    _, _, batch = _load(spark, folder, "append")
-    rows = [(name, int(n)) for name, n in batch.appended.items()]
+    counts: dict[str, int] = {}
+    _load(spark, folder, "append", counts)
+    rows = [(name, int(n)) for name, n in counts.items()]
     return spark.createDataFrame(rows, "table_name string, n_appended bigint")
 
 

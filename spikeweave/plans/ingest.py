@@ -46,9 +46,18 @@ class Batch:
     guard: DataFrame
     report: DataFrame
     rows: dict[str, DataFrame]
-    appended: dict[str, int]
     quarantine: DataFrame
 
+    def count_appends(self) -> dict[str, int]:
+        """Rows each table will receive; call before writing (the counts read the planned state)."""
+        totals = self.report.agg(F.sum("n_neurons"), F.sum("n_trials")).first()
+        return {
+            "subjects": self.rows["subjects"].count(),
+            "neurons": int(totals[0] or 0),
+            "trials": int(totals[1] or 0),
+            "sessions": self.rows["sessions"].count(),
+        }
+
 
 def _without(rows: DataFrame, stored_keys: DataFrame, keys: list[str]) -> DataFrame:
     cond = [rows[k] == stored_keys[k] for k in keys]
@@ -123,15 +132,7 @@ def plan_batch(spark: SparkSession, listing: DataFrame, decoded: DataFrame, stor
         "trials": trials_new.select(*TRIALS.names),
         "sessions": sessions_insert(accepted, stored["sessions"]).select(*SESSIONS.names),
     }
-    totals = report.agg(F.sum("n_neurons"), F.sum("n_trials")).first()
-    counts = {
-        "subjects": rows["subjects"].count(),
-        "neurons": int(totals[0] or 0),
-        "trials": int(totals[1] or 0),
-        "sessions": rows["sessions"].count(),
-    }
-    return Batch(guard=guard, report=report, rows=rows, appended=counts,
-                 quarantine=session_validation(scanned))
+    return Batch(guard=guard, report=report, rows=rows, quarantine=session_validation(scanned))
 
 
 def write_batch(batch: Batch, store: Store, stop_after: str | None = None) -> None:
@@ -143,9 +144,15 @@ def write_batch(batch: Batch, store: Store, stop_after: str | None = None) -> No
 
 
 def run_load(spark: SparkSession, listing: DataFrame, decoded: DataFrame, store: Store,
-             stop_after: str | None = None, quarantine_path: str | None = None) -> Batch:
-    """Plan and write one incremental batch; returns the batch with its report."""
+             stop_after: str | None = None, quarantine_path: str | None = None,
+             counts: dict | None = None) -> Batch:
+    """Plan and write one incremental batch; returns the batch with its report.
+
+    Pass a dict as ``counts`` to receive the number of rows appended per table.
+    """
     batch = plan_batch(spark, listing, decoded, store)
+    if counts is not None:
+        counts.update(batch.count_appends())
     if quarantine_path:
         batch.quarantine.write.mode("overwrite").parquet(quarantine_path)
     write_batch(batch, store, stop_after=stop_after)

@@ -32,10 +32,11 @@ def test_loading_twice_equals_once_and_reports_recorded(spark, scratch):
     write_inputs(spark, folder, golden_sessions())
     _load(spark, folder, store)
     once = table_fingerprint(store, spark).collect()
-    again = _load(spark, folder, store)
+    counts: dict = {}
+    again = _load(spark, folder, store, counts=counts)
     assert table_fingerprint(store, spark).collect() == once
     assert {r["status"] for r in again.report.collect()} == {"recorded"}
-    assert again.appended == {"subjects": 0, "neurons": 0, "trials": 0, "sessions": 0}
+    assert counts == {"subjects": 0, "neurons": 0, "trials": 0, "sessions": 0}
 
 
 def test_lower_path_wins_subject_and_session(spark, scratch):
