@@ -137,13 +137,15 @@ def _hyperplanes(n_tables: int, n_bits: int, dim: int, seed: int) -> np.ndarray:
 
 
 def approx_stimulus_neighbours(catalog: DataFrame, k: int = NEIGHBOURS, n_tables: int = 10,
-                               bucket_target: int = 16, seed: int = 7) -> DataFrame:
+                               bucket_target: int = 16, seed: int = 7, max_bucket: int = 1024) -> DataFrame:
     """Approximate k nearest stimuli by random-hyperplane hashing, true cosine on candidates.
 
     The number of bits per table grows with log2 of the catalogue size so a
-    bucket holds about ``bucket_target`` stimuli.  Stimuli left with fewer
-    than k candidates are scored exactly, so every stimulus gets k
-    neighbours when k others exist.
+    bucket holds about ``bucket_target`` stimuli.  Buckets larger than
+    ``max_bucket`` produce no pairs, so no bucket's pair count grows
+    quadratically with the data.  Stimuli left with fewer than k candidates
+    are scored exactly, so every stimulus gets k neighbours when k others
+    exist.
     """
     stimuli = usable_stimuli(catalog).checkpoint(eager=True)
     n = stimuli.count()
@@ -163,6 +165,11 @@ def approx_stimulus_neighbours(catalog: DataFrame, k: int = NEIGHBOURS, n_tables
         codes.append(F.struct(F.lit(t).alias("t"), code.alias("code")))
     buckets = stimuli.select("image_file", F.explode(F.array(*codes)).alias("b")).select(
         "image_file", "b.t", "b.code")
+    # An over-full bucket (many near-identical embeddings) would pair all its members;
+    # it yields no candidates here, and stimuli left short are scored exactly below.
+    sizes = buckets.groupBy("t", "code").agg(F.count(F.lit(1)).alias("size"))
+    buckets = buckets.join(sizes.where(F.col("size") <= max_bucket).select("t", "code"),
+                           on=["t", "code"], how="left_semi")
     a = buckets.select(F.col("image_file"), "t", "code")
     b = buckets.select(F.col("image_file").alias("neighbour_file"), "t", "code")
     cand = (a.join(b, on=["t", "code"]).where(F.col("image_file") != F.col("neighbour_file"))
