@@ -319,6 +319,21 @@ def graph_replace_session(spark: SparkSession, folder: str) -> DataFrame:
     return g.node_report(g.read_graph(spark, new_path))
 
 
+def ingest_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole pipeline: load a batch, write its quarantine report, replace the touched sessions'
+    subgraphs in a new graph version, and return the per-file load report."""
+    root = new_run_dir(spark, "pipeline")
+    before = _graph(spark, folder)
+    store = Store.of_folder(folder, root=f"{root}/store")
+    batch = run_load(spark, listing(spark, folder), decoded(spark, folder), store,
+                     quarantine_path=f"{root}/quarantine")
+    touched = batch.report.where(F.col("status").isin("loaded", "skipped")).select("session_id")
+    after = store.tables(spark)
+    g.write_graph(g.replace_sessions(before, g.build_graph(after["sessions"], after["neurons"]), touched),
+                  f"{root}/graph")
+    return batch.report
+
+
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     return g.graph_summary(_graph(spark, folder))
 
