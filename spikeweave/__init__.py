@@ -14,4 +14,12 @@ Sub-packages:
 - ``streaming``: Structured Streaming versions of the load and summaries.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's functions (the Arrow-batched helpers) to Python workers by value,
+# so executors need not have the package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "schemas", "jobs"]
