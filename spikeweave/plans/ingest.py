@@ -11,11 +11,14 @@ Order of work for one batch:
 4. Append subjects, neurons and trials, then sessions last: a sessions row
    is the record of a finished file.  Every append skips rows already stored
    under its natural key, so a retry after a stop finishes the batch without
-   duplicating anything.
+   duplicating anything.  The batch's id bases are recorded before the first
+   write and reused by a retry, so even a stop in the middle of a write
+   gives the ids of an uninterrupted run.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +50,10 @@ class Batch:
     report: DataFrame
     rows: dict[str, DataFrame]
     quarantine: DataFrame
+    batch_id: str
+    neuron_base: int
+    trial_base: int
+    resumed: bool
 
     def count_appends(self) -> dict[str, int]:
         """Rows each table will receive; call before writing (the counts read the planned state)."""
@@ -118,8 +125,13 @@ def plan_batch(spark: SparkSession, listing: DataFrame, decoded: DataFrame, stor
         )
     ).checkpoint(eager=True)
 
-    max_neuron = stored_max(stored["neurons"], "neuron_id")
-    max_trial = stored_max(stored["trials"], "trial_id")
+    unfinished = store.open_batch(spark)
+    if unfinished is not None:
+        batch_id, max_neuron, max_trial = unfinished["batch_id"], unfinished["neuron_base"], unfinished["trial_base"]
+    else:
+        batch_id = uuid.uuid4().hex
+        max_neuron = stored_max(stored["neurons"], "neuron_id")
+        max_trial = stored_max(stored["trials"], "trial_id")
     neurons_new = (_without(neuron_rows(accepted), partly_stored, NATURAL_KEYS["neurons"])
                    .join(offsets.select("path", "n_units_offset"), on="path")
                    .withColumn("neuron_id", (F.lit(max_neuron) + F.col("n_units_offset")
@@ -132,15 +144,24 @@ def plan_batch(spark: SparkSession, listing: DataFrame, decoded: DataFrame, stor
         "trials": trials_new.select(*TRIALS.names),
         "sessions": sessions_insert(accepted, stored["sessions"]).select(*SESSIONS.names),
     }
-    return Batch(guard=guard, report=report, rows=rows, quarantine=session_validation(scanned))
+    return Batch(guard=guard, report=report, rows=rows, quarantine=session_validation(scanned),
+                 batch_id=batch_id, neuron_base=max_neuron, trial_base=max_trial,
+                 resumed=unfinished is not None)
 
 
 def write_batch(batch: Batch, store: Store, stop_after: str | None = None) -> None:
-    """Append the batch in WRITE_ORDER; ``stop_after`` simulates a stop for recovery tests."""
+    """Append the batch in WRITE_ORDER between a start and a finish record.
+
+    ``stop_after`` simulates a stop after one table's write, for recovery tests.
+    """
+    spark = batch.report.sparkSession
+    if not batch.resumed:
+        store.record_batch(spark, batch.batch_id, "started", batch.neuron_base, batch.trial_base)
     for name in WRITE_ORDER:
         store.append(name, batch.rows[name], checked=True)
         if stop_after == name:
             raise StopAfterWrite(name)
+    store.record_batch(spark, batch.batch_id, "finished", batch.neuron_base, batch.trial_base)
 
 
 def run_load(spark: SparkSession, listing: DataFrame, decoded: DataFrame, store: Store,

@@ -165,4 +165,13 @@ INGEST_REPORT = _s(
     ("n_trials", LongType()),
 )
 
+# One row per load step of a store: a batch's id bases when it starts, and its end.
+LOAD_STATE = _s(
+    ("batch_id", StringType()),
+    ("status", StringType()),
+    ("neuron_base", LongType()),
+    ("trial_base", LongType()),
+    ("recorded_at", TimestampType()),
+)
+
 GUARD = _s(("path", StringType()), ("session_id", StringType()), ("accepted", BooleanType()))

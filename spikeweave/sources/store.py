@@ -11,9 +11,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from spikeweave.schemas import NATURAL_KEYS, STORED
+from spikeweave.schemas import LOAD_STATE, NATURAL_KEYS, STORED
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -93,3 +94,28 @@ class Store:
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         return {name: self.read(spark, name) for name in STORED}
+
+    def open_batch(self, spark: SparkSession) -> Row | None:
+        """The started-but-unfinished batch recorded in the load state, if any.
+
+        A load records its id bases before its first write and a finished
+        marker after its last; a retry reuses the bases of the unfinished
+        batch so its ids equal those of an uninterrupted run.
+        """
+        if self.root is None or not _exists(spark, self.state_path()):
+            return None
+        state = spark.read.schema(LOAD_STATE).parquet(self.state_path())
+        finished = state.where(F.col("status") == "finished").select("batch_id")
+        started = state.where(F.col("status") == "started").join(finished, on="batch_id", how="left_anti")
+        return started.orderBy(F.desc("recorded_at")).first()
+
+    def record_batch(self, spark: SparkSession, batch_id: str, status: str,
+                     neuron_base: int, trial_base: int) -> None:
+        row = [(batch_id, status, int(neuron_base), int(trial_base))]
+        (spark.createDataFrame(row, "batch_id string, status string, neuron_base bigint, trial_base bigint")
+         .withColumn("recorded_at", F.current_timestamp())
+         .select(*LOAD_STATE.names).coalesce(1)
+         .write.mode("append").parquet(self.state_path()))
+
+    def state_path(self) -> str:
+        return f"{self.root.rstrip('/')}/load_state"

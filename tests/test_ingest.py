@@ -128,3 +128,21 @@ def test_integrity_check_reports_violations(spark):
     assert got == [("sessions", "fk_missing", "P7", 1), ("subjects", "pk_duplicate", "P1", 2)]
     empty = integrity_check(*(spark.createDataFrame([], STORED[n]) for n in STORED))
     assert empty.count() == 0 and empty.columns == ["table_name", "rule", "key", "n_rows"]
+
+
+def test_stop_inside_a_write_still_equals_clean_run(spark, scratch):
+    docs = golden_sessions()
+    clean_folder, clean = fresh_store(spark, scratch)
+    write_inputs(spark, clean_folder, docs)
+    _load(spark, clean_folder, clean)
+    folder, store = fresh_store(spark, scratch)
+    write_inputs(spark, folder, docs)
+    with pytest.raises(StopAfterWrite):
+        _load(spark, folder, store, stop_after="subjects")
+    # Stand-in for a write cut short: only some of the planned neuron rows reach the store.
+    from spikeweave.plans.ingest import plan_batch
+    batch = plan_batch(spark, read_listing(spark, f"{folder}/asset_listing.parquet"),
+                       read_decoded(spark, f"{folder}/nwb_sessions.parquet"), store)
+    store.append("neurons", batch.rows["neurons"].where("unit_index = 0"), checked=True)
+    _load(spark, folder, store)
+    assert table_fingerprint(store, spark).collect() == table_fingerprint(clean, spark).collect()
