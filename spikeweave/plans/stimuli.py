@@ -222,31 +222,48 @@ def stimulus_search_neurons(catalog: DataFrame, neurons: DataFrame, trials: Data
         F.col("external_image_file").alias("image_file"), "similarity", "trial_id", "neuron_id", "n_spikes")
 
 
+def _caption_pipeline(n_features: int) -> Pipeline:
+    return Pipeline(stages=[
+        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="\\W+", toLowercase=True),
+        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=n_features),
+        IDF(inputCol="_tf", outputCol="_tfidf"),
+        Normalizer(inputCol="_tfidf", outputCol="_vec", p=2.0),
+    ])
+
+
+def _caption_rows(catalog: DataFrame) -> DataFrame:
+    return catalog.select("image_file", "category_id", "caption", F.coalesce("caption", F.lit("")).alias("_text"))
+
+
 def stimulus_caption_embedding(catalog: DataFrame, n_features: int = 1 << 10) -> DataFrame:
     """TF-IDF caption vectors (hashed words, L2-normalised) so stimuli can be searched by words.
 
     Tokens are lower-cased words; a missing caption gives an all-zero vector.
     The IDF weights are fitted on the catalogue with Spark ML.
     """
-    rows = catalog.select("image_file", "category_id", "caption",
-                          F.coalesce("caption", F.lit("")).alias("_text"))
-    pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="\\W+", toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=n_features),
-        IDF(inputCol="_tf", outputCol="_tfidf"),
-        Normalizer(inputCol="_tfidf", outputCol="_vec", p=2.0),
-    ])
-    model = pipeline.fit(rows)
+    rows = _caption_rows(catalog)
+    model = _caption_pipeline(n_features).fit(rows)
     return model.transform(rows).select(
         "image_file", "category_id", "caption", F.size("_tokens").alias("n_tokens"),
         vector_to_array("_vec").alias("embedding"))
 
 
-def search_captions(embedded: DataFrame, text_vector: list[float], top: int = SEARCH_TOP) -> DataFrame:
-    """Stimuli whose caption vectors are most similar to an embedded query text."""
-    qv = F.array(*[F.lit(float(x)) for x in text_vector])
-    dot = F.aggregate(F.zip_with("embedding", qv, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
-    return (embedded.select("image_file", "caption", dot.alias("score"))
+def search_captions(catalog: DataFrame, words: str, top: int = SEARCH_TOP, n_features: int = 1 << 10) -> DataFrame:
+    """The ``top`` stimuli whose captions best match ``words`` (cosine of TF-IDF vectors).
+
+    The query text goes through the same fitted tokenizer, hashing and IDF
+    weights as the captions; stimuli sharing no word with it score 0 and
+    are left out.
+    """
+    rows = _caption_rows(catalog)
+    model = _caption_pipeline(n_features).fit(rows)
+    spark = catalog.sparkSession
+    query = model.transform(spark.createDataFrame([(words,)], "_text string")).select(
+        vector_to_array("_vec").alias("q")).first()["q"]
+    qv = F.array(*[F.lit(float(x)) for x in query])
+    embedded = model.transform(rows).select("image_file", "caption", vector_to_array("_vec").alias("v"))
+    dot = F.aggregate(F.zip_with("v", qv, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
+    return (embedded.select("image_file", "caption", dot.alias("score")).where(F.col("score") > 0)
             .orderBy(F.desc("score"), F.asc("image_file")).limit(top))
 
 

@@ -100,3 +100,12 @@ def test_caption_embedding_shape(spark, sf_small):
     for r in rows:
         norm = math.sqrt(sum(x * x for x in r["embedding"]))
         assert (r["n_tokens"] == 0 and norm == 0) or abs(norm - 1.0) < 1e-9 or r["caption"] is None
+
+
+def test_caption_search_finds_matching_words(spark, sf_small):
+    from spikeweave.plans.stimuli import search_captions
+    catalog = jobs.catalog(spark, sf_small)
+    word = next(r["caption"].split()[1] for r in catalog.where("caption IS NOT NULL").limit(1).collect())
+    hits = search_captions(catalog, word, top=5).collect()
+    assert hits and all(word.lower() in h["caption"].lower() for h in hits)
+    assert [h["score"] for h in hits] == sorted((h["score"] for h in hits), reverse=True)
