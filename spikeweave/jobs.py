@@ -332,6 +332,28 @@ def ingest_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     return batch.report
 
 
+def _graph_after_load_sql() -> str:
+    """DuckDB statement of the graph over the stored tables after one load (earlier rows plus appended)."""
+    from spikeweave.operators.guard import SESSIONS_INSERT_SQL
+    from spikeweave.plans.ingest import _load_cte
+    appended = f"""WITH {_load_cte()},
+nb AS (SELECT nnew.id AS neuron_id, nnew.session_id, nnew.position::INTEGER AS unit_index,
+              coalesce(x.u.electrodes[1].location, 'None') AS brain_region
+       FROM nnew JOIN (SELECT path, unnest(units) AS u, generate_subscripts(units, 1) - 1 AS position
+                       FROM a WHERE len(units) > 0) x ON x.path = nnew.path AND x.position = nnew.position),
+si AS ({SESSIONS_INSERT_SQL}),
+all_sessions AS (SELECT session_id, subject_id, session_date FROM loaded_sessions
+                 UNION ALL SELECT session_id, subject_id, session_date FROM si),
+all_neurons AS (SELECT neuron_id, session_id, unit_index, brain_region FROM loaded_neurons
+                UNION ALL SELECT neuron_id, session_id, unit_index, brain_region FROM nb),"""
+    graph_ctes = g.GRAPH_CTE.replace("loaded_sessions", "all_sessions").replace("loaded_neurons", "all_neurons")
+    return appended + graph_ctes + g._NODE_REPORT.format(
+        sn="sn", ssn="ssn", nn="nn", rn="rn", hs="hs", hn="hn", li="li")
+
+
+GRAPH_REPLACE_SESSION_SQL = _graph_after_load_sql()
+
+
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     return g.graph_summary(_graph(spark, folder))
 
