@@ -22,6 +22,9 @@ from .text import BASE, buffer, lower_table, mix, shingles, slices, space_words,
 BANDS = 40
 HASHES_PER_BAND = 3
 BLOCK = 4096
+# Bits of the sketch that rules out pairs without their full sets.
+SKETCH_BITS = 1024
+HUB_GROWTH = 16
 
 
 def shingle_sets(batch: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
@@ -50,19 +53,42 @@ def band_keys(items: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return mix(keys)
 
 
+def sketch(items: np.ndarray) -> bytes:
+    """Bitmap with the bit of every shingle set."""
+    bits = np.zeros(SKETCH_BITS, np.uint8)
+    bits[items & np.uint64(SKETCH_BITS - 1)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def _may_link(percent: int):
+    """Arrow function: false for pairs of sets whose sketches and sizes rule a link out.
+
+    Every bit that only one sketch has is a shingle that the other set lacks.
+    """
+    def run(n: pa.Array, sketch: pa.Array, m: pa.Array, other: pa.Array) -> pa.Array:
+        n, m = n.to_numpy(), m.to_numpy()
+        x, y = (buffer(c)[0].reshape(len(n), SKETCH_BITS // 8).view(np.uint64) for c in (sketch, other))
+        common = np.minimum(n - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64),
+                            m - np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64))
+        return pa.array(common * 100 >= (n + m - common) * percent)
+    return F.arrow_udf(run, "boolean")
+
+
 def _signatures(k: int):
     def run(batches):
         rng = np.random.default_rng(17)
         factors = rng.integers(0, 1 << 31, BANDS * HASHES_PER_BAND, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         for batch in slices(batches, "text"):
-            sizes, digests, bands = [], [], []
+            sizes, digests, bands, sketches = [], [], [], []
             for items in shingle_sets(batch, k):
                 sizes.append(len(items))
                 digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest())
+                sketches.append(sketch(items))
                 bands.append(band_keys(items, factors).view(np.int64) if len(items) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "bands", "sketch"])
     return run
 
 
@@ -87,14 +113,16 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     Equal sets count once.  In every band bucket one member, the hub, is
     compared with all members outside its component and then leaves; this
-    goes on, with four times as many hubs each time, until a bucket holds one
-    component.  So no link between bucket members is missed, yet a bucket of
-    near copies costs one comparison per member and not one per pair.
+    goes on, with more hubs each time, until a bucket holds one component.  So
+    no link between bucket members is missed, yet a bucket of near copies
+    costs about one comparison per member and not one per pair.  Sketches rule
+    out most pairs of different components before any full set is fetched.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-dedup")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    texts.mapInArrow(_signatures(k), "doc_id long, n_shingles long, digest binary, bands array<long>") \
+    texts.mapInArrow(_signatures(k), "doc_id long, n_shingles long, digest binary, bands array<long>, "
+                     "sketch binary") \
         .write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     full = signed.where("n_shingles > 0 and doc_id is not null")
@@ -109,6 +137,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         .mapInArrow(_sets(k), "doc_id long, items array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets").dropDuplicates(["doc_id"])
     live = live.withColumn("component", F.col("doc_id"))
+    sketches = firsts.select("doc_id", "sketch").dropDuplicates(["doc_id"])
     labels, hubs_per_bucket = None, 1
     while True:
         mixed = live.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")) \
@@ -117,10 +146,12 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         if live.isEmpty():
             break
         part = F.pmod(F.xxhash64("doc_id"), F.lit(hubs_per_bucket))
-        hubs = live.groupBy("band", part.alias("part")).agg(F.min(F.struct("doc_id", "n", "component")).alias("hub")) \
-            .select("band", "hub")
-        pairs = (live.join(hubs, "band").where(F.col("component") != F.col("hub.component"))
+        drawn = live.join(sketches, "doc_id")
+        hubs = drawn.groupBy("band", part.alias("part")).agg(
+            F.min(F.struct("doc_id", "n", "component", "sketch")).alias("hub")).select("band", "hub")
+        pairs = (drawn.join(hubs, "band").where(F.col("component") != F.col("hub.component"))
                  .where(F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent)
+                 .where(_may_link(percent)("n", "sketch", "hub.n", "hub.sketch"))
                  .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"),
                          F.col("hub.component").alias("ca"), F.col("component").alias("cb")).distinct())
         common = F.size(F.array_intersect("x", "y"))
@@ -139,7 +170,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         labels = labels.checkpoint()
         gone = hubs.select("band", F.col("hub.doc_id").alias("doc_id"))
         live = relabel(live.join(gone, ["band", "doc_id"], "left_anti"))
-        hubs_per_bucket *= 4
+        hubs_per_bucket *= HUB_GROWTH
     member = classes
     if labels is not None:
         member = (classes.join(labels, classes["first"] == labels.doc_id, "left")
