@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ..session import new_run_dir
 from .text import buffer, lower_table, space_words, span_hashes, spans
 
-ORDER = 5
-BLOCK_BYTES = 8 << 20
+ORDER = 4
+BLOCK_BYTES = 12 << 20
 SPACE, START, END = 32, 0xFE, 0xFF
 END_WORD = 0x5851F42D4C957F2D
 STRINGS, WORDS = 0, 1
