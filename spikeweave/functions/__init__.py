@@ -1,9 +1,9 @@
 """Column expressions shared by the jobs."""
 
-from spikeweave.functions.arrays import count_in_window, element_count, first_location
-from spikeweave.functions.numeric import firing_rate, is_missing, nan_to_null, round4, whole_int
+from spikeweave.functions.arrays import element_count, first_location
+from spikeweave.functions.numeric import firing_rate, is_missing, nan_to_null, round4, utc_text, whole_int
 
 __all__ = [
-    "count_in_window", "element_count", "first_location", "firing_rate", "is_missing",
-    "nan_to_null", "round4", "whole_int",
+    "element_count", "first_location", "firing_rate", "is_missing",
+    "nan_to_null", "round4", "utc_text", "whole_int",
 ]

@@ -34,20 +34,6 @@ def first_location(electrodes: Column | str) -> Column:
     return F.coalesce(first.getField("location"), F.lit("None"))
 
 
-def count_in_window(spikes: Column | str, start: Column, stop: Column) -> Column:
-    """Number of elements t with start <= t < stop; 0 for a NULL or empty array.
-
-    Element order does not matter and repeated elements each count.
-    """
-    spikes = F.col(spikes) if isinstance(spikes, str) else spikes
-    hits = F.aggregate(
-        spikes,
-        F.lit(0).cast("long"),
-        lambda acc, t: acc + F.when((t >= start) & (t < stop), 1).otherwise(0),
-    )
-    return F.coalesce(hits, F.lit(0).cast("long"))
-
-
 def _sorted_spikes(values) -> np.ndarray:
     if values is None:
         return np.empty(0)

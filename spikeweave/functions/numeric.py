@@ -20,6 +20,13 @@ def round4(c: Column | str) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c).otherwise(rounded)
 
 
+def utc_text(c: Column | str, length: int = 19) -> Column:
+    """The first ``length`` characters of a timestamp's UTC text (yyyy-MM-dd HH:mm:ss), in any session time zone."""
+    micros = F.unix_micros(F.col(c) if isinstance(c, str) else c)
+    since = F.make_dt_interval(secs=(micros / F.lit(1_000_000).cast("decimal(20,0)")).cast("decimal(18,6)"))
+    return F.substring((F.lit("1970-01-01").cast("timestamp_ntz") + since).cast("string"), 1, length)
+
+
 def firing_rate(spikes: Column | str) -> Column:
     """Mean firing rate of a spike array, in stored element order.
 

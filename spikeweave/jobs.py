@@ -460,17 +460,17 @@ def neuron_feature_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_region_firing(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the stored neurons as a stream and return the always-current region summary."""
     work = new_run_dir(spark, "stream-regions")
-    return streams.region_firing_stream(spark, folder, work, glob="loaded_neurons.parquet")
+    return streams.region_firing_stream(spark, f"{folder.rstrip('/')}/loaded_neurons.parquet", work)
 
 
 def streaming_asset_watch(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the archive listing as a stream and return each recording file's sightings."""
     work = new_run_dir(spark, "stream-assets")
-    return streams.asset_watch_stream(spark, folder, work, glob="asset_listing.parquet")
+    return streams.asset_watch_stream(spark, f"{folder.rstrip('/')}/asset_listing.parquet", work)
 
 
 def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load decoded sessions arriving as a stream into a new store; return its neurons."""
     work = new_run_dir(spark, "stream-ingest")
     store = Store.of_folder(folder, root=f"{work}/store")
-    return streams.ingest_stream(spark, listing(spark, folder), folder, store, work, glob="nwb_sessions.parquet")
+    return streams.ingest_stream(spark, listing(spark, folder), f"{folder.rstrip('/')}/nwb_sessions.parquet", store, work)

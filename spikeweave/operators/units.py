@@ -53,11 +53,11 @@ def unit_firing_rate(decoded: DataFrame) -> DataFrame:
 
 def quality_nan_to_null(decoded: DataFrame) -> DataFrame:
     """One row per unit: isolation distance and SNR with NaN turned into NULL."""
-    return _unit_rows(decoded).select(
-        "path", F.col("unit_index").cast("int").alias("unit_index"),
-        nan_to_null("unit.IsolationDist").alias("isolation_dist"),
-        nan_to_null("unit.SNR").alias("snr"),
-    )
+    # Only these two fields of the units are zipped, so the scan leaves the spike trains out.
+    both = F.arrays_zip(F.col("units.IsolationDist").alias("isolation_dist"), F.col("units.SNR").alias("snr"))
+    return (decoded.select("path", F.posexplode(both).alias("unit_index", "unit"))
+            .select("path", F.col("unit_index").cast("int").alias("unit_index"),
+                    nan_to_null("unit.isolation_dist").alias("isolation_dist"), nan_to_null("unit.snr").alias("snr")))
 
 
 def neuron_rows(decoded: DataFrame) -> DataFrame:

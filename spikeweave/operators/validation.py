@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikeweave.functions.arrays import element_count
 from spikeweave.functions.numeric import is_whole
 
 
 def _file_rules(decoded: DataFrame) -> DataFrame:
     no_subject = F.col("subject").isNull() | F.col("subject.subject_id").isNull()
-    no_units = F.coalesce(F.size("units"), F.lit(0)) <= 0
+    no_units = F.coalesce(element_count("units", "SNR"), F.lit(0)) <= 0
     rules = F.array(
         F.when(no_subject, F.lit("no_subject_id")),
         F.when(no_units, F.lit("no_units")),

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikeweave.functions import utc_text
 from spikeweave.schemas import GRAPH
 
 Graph = dict[str, DataFrame]
@@ -38,7 +39,6 @@ LABELS = {
     "neuron_nodes": "Neuron",
     "region_nodes": "BrainRegion",
 }
-DATE_FORMAT = "yyyy-MM-dd HH:mm:ss'+00:00'"
 
 
 def subject_nodes(sessions: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def session_nodes(sessions: DataFrame) -> DataFrame:
     """One Session per session_id; date is its lowest start time as UTC text, whole seconds."""
     return (sessions.where(F.col("session_id").isNotNull())
             .groupBy("session_id").agg(F.min("session_date").alias("d"))
-            .select("session_id", F.date_format("d", DATE_FORMAT).alias("date")))
+            .select("session_id", F.concat(utc_text("d"), F.lit("+00:00")).alias("date")))
 
 
 def region_nodes(neurons: DataFrame) -> DataFrame:

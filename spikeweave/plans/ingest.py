@@ -9,11 +9,10 @@ Order of work for one batch:
 3. Derive neuron and trial rows with ids continuing from the stored maxima,
    and the per-file report; the report is checkpointed before any write.
 4. Append subjects, neurons and trials, then sessions last: a sessions row
-   is the record of a finished file.  Every append skips rows already stored
-   under its natural key, so a retry after a stop finishes the batch without
-   duplicating anything.  The batch's id bases are recorded before the first
-   write and reused by a retry, so even a stop in the middle of a write
-   gives the ids of an uninterrupted run.
+   is the record of a finished file.  The batch's files, decisions and ids are
+   recorded before the first write.  A load that finds an unfinished batch
+   first finishes exactly those files as recorded, skipping the rows that are
+   stored, and then plans what is pending now.
 """
 
 from __future__ import annotations
@@ -51,9 +50,7 @@ class Batch:
     rows: dict[str, DataFrame]
     quarantine: DataFrame
     batch_id: str
-    neuron_base: int
-    trial_base: int
-    resumed: bool
+    plan: dict[str, DataFrame]
 
     def count_appends(self) -> dict[str, int]:
         """Rows each table will receive; call before writing (the counts read the planned state)."""
@@ -125,28 +122,40 @@ def plan_batch(spark: SparkSession, listing: DataFrame, decoded: DataFrame, stor
         )
     ).checkpoint(eager=True)
 
-    unfinished = store.open_batch(spark)
-    if unfinished is not None:
-        batch_id, max_neuron, max_trial = unfinished["batch_id"], unfinished["neuron_base"], unfinished["trial_base"]
-    else:
-        batch_id = uuid.uuid4().hex
-        max_neuron = stored_max(stored["neurons"], "neuron_id")
-        max_trial = stored_max(stored["trials"], "trial_id")
-    neurons_new = (_without(neuron_rows(accepted), partly_stored, NATURAL_KEYS["neurons"])
-                   .join(offsets.select("path", "n_units_offset"), on="path")
-                   .withColumn("neuron_id", (F.lit(max_neuron) + F.col("n_units_offset")
-                                             + F.col("unit_index") + 1).cast("long")))
-    trials_new = trials_flatten(accepted).join(trial_ids(kept, offsets, max_trial),
-                                               on=["path", "trial_position"])
-    rows = {
+    neuron_ids = offsets.select("path", (F.col("n_units_offset") + stored_max(stored["neurons"], "neuron_id")).alias("base"))
+    numbered = trial_ids(kept, offsets, stored_max(stored["trials"], "trial_id"))
+    return Batch(guard=guard, report=report, rows=_derived_rows(accepted, stored, partly_stored, neuron_ids, numbered),
+                 quarantine=session_validation(scanned), batch_id=uuid.uuid4().hex,
+                 plan={"guard": guard, "neuron_ids": neuron_ids, "trial_ids": numbered, "report": report})
+
+
+def _derived_rows(accepted: DataFrame, stored: dict[str, DataFrame], stored_units: DataFrame, neuron_ids: DataFrame,
+                  numbered: DataFrame) -> dict[str, DataFrame]:
+    """Rows for each stored table; neurons count on from their file's base, trials have their ids."""
+    neurons_new = (_without(neuron_rows(accepted), stored_units, NATURAL_KEYS["neurons"])
+                   .join(neuron_ids, on="path")
+                   .withColumn("neuron_id", (F.col("base") + F.col("unit_index") + 1).cast("long")))
+    return {
         "subjects": subjects_insert(accepted, stored["subjects"]).select(*SUBJECTS.names),
         "neurons": neurons_new.select(*NEURONS.names),
-        "trials": trials_new.select(*TRIALS.names),
+        "trials": trials_flatten(accepted).join(numbered, on=["path", "trial_position"]).select(*TRIALS.names),
         "sessions": sessions_insert(accepted, stored["sessions"]).select(*SESSIONS.names),
     }
-    return Batch(guard=guard, report=report, rows=rows, quarantine=session_validation(scanned),
-                 batch_id=batch_id, neuron_base=max_neuron, trial_base=max_trial,
-                 resumed=unfinished is not None)
+
+
+def finish_batch(spark: SparkSession, decoded: DataFrame, store: Store, batch_id: str) -> DataFrame:
+    """Store what a stopped batch still lacks, by its recorded decisions and ids; returns its report."""
+    guard = store.read_plan(spark, batch_id, "guard")
+    accepted = accepted_documents(scan_sessions(decoded, guard.select("path").distinct()), guard)
+    stored = store.tables(spark)
+    sessions = guard.where("accepted").select("session_id")
+    units = restrict_to(stored["neurons"].select(*NATURAL_KEYS["neurons"]), sessions, "session_id").distinct()
+    numbered = store.read_plan(spark, batch_id, "trial_ids").join(stored["trials"].select("trial_id"), "trial_id", "left_anti")
+    rows = _derived_rows(accepted, stored, units, store.read_plan(spark, batch_id, "neuron_ids"), numbered)
+    for name in WRITE_ORDER:
+        store.append(name, rows[name], checked=True)
+    store.record_batch(spark, batch_id, "finished")
+    return store.read_plan(spark, batch_id, "report")
 
 
 def write_batch(batch: Batch, store: Store, stop_after: str | None = None) -> None:
@@ -155,13 +164,13 @@ def write_batch(batch: Batch, store: Store, stop_after: str | None = None) -> No
     ``stop_after`` simulates a stop after one table's write, for recovery tests.
     """
     spark = batch.report.sparkSession
-    if not batch.resumed:
-        store.record_batch(spark, batch.batch_id, "started", batch.neuron_base, batch.trial_base)
+    store.record_plan(batch.batch_id, batch.plan)
+    store.record_batch(spark, batch.batch_id, "started")
     for name in WRITE_ORDER:
         store.append(name, batch.rows[name], checked=True)
         if stop_after == name:
             raise StopAfterWrite(name)
-    store.record_batch(spark, batch.batch_id, "finished", batch.neuron_base, batch.trial_base)
+    store.record_batch(spark, batch.batch_id, "finished")
 
 
 def run_load(spark: SparkSession, listing: DataFrame, decoded: DataFrame, store: Store,
@@ -169,14 +178,20 @@ def run_load(spark: SparkSession, listing: DataFrame, decoded: DataFrame, store:
              counts: dict | None = None) -> Batch:
     """Plan and write one incremental batch; returns the batch with its report.
 
-    Pass a dict as ``counts`` to receive the number of rows appended per table.
+    A batch that was stopped is finished first, and its files are reported as
+    loaded.  Pass a dict as ``counts`` to receive the number of rows that the
+    new batch appends per table.
     """
+    stopped = store.open_batch(spark)
+    earlier = None if stopped is None else finish_batch(spark, decoded, store, stopped).where("status = 'loaded'")
     batch = plan_batch(spark, listing, decoded, store)
     if counts is not None:
         counts.update(batch.count_appends())
     if quarantine_path:
         batch.quarantine.write.mode("overwrite").parquet(quarantine_path)
     write_batch(batch, store, stop_after=stop_after)
+    if earlier is not None:
+        batch.report = batch.report.join(earlier.select("path"), "path", "left_anti").unionByName(earlier)
     return batch
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikeweave.functions import element_count, is_missing, round4
+from spikeweave.functions import element_count, is_missing, round4, utc_text
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -270,7 +270,7 @@ WINDOW w AS (PARTITION BY subject_id ORDER BY session_date, session_id NULLS LAS
 def monthly_recording_volume(sessions: DataFrame, neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Sessions, subjects, neurons and trials per UTC calendar month of the session date."""
     dated = (sessions.where(F.col("session_date").isNotNull())
-             .select(F.date_format("session_date", "yyyy-MM").alias("month"), "session_id", "subject_id"))
+             .select(utc_text("session_date", 7).alias("month"), "session_id", "subject_id"))
     head = dated.groupBy("month").agg(F.count_distinct("session_id").alias("n_sessions"),
                                       F.count_distinct("subject_id").alias("n_subjects"))
     month_sessions = dated.select("month", "session_id").where(F.col("session_id").isNotNull()).distinct()
@@ -456,7 +456,7 @@ def neuron_neighbourhood(sessions: DataFrame, neurons: DataFrame, trials: DataFr
     """
     n = neurons.select("neuron_id", "session_id", "brain_region")
     sess = (sessions.where(F.col("session_id").isNotNull()).groupBy("session_id")
-            .agg(F.min_by(F.struct("subject_id", "session_date"), "session_date").alias("v")))
+            .agg(F.min(F.struct(F.col("session_date").isNull().alias("undated"), "session_date", "subject_id")).alias("v")))
     per_session = n.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
         F.count(F.lit(1)).alias("in_session"))
     per_region = n.where(F.col("session_id").isNotNull()).groupBy("session_id", "brain_region").agg(
@@ -477,7 +477,8 @@ def neuron_neighbourhood(sessions: DataFrame, neurons: DataFrame, trials: DataFr
 
 
 NEURON_NEIGHBOURHOOD_SQL = """
-WITH s AS (SELECT session_id, arg_min(subject_id, session_date) AS subject_id, min(session_date) AS session_date
+WITH s AS (SELECT session_id, first(subject_id ORDER BY session_date NULLS LAST, subject_id NULLS FIRST) AS subject_id,
+                  min(session_date) AS session_date
            FROM loaded_sessions WHERE session_id IS NOT NULL GROUP BY 1),
      c AS (SELECT session_id, count(*) AS k FROM loaded_neurons WHERE session_id IS NOT NULL GROUP BY 1),
      r AS (SELECT session_id, brain_region, count(*) AS k FROM loaded_neurons WHERE session_id IS NOT NULL

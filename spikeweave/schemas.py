@@ -165,12 +165,10 @@ INGEST_REPORT = _s(
     ("n_trials", LongType()),
 )
 
-# One row per load step of a store: a batch's id bases when it starts, and its end.
+# One row per load step of a store: the start of a batch, once its plan is recorded, and its end.
 LOAD_STATE = _s(
     ("batch_id", StringType()),
     ("status", StringType()),
-    ("neuron_base", LongType()),
-    ("trial_base", LongType()),
     ("recorded_at", TimestampType()),
 )
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikeweave.schemas import LOAD_STATE, NATURAL_KEYS, STORED
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked of the Hadoop file system that holds it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -25,6 +25,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder (a table of part files) and not a single file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 @dataclass(frozen=True)
 class Store:
     """Locations of the four stored tables.
@@ -51,7 +59,7 @@ class Store:
     def paths(self, spark: SparkSession, name: str) -> list[str]:
         """Existing locations of a table: the earlier load and the append folder, if any."""
         paths = list(self.base.get(name, ()))
-        if self.root is not None and _exists(spark, self.appended_path(name)):
+        if self.root is not None and exists(spark, self.appended_path(name)):
             paths.append(self.appended_path(name))
         return paths
 
@@ -95,24 +103,27 @@ class Store:
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         return {name: self.read(spark, name) for name in STORED}
 
-    def open_batch(self, spark: SparkSession) -> Row | None:
-        """The started-but-unfinished batch recorded in the load state, if any.
-
-        A load records its id bases before its first write and a finished
-        marker after its last; a retry reuses the bases of the unfinished
-        batch so its ids equal those of an uninterrupted run.
-        """
-        if self.root is None or not _exists(spark, self.state_path()):
+    def open_batch(self, spark: SparkSession) -> str | None:
+        """Id of the batch that was started but not finished, if any."""
+        if self.root is None or not exists(spark, self.state_path()):
             return None
         state = spark.read.schema(LOAD_STATE).parquet(self.state_path())
         finished = state.where(F.col("status") == "finished").select("batch_id")
         started = state.where(F.col("status") == "started").join(finished, on="batch_id", how="left_anti")
-        return started.orderBy(F.desc("recorded_at")).first()
+        row = started.orderBy(F.desc("recorded_at")).first()
+        return row and row["batch_id"]
+
+    def record_plan(self, batch_id: str, plan: dict[str, DataFrame]) -> None:
+        """Keep the decisions and ids of a batch, one small table each, before its first write."""
+        for name, rows in plan.items():
+            rows.write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/load_plans/{batch_id}/{name}")
+
+    def read_plan(self, spark: SparkSession, batch_id: str, name: str) -> DataFrame:
+        return spark.read.parquet(f"{self.root.rstrip('/')}/load_plans/{batch_id}/{name}")
 
-    def record_batch(self, spark: SparkSession, batch_id: str, status: str,
-                     neuron_base: int, trial_base: int) -> None:
-        row = [(batch_id, status, int(neuron_base), int(trial_base))]
-        (spark.createDataFrame(row, "batch_id string, status string, neuron_base bigint, trial_base bigint")
+    def record_batch(self, spark: SparkSession, batch_id: str, status: str) -> None:
+        """Note that a batch has started (its plan is complete) or finished (all its rows are stored)."""
+        (spark.createDataFrame([(batch_id, status)], "batch_id string, status string")
          .withColumn("recorded_at", F.current_timestamp())
          .select(*LOAD_STATE.names).coalesce(1)
          .write.mode("append").parquet(self.state_path()))

@@ -18,21 +18,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spikeweave.plans.ingest import run_load
 from spikeweave.schemas import ASSET_LISTING, NEURONS, RAW_SESSION
 from spikeweave.sources.archive import RECORDING_SUFFIX
-from spikeweave.sources.store import Store
+from spikeweave.sources.store import Store, exists, is_folder
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1,
-                glob: str | None = None) -> DataFrame:
-    """A Parquet file stream with a declared schema, a few files per micro-batch."""
+FILES_PER_BATCH = 1000
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of a Parquet table with a declared schema: a folder of part files, or a single file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+    if is_folder(spark, path):
+        return reader.option("recursiveFileLookup", "true").parquet(path)
+    # A file stream watches a folder, so a single file is picked out of its own by name.
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,22 +70,27 @@ def change_log_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_state(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest change per key from a change log (keys compare null-safely as groups)."""
-    log = spark.read.parquet(path)
+def latest_state(groups: DataFrame, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The latest change per key from the change log of ``groups`` (keys compare null-safely as groups).
+
+    A stream without rows has written no log and gives an empty state.
+    """
+    spark = groups.sparkSession
+    schema = StructType([*groups.schema.fields, StructField("batch_id", LongType())])
+    log = spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
-def region_firing_stream(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+def region_firing_stream(spark: SparkSession, source: str, work: str,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-region neuron count and firing-rate statistics kept current over a neuron stream.
 
     Neuron rows delivered twice (same neuron_id) count once.  Returns the
     summary after the stream is drained.
     """
     use_disk_state_store(spark)
-    rows = file_stream(spark, source, NEURONS, files_per_batch, glob)
+    rows = file_stream(spark, source, NEURONS, files_per_batch)
     groups = (rows.dropDuplicates(["neuron_id"])
               .groupBy("brain_region", "session_id")
               .agg(F.count(F.lit(1)).alias("n"), F.count("mean_firing_rate").alias("n_rated"),
@@ -89,7 +98,7 @@ def region_firing_stream(spark: SparkSession, source: str, work: str, glob: str
                    F.max("mean_firing_rate").alias("hi")))
     log = f"{work}/changes"
     _drain(groups.writeStream.outputMode("update").foreachBatch(change_log_sink(log)), f"{work}/checkpoint")
-    state = latest_state(spark, log, ["brain_region", "session_id"], ["n", "n_rated", "s", "lo", "hi"])
+    state = latest_state(groups, log, ["brain_region", "session_id"], ["n", "n_rated", "s", "lo", "hi"])
     return state.groupBy("brain_region").agg(
         F.sum("n").cast("long").alias("n_neurons"),
         F.count("session_id").alias("n_sessions"),
@@ -98,41 +107,45 @@ def region_firing_stream(spark: SparkSession, source: str, work: str, glob: str
         F.max("hi").alias("max_firing_rate"))
 
 
-def asset_watch_stream(spark: SparkSession, source: str, work: str, glob: str | None = None,
-                       files_per_batch: int = 1) -> DataFrame:
+def asset_watch_stream(spark: SparkSession, source: str, work: str,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Each recording file's first and last sighting, listing count and distinct asset ids.
 
     No watermark is used: a late row with an older time still lowers first_seen.
     """
     use_disk_state_store(spark)
-    rows = file_stream(spark, source, ASSET_LISTING, files_per_batch, glob)
+    rows = file_stream(spark, source, ASSET_LISTING, files_per_batch)
     groups = (rows.where(F.col("path").endswith(RECORDING_SUFFIX))
               .groupBy("path", "asset_id")
               .agg(F.min("modified_at").alias("lo"), F.max("modified_at").alias("hi"),
                    F.count(F.lit(1)).alias("n")))
     log = f"{work}/changes"
     _drain(groups.writeStream.outputMode("update").foreachBatch(change_log_sink(log)), f"{work}/checkpoint")
-    state = latest_state(spark, log, ["path", "asset_id"], ["lo", "hi", "n"])
+    state = latest_state(groups, log, ["path", "asset_id"], ["lo", "hi", "n"])
     return state.groupBy("path").agg(
         F.min("lo").alias("first_seen"), F.max("hi").alias("last_seen"),
         F.sum("n").cast("long").alias("n_listings"), F.count("asset_id").alias("n_asset_ids"))
 
 
 def ingest_stream(spark: SparkSession, listing: DataFrame, source: str, store: Store, work: str,
-                  glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Run the incremental load on each micro-batch of decoded session documents.
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Load decoded session documents that arrive as a stream; returns the stored neurons.
 
-    Each micro-batch is one idempotent batch load (sessions rows written
-    last, appends keyed by natural key), so a micro-batch re-run after a
-    failure, or a file delivered twice, adds nothing.  Returns the stored
-    neurons after the stream is drained.
+    Micro-batches land in a staging table, each in a folder of its own that a
+    repeated micro-batch overwrites.  Once the stream is drained, one load runs
+    over all that has arrived, so which file wins a session does not depend on
+    the order of arrival.  Files delivered twice, or loaded before, add nothing.
     """
-    docs = file_stream(spark, source, RAW_SESSION, files_per_batch, glob)
+    docs = file_stream(spark, source, RAW_SESSION, files_per_batch)
+    staging = f"{work}/staging"
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        run_load(spark, listing, batch.dropDuplicates(["path"]), store)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{staging}/arrival-{batch_id}")
 
-    _drain(docs.writeStream.foreachBatch(load), f"{work}/checkpoint")
+    _drain(docs.writeStream.foreachBatch(land), f"{work}/checkpoint")
+    if exists(spark, staging):
+        arrived = spark.read.schema(RAW_SESSION).option("recursiveFileLookup", "true").parquet(staging)
+        run_load(spark, listing, arrived.dropDuplicates(["path"]), store)
     return store.read(spark, "neurons").select(
         "session_id", "unit_index", "neuron_id", "brain_region", "n_spikes", "mean_firing_rate")
 

@@ -7,8 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from spikeweave.functions import first_location, firing_rate, nan_to_null, round4, whole_int
-from spikeweave.functions.arrays import count_in_window
+from spikeweave.functions import utc_text, first_location, firing_rate, nan_to_null, round4, whole_int
 
 
 def _one(spark, expr, schema, values):
@@ -50,7 +49,12 @@ def test_first_location_only_first_electrode(spark):
     assert _one(spark, first_location("e"), schema, rows) == ["HIP-L ", "None", "None", "None"]
 
 
-def test_count_in_window_half_open_and_repeats(spark):
-    df = spark.createDataFrame([([1.0, 1.0, 2.0, 3.0],), (None,)], "s array<double>")
-    got = [r[0] for r in df.select(count_in_window("s", F.lit(1.0), F.lit(3.0))).collect()]
-    assert got == [3, 0]
+def test_utc_text_in_any_session_zone(spark):
+    df = spark.sql("SELECT timestamp_micros(1577844000123456) AS a, timestamp_micros(-1) AS b, CAST(NULL AS timestamp) AS c")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = df.select(utc_text("a"), utc_text("a", 7), utc_text("b"), utc_text("c")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2020-01-01 02:00:00", "2020-01", "1969-12-31 23:59:59", None)

@@ -146,3 +146,29 @@ def test_stop_inside_a_write_still_equals_clean_run(spark, scratch):
     store.append("neurons", batch.rows["neurons"].where("unit_index = 0"), checked=True)
     _load(spark, folder, store)
     assert table_fingerprint(store, spark).collect() == table_fingerprint(clean, spark).collect()
+
+
+@pytest.mark.parametrize("stop_after", ["subjects", "neurons", "trials", "sessions"])
+def test_files_that_arrive_after_a_stop_get_ids_of_their_own(spark, scratch, stop_after):
+    one = lambda name, ident: session(f"sub-1/{name}.nwb", ident, "P1", 3, [unit([1, 2]), unit([2, 4])], [trial(0), trial(1)])
+    folder, store = fresh_store(spark, scratch)
+    write_inputs(spark, folder, [one("m", "S1")])
+    with pytest.raises(StopAfterWrite):
+        _load(spark, folder, store, stop_after=stop_after)
+    write_inputs(spark, folder, [one("a", "S0"), one("m", "S1"), one("z", "S2")])
+    report = _load(spark, folder, store).report
+    assert {r["status"] for r in report.collect()} == {"loaded"}
+    for name, key in (("neurons", "neuron_id"), ("trials", "trial_id")):
+        assert sorted(r[key] for r in store.read(spark, name).collect()) == [1, 2, 3, 4, 5, 6]
+    assert store.read(spark, "sessions").count() == 3
+
+
+def test_retry_keeps_the_decision_for_a_stored_session_without_neurons(spark, scratch):
+    folder, store = fresh_store(spark, scratch)
+    write_inputs(spark, folder, [session("sub-1/a.nwb", "S1", "P1", 3, [], [])])
+    _load(spark, folder, store)
+    write_inputs(spark, folder, [session("sub-1/b.nwb", "S1", "P1", 3, [unit([1, 2])], [trial(0)])])
+    with pytest.raises(StopAfterWrite):
+        _load(spark, folder, store, stop_after="neurons")
+    _load(spark, folder, store)
+    assert (store.read(spark, "neurons").count(), store.read(spark, "trials").count()) == (1, 1)
