@@ -21,7 +21,6 @@ from ..session import new_run_dir
 
 MIN_WORDS = 25
 DOC = ["doc_id", "text_hash"]
-BLANK = "[^\\x20\\x09-\\x0D]"
 
 
 def _line_sequences(min_words: int):
@@ -110,6 +109,21 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         whole.withColumn("gone", F.lit(None).cast("array<int>")).withColumn("whole", F.lit(True)))
 
 
+def _without_lines():
+    """Arrow function: a text less the given lines (null if it stays whole), and the numbers of lines removed and kept."""
+    def run(texts: pa.Array, gone: pa.Array, whole: pa.Array) -> pa.Array:
+        rows = []
+        for text, numbers, everything in zip(texts, gone.to_pylist(), whole.to_pylist()):
+            lines = text.as_buffer().to_pybytes().split(b"\n") if text.is_valid else []
+            filled = [i for i, x in enumerate(lines) if x.strip()]
+            out = set(filled) if everything else {filled[i] for i in numbers or ()}
+            rows.append({"text": b"\n".join(x for i, x in enumerate(lines) if i not in out) if out else None,
+                         "removed": len(out), "kept": len(filled) - len(out)})
+        return pa.array(rows, pa.struct([("text", pa.binary()), ("removed", pa.int32()), ("kept", pa.int32())]))
+    # Called nondeterministic so that a later filter is not pushed down as a second call.
+    return F.arrow_udf(run, "text binary, removed int, kept int").asNondeterministic()
+
+
 def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` (doc_id, text, any others) without later copies of repeated runs of lines.
 
@@ -122,13 +136,8 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     text = F.col("doc.text")
     found = rows.join(removed, (F.col("doc.doc_id") == F.col("id")) & (F.xxhash64(text) == F.col("hash")), "left")
-    lines = F.split(text, "\n", -1)
-    filled = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(BLANK))
-    out = (found.withColumn("lines", lines).withColumn("filled", filled)
-           .withColumn("gone", F.when(F.col("whole"), F.col("filled"))
-                       .otherwise(F.transform("gone", lambda i: F.get("filled", i)))))
-    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    shorter = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
-    count = lambda c: F.coalesce(F.when(F.col(c).isNotNull(), F.size(c)), F.lit(0))
-    return out.select(F.col("doc").withField("text", F.when(F.col("gone").isNull(), text).otherwise(shorter)).alias("doc"),
-                      count("gone").alias("lines_removed"), (count("filled") - count("gone")).alias("lines_left"))
+    left = _without_lines()(text.cast("binary"), "gone", "whole")
+    out = found.select("doc", left.alias("left"))
+    shorter = F.coalesce(F.col("left.text").cast("string"), text)
+    return out.select(F.col("doc").withField("text", shorter).alias("doc"), F.col("left.removed").alias("lines_removed"),
+                      F.col("left.kept").alias("lines_left"))
