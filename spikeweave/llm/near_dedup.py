@@ -79,28 +79,44 @@ def _signatures(k: int):
         rng = np.random.default_rng(17)
         factors = rng.integers(0, 1 << 31, BANDS * HASHES_PER_BAND, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         for batch in slices(batches, "text"):
-            sizes, digests, bands, sketches = [], [], [], []
+            sizes, digests, bands = [], [], []
             for items in shingle_sets(batch, k):
                 sizes.append(len(items))
                 digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest())
-                sketches.append(sketch(items))
                 bands.append(band_keys(items, factors).view(np.int64) if len(items) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "bands", "sketch"])
+                 pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "bands"])
     return run
 
 
 def _sets(k: int):
     def run(batches):
         for batch in slices(batches, "text"):
-            sets = [s.view(np.int64) for s in shingle_sets(batch, k)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                                             ["doc_id", "items"])
+            sets = list(shingle_sets(batch, k))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([sketch(s) for s in sets], pa.binary()),
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "sketch", "items"])
     return run
 
 
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Those of ``pairs`` (a, b, any others) whose full sets share ``percent`` of their union.
+
+    The pairs are written to ``folder`` first: Spark then knows their size, and
+    where they are few it moves them to the sets and not the sets to them.
+    """
+    pairs.write.parquet(folder)
+    pairs = pairs.sparkSession.read.parquet(folder)
+    hubs = sets.join(pairs.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    common = F.size(F.array_intersect("x", "y"))
+    return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("y")), "b")
+            .join(hubs.select(F.col("doc_id").alias("a"), F.col("items").alias("x")), "a")
+            .where(common * 100 >= (F.size("x") + F.size("y") - common) * percent))
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (doc_id, text).
 
@@ -121,8 +137,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-dedup")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    texts.mapInArrow(_signatures(k), "doc_id long, n_shingles long, digest binary, bands array<long>, "
-                     "sketch binary") \
+    texts.mapInArrow(_signatures(k), "doc_id long, n_shingles long, digest binary, bands array<long>") \
         .write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     full = signed.where("n_shingles > 0 and doc_id is not null")
@@ -134,10 +149,10 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     buckets.join(shared, "band").write.parquet(f"{folder}/buckets")
     live = spark.read.parquet(f"{folder}/buckets")
     texts.join(live.select("doc_id").distinct(), "doc_id", "left_semi") \
-        .mapInArrow(_sets(k), "doc_id long, items array<long>").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets").dropDuplicates(["doc_id"])
+        .mapInArrow(_sets(k), "doc_id long, sketch binary, items array<long>").write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
     live = live.withColumn("component", F.col("doc_id"))
-    sketches = firsts.select("doc_id", "sketch").dropDuplicates(["doc_id"])
+    sketches = sets.select("doc_id", "sketch").dropDuplicates(["doc_id"])
     labels, hubs_per_bucket = None, 1
     while True:
         mixed = live.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")) \
@@ -146,30 +161,27 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         if live.isEmpty():
             break
         part = F.pmod(F.xxhash64("doc_id"), F.lit(hubs_per_bucket))
-        drawn = live.join(sketches, "doc_id")
-        hubs = drawn.groupBy("band", part.alias("part")).agg(
-            F.min(F.struct("doc_id", "n", "component", "sketch")).alias("hub")).select("band", "hub")
-        pairs = (drawn.join(hubs, "band").where(F.col("component") != F.col("hub.component"))
+        hubs = live.groupBy("band", part.alias("part")).agg(F.min(F.struct("doc_id", "n", "component")).alias("hub")) \
+            .select("band", "hub.*")
+        met = hubs.join(sketches, "doc_id").select("band", F.struct("doc_id", "n", "component", "sketch").alias("hub"))
+        pairs = (live.join(sketches, "doc_id").join(met, "band").where(F.col("component") != F.col("hub.component"))
                  .where(F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent)
                  .where(_may_link(percent)("n", "sketch", "hub.n", "hub.sketch"))
                  .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"),
                          F.col("hub.component").alias("ca"), F.col("component").alias("cb")).distinct())
-        common = F.size(F.array_intersect("x", "y"))
-        links = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("y")), "b")
-                 .join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("x")), "a")
-                 .where(common * 100 >= (F.size("x") + F.size("y") - common) * percent)
-                 .select(F.col("ca").alias("a"), F.col("cb").alias("b")))
-        merged = connected_components(links).withColumnRenamed("id", "old").withColumnRenamed("component", "new")
-        relabel = lambda df: (df.join(merged, df.component == merged.old, "left")
-                              .withColumn("component", F.coalesce("new", "component")).drop("old", "new"))
-        if labels is None:
-            labels = merged.select(F.col("old").alias("doc_id"), F.col("new").alias("component"))
-        else:
-            fresh = merged.select(F.col("old").alias("doc_id"), F.col("new").alias("component"))
-            labels = relabel(labels).unionByName(fresh.join(labels, "doc_id", "left_anti"))
-        labels = labels.checkpoint()
-        gone = hubs.select("band", F.col("hub.doc_id").alias("doc_id"))
-        live = relabel(live.join(gone, ["band", "doc_id"], "left_anti"))
+        links = _linked(pairs, sets, percent, f"{folder}/pairs{hubs_per_bucket}").select(
+            F.col("ca").alias("a"), F.col("cb").alias("b"))
+        merged = connected_components(links).toDF("old", "new")
+
+        def relabel(rows: DataFrame) -> DataFrame:
+            return (rows.join(merged, rows.component == merged.old, "left")
+                    .withColumn("component", F.coalesce("new", "component")).drop("old", "new"))
+
+        fresh = merged.toDF("doc_id", "component")
+        if labels is not None:
+            fresh = relabel(labels).unionByName(fresh.join(labels, "doc_id", "left_anti"))
+        labels = fresh.checkpoint()
+        live = relabel(live.join(hubs.select("band", "doc_id"), ["band", "doc_id"], "left_anti"))
         hubs_per_bucket *= HUB_GROWTH
     member = classes
     if labels is not None:
