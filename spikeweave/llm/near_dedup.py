@@ -25,6 +25,9 @@ BLOCK = 4096
 # Bits of the sketch that rules out pairs without their full sets.
 SKETCH_BITS = 1024
 HUB_GROWTH = 16
+# Shingles are ordered by how many fall into their slot; classes of set sizes are about 3 % wide.
+SLOTS = 1 << 18
+SIZE_CLASSES = 32
 
 
 def shingle_sets(batch: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
@@ -117,6 +120,57 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> Dat
             .where(common * 100 >= (F.size("x") + F.size("y") - common) * percent))
 
 
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        items = batch.column("items").flatten().to_numpy().view(np.uint64)
+        total += np.bincount((items & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+    slots = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """Arrow function: the rarest shingles of a set, of which any set that it links with holds one.
+
+    Sets of n and m shingles are linked when they share t = percent (n + m) /
+    (100 + percent), so the first n - t + 1 of one, in an order common to all
+    sets, meet the first m - t + 1 of the other.  ``low`` is the least m.
+    """
+    def run(items: pa.Array, low: pa.Array) -> pa.Array:
+        out = []
+        for row, least in zip(items, low.to_numpy()):
+            x = row.values.to_numpy()
+            n = len(x) - -(-percent * (len(x) + int(least)) // (100 + percent)) + 1
+            order = np.lexsort((x, counts[x.view(np.uint64) & np.uint64(SLOTS - 1)]))
+            out.append(x[order[:max(n, 1)]])
+        return pa.array(out, pa.list_(pa.int64()))
+    return F.arrow_udf(run, "array<long>")
+
+
+def _by_rare_shingles(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``live`` with one bucket per rare shingle instead of its band buckets.
+
+    Any two members of a band bucket that are linked meet in a new bucket.
+    Near copies whose own changes are too many for a link have mostly rare
+    shingles of their own there, and so meet few others.
+    """
+    live = live.withColumn("size", F.floor(F.log("n") * SIZE_CLASSES))
+    sizes = live.groupBy("band", "size").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    low = (sizes.join(sizes.select("band", F.col("least").alias("from"), F.col("most").alias("to")), "band")
+           .where(F.col("to") * 100 >= F.col("least") * percent).groupBy("band", "size")
+           .agg(F.min(F.greatest("from", F.floor(F.col("least") * percent / 100))).alias("low")))
+    members = live.join(low, ["band", "size"]).groupBy("doc_id").agg(
+        F.min("n").alias("n"), F.min("component").alias("component"), F.min("low").alias("low"))
+    members = members.join(sets.select("doc_id", "items"), "doc_id").checkpoint()
+    counts = np.zeros(SLOTS, np.int64)
+    for slot, n in (members.select("items").mapInArrow(_slot_counts, "slot long, n long")
+                    .groupBy("slot").agg(F.sum("n")).toLocalIterator()):
+        counts[slot] = n
+    rare = members.select(F.explode(_rarest(counts, percent)("items", "low")).alias("band"), "doc_id", "n", "component")
+    mixed = rare.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return rare.join(mixed.select("band"), "band")
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (doc_id, text).
 
@@ -131,8 +185,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     compared with all members outside its component and then leaves; this
     goes on, with more hubs each time, until a bucket holds one component.  So
     no link between bucket members is missed, yet a bucket of near copies
-    costs about one comparison per member and not one per pair.  Sketches rule
-    out most pairs of different components before any full set is fetched.
+    costs about one comparison per member and not one per pair.  After the
+    first hubs, what is still mixed is parted by its rarest shingles, and sketches
+    rule out most pairs of different components before any full set is fetched.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-dedup")
@@ -160,6 +215,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         live = live.join(mixed, "band").checkpoint()
         if live.isEmpty():
             break
+        if hubs_per_bucket == HUB_GROWTH:
+            live = _by_rare_shingles(live, sets, percent).checkpoint()
         part = F.pmod(F.xxhash64("doc_id"), F.lit(hubs_per_bucket))
         hubs = live.groupBy("band", part.alias("part")).agg(F.min(F.struct("doc_id", "n", "component")).alias("hub")) \
             .select("band", "hub.*")
