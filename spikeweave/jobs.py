@@ -434,6 +434,12 @@ def stimulus_search_neurons(spark: SparkSession, folder: str) -> DataFrame:
     return stim.stimulus_search_neurons(catalog(spark, folder), t["neurons"], t["trials"])
 
 
+def word_search_neurons(spark: SparkSession, folder: str, words: str = "violin") -> DataFrame:
+    """Who fired while pictures that ``words`` describe were shown."""
+    t = stored(spark, folder)
+    return stim.word_search_neurons(catalog(spark, folder), t["neurons"], t["trials"], words)
+
+
 def stimulus_caption_embedding(spark: SparkSession, folder: str) -> DataFrame:
     return stim.stimulus_caption_embedding(catalog(spark, folder))
 

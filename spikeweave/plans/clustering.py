@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 K = 4
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 10_000
 FEATURES = ("f_rate", "f_snr", "f_iso")
 
 
@@ -64,7 +64,10 @@ def _initial(points: DataFrame, k: int) -> list[tuple[float, float, float]]:
 
 
 def kmeans_fixed_point(points: DataFrame, k: int = K, max_iter: int = MAX_ITERATIONS) -> DataFrame:
-    """neuron_id, cluster for a Lloyd fixed point with k non-empty clusters (or all 0)."""
+    """neuron_id, cluster for a Lloyd fixed point with k non-empty clusters (or all 0).
+
+    Raises an error rather than return clusters that still change after ``max_iter`` steps.
+    """
     points = points.checkpoint(eager=True)
     distinct = points.select(*FEATURES).distinct().limit(k).count()
     if distinct < k:
@@ -80,9 +83,9 @@ def kmeans_fixed_point(points: DataFrame, k: int = K, max_iter: int = MAX_ITERAT
                     found[i] = far
         updated = sorted(found[i] for i in range(k))
         if updated == centroids:
-            break
+            return assigned.select("neuron_id", "cluster")
         centroids = updated
-    return _assign(points, centroids).select("neuron_id", "cluster")
+    raise RuntimeError(f"k-means found no fixed point in {max_iter} iterations")
 
 
 def _farthest(assigned: DataFrame, centroids: list[tuple[float, float, float]]) -> tuple[float, float, float]:

@@ -1,18 +1,16 @@
 """Stimulus catalogue search: cosine neighbours, query-vector search, caption embeddings.
 
-Embeddings are compared in double precision.  Exact neighbours score every
-stimulus against the catalogue in chunks: each chunk (size-checked) is
-broadcast as a matrix and scored with one matrix product per Arrow batch
-inside ``mapInPandas``; per-chunk top-k lists are then merged with a window.
-The approximate version uses random-hyperplane hashing: stimuli sharing a
-hash bucket in any table become candidates, and only candidate pairs are
-scored exactly; a stimulus with fewer than k candidates is scored exactly.
+Embeddings are compared in double precision.  Stimuli and the catalogue are cut
+into blocks of bounded size; every pair of blocks is one group, scored on the
+executors with one matrix product, and a window merges the top-k lists.  The
+approximate version first sends each stimulus to the cell of its nearest pivot
+and compares it with the members of the nearest few cells only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,8 +25,8 @@ from spikeweave.plans.spikes import windowed_spike_counts
 NEIGHBOURS = 5
 SEARCH_TOP = 10
 QUERY_CATEGORY = 1
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-SCORE_ROWS = 256
+BLOCK_ROWS = 2048
+PROBES = 12
 
 
 def _dvec(c: str = "embedding") -> F.Column:
@@ -60,134 +58,94 @@ def usable_stimuli(catalog: DataFrame) -> DataFrame:
     return rows.withColumn("_k", first).where(F.col("_k") == 1).select("image_file", "vec", "norm")
 
 
-def _score_against(chunk: pd.DataFrame, k: int):
-    """A mapInPandas function: top-k of each input stimulus among ``chunk`` (excluding itself)."""
-    chunk = chunk.sort_values("image_file").reset_index(drop=True)
-    names = chunk["image_file"].to_numpy()
-    mat = np.stack(chunk["vec"].to_numpy()) if len(chunk) else np.zeros((0, 0))
-    norms = chunk["norm"].to_numpy()
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), SCORE_ROWS):
-                part = batch.iloc[start:start + SCORE_ROWS]
-                q = np.stack(part["vec"].to_numpy())
-                sims = (q @ mat.T) / (part["norm"].to_numpy()[:, None] * norms[None, :])
-                out_q, out_n, out_s = [], [], []
-                for i, name in enumerate(part["image_file"].to_numpy()):
-                    s = sims[i].copy()
-                    s[names == name] = -np.inf
-                    kk = min(k, int(np.isfinite(s).sum()))
-                    if kk == 0:
-                        continue
-                    cut = np.partition(s, len(s) - kk)[len(s) - kk]
-                    idx = np.nonzero(s >= cut)[0]
-                    order = np.lexsort((idx, -s[idx]))[:kk]
-                    for j in idx[order]:
-                        out_q.append(name)
-                        out_n.append(names[j])
-                        out_s.append(float(s[j]))
-                yield pd.DataFrame({"image_file": out_q, "neighbour_file": out_n, "similarity": out_s})
+def _score_blocks(k: int):
+    """A cogrouped function: top-k of each query stimulus in one block of members (itself excluded)."""
+    def score(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or members.empty:
+            return pd.DataFrame({"image_file": [], "neighbour_file": [], "similarity": []})
+        members = members.sort_values("image_file")
+        files, names = queries["image_file"].to_numpy(), members["image_file"].to_numpy()
+        sims = np.stack(queries["vec"].to_numpy()) @ np.stack(members["vec"].to_numpy()).T
+        sims /= queries["norm"].to_numpy()[:, None] * members["norm"].to_numpy()[None, :]
+        own = pd.Index(names).get_indexer(files)
+        sims[np.flatnonzero(own >= 0), own[own >= 0]] = -np.inf
+        kept = min(k, len(names))
+        cut = np.partition(sims, len(names) - kept, axis=1)[:, len(names) - kept, None]
+        above, level = sims > cut, sims == cut
+        level &= np.cumsum(level, axis=1) <= kept - above.sum(axis=1, keepdims=True)
+        row, column = np.nonzero((above | level) & np.isfinite(sims))
+        return pd.DataFrame({"image_file": files[row], "neighbour_file": names[column], "similarity": sims[row, column]})
 
     return score
 
 
+def _score_cells(queries: DataFrame, members: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Top-k ``members`` of each query within every cell (cell, image_file, vec, norm on both sides).
+
+    A cell of any size is cut into blocks of about ``block_rows``, and each pair of blocks is a group of its own.
+    """
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
+
+    sizes = blocks(queries, "nq").join(blocks(members, "nm"), "cell")
+
+    def dealt(rows: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        return rows.join(sizes, "cell").select(
+            F.pmod(F.xxhash64("image_file"), F.col(n_own)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(n_other) - 1)).alias(other),
+            *[F.col(c).alias(c) for c in ("cell", "image_file", "vec", "norm")])
+
+    keys = ["cell", "q", "m"]
+    return (dealt(queries, "q", "nq", "m", "nm").groupBy(*keys)
+            .cogroup(dealt(members, "m", "nm", "q", "nq").groupBy(*keys))
+            .applyInPandas(_score_blocks(k), "image_file string, neighbour_file string, similarity double"))
+
+
 def _top_ranked(candidates: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("image_file").orderBy(F.desc("similarity"), F.asc("neighbour_file"))
     return (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("image_file", F.col("rank").cast("int").alias("rank"), "neighbour_file", "similarity"))
 
 
-def exact_neighbours(stimuli: DataFrame, queries: DataFrame | None = None, k: int = NEIGHBOURS,
-                     max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Exact top-k cosine neighbours of each query stimulus among ``stimuli``.
-
-    The catalogue is split by hash into chunks whose matrices fit in
-    ``max_bytes``; each chunk is broadcast once and scored against all
-    queries, so memory per task is bounded whatever the catalogue size.
-    """
-    queries = stimuli if queries is None else queries
-    n = stimuli.count()
-    if n == 0:
-        return _top_ranked(stimuli.select("image_file", F.col("image_file").alias("neighbour_file"),
-                                          F.lit(0.0).alias("similarity")).limit(0), k)
-    dim = len(stimuli.first()["vec"])
-    n_chunks = max(1, math.ceil(n * (dim * 8 + 256) / max_bytes))
-    keyed = stimuli.withColumn("_chunk", F.pmod(F.xxhash64("image_file"), F.lit(n_chunks)))
-    schema = "image_file string, neighbour_file string, similarity double"
-    parts = []
-    for c in range(n_chunks):
-        chunk = keyed.where(F.col("_chunk") == c).select("image_file", "vec", "norm").toPandas()
-        if chunk.empty:
-            continue
-        parts.append(queries.select("image_file", "vec", "norm").mapInPandas(_score_against(chunk, k), schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _top_ranked(out, k)
-
-
 def stimulus_neighbours(catalog: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The k most similar other stimuli of every catalogue stimulus (exact)."""
-    return exact_neighbours(usable_stimuli(catalog), k=k)
+    stimuli = usable_stimuli(catalog).withColumn("cell", F.lit(0))
+    return _top_ranked(_score_cells(stimuli, stimuli, k), k)
+
 
+def _nearest_cells(pivots: np.ndarray, probes: int):
+    """A mapInPandas function: adds the numbers of the ``probes`` nearest pivots, nearest first."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                near = np.argsort(-(np.stack(batch["vec"].to_numpy()) @ pivots.T), axis=1, kind="stable")[:, :probes]
+                yield batch.assign(cells=list(near.astype(np.int64)))
 
-def _hyperplanes(n_tables: int, n_bits: int, dim: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((n_tables, n_bits, dim))
+    return run
 
 
-def approx_stimulus_neighbours(catalog: DataFrame, k: int = NEIGHBOURS, n_tables: int = 10,
-                               bucket_target: int = 16, seed: int = 7, max_bucket: int = 1024) -> DataFrame:
-    """Approximate k nearest stimuli by random-hyperplane hashing, true cosine on candidates.
+def approx_stimulus_neighbours(catalog: DataFrame, k: int = NEIGHBOURS, probes: int = PROBES) -> DataFrame:
+    """Approximate k nearest stimuli: true cosine on the members of the nearest cells.
 
-    The number of bits per table grows with log2 of the catalogue size so a
-    bucket holds about ``bucket_target`` stimuli.  Buckets larger than
-    ``max_bucket`` produce no pairs, so no bucket's pair count grows
-    quadratically with the data.  Stimuli left with fewer than k candidates
-    are scored exactly, so every stimulus gets k neighbours when k others
-    exist.
+    About sqrt(n) stimuli, taken by hash, are the pivots.  Every stimulus is a
+    member of its nearest pivot's cell and is compared with all members of
+    its ``probes`` nearest cells.  Each pivot lies in its own cell, so k others
+    are always found where they exist.  Of stimuli with equal embeddings the
+    first k + 1 by name are members: no more of them can be among the top k.
     """
     stimuli = usable_stimuli(catalog).checkpoint(eager=True)
     n = stimuli.count()
     if n == 0:
         return stimulus_neighbours(catalog, k)
-    dim = len(stimuli.first()["vec"])
-    n_bits = int(min(24, max(1, math.ceil(math.log2(max(2.0, n / bucket_target))))))
-    planes = _hyperplanes(n_tables, n_bits, dim, seed)
-    vec = F.col("vec")
-    codes = []
-    for t in range(n_tables):
-        code = F.lit(0).cast("long")
-        for b in range(n_bits):
-            h = F.array(*[F.lit(float(x)) for x in planes[t, b]])
-            dot = F.aggregate(F.zip_with(vec, h, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
-            code = code + F.when(dot >= 0, F.lit(1 << b)).otherwise(F.lit(0))
-        codes.append(F.struct(F.lit(t).alias("t"), code.alias("code")))
-    buckets = stimuli.select("image_file", F.explode(F.array(*codes)).alias("b")).select(
-        "image_file", "b.t", "b.code")
-    # An over-full bucket (many near-identical embeddings) would pair all its members;
-    # it yields no candidates here, and stimuli left short are scored exactly below.
-    sizes = buckets.groupBy("t", "code").agg(F.count(F.lit(1)).alias("size"))
-    buckets = buckets.join(sizes.where(F.col("size") <= max_bucket).select("t", "code"),
-                           on=["t", "code"], how="left_semi")
-    a = buckets.select(F.col("image_file"), "t", "code")
-    b = buckets.select(F.col("image_file").alias("neighbour_file"), "t", "code")
-    cand = (a.join(b, on=["t", "code"]).where(F.col("image_file") != F.col("neighbour_file"))
-            .select("image_file", "neighbour_file").distinct())
-    qa = stimuli.select("image_file", F.col("vec").alias("qv"), F.col("norm").alias("qn"))
-    na = stimuli.select(F.col("image_file").alias("neighbour_file"), F.col("vec").alias("nv"),
-                        F.col("norm").alias("nn"))
-    dot = F.aggregate(F.zip_with("qv", "nv", lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-    scored = (cand.join(qa, on="image_file").join(na, on="neighbour_file")
-              .select("image_file", "neighbour_file", (dot / (F.col("qn") * F.col("nn"))).alias("similarity")))
-    ranked = _top_ranked(scored, k).checkpoint(eager=True)
-    short = (ranked.groupBy("image_file").count().where(F.col("count") >= min(k, n - 1))
-             .select("image_file"))
-    lacking = stimuli.join(short, on="image_file", how="left_anti")
-    if lacking.limit(1).count() == 0:
-        return ranked
-    exact = exact_neighbours(stimuli, queries=lacking, k=k)
-    return ranked.join(lacking.select("image_file"), on="image_file", how="left_anti").unionByName(exact)
+    drawn = stimuli.orderBy(F.xxhash64("image_file"), "image_file").limit(math.isqrt(n) + 1).select("vec", "norm").collect()
+    pivots = np.unique(np.array([r["vec"] for r in drawn]) / np.array([[r["norm"]] for r in drawn]), axis=0)
+    celled = stimuli.mapInPandas(_nearest_cells(pivots, max(probes, k + 1)),
+                                 "image_file string, vec array<double>, norm double, cells array<long>").checkpoint()
+    copy = F.row_number().over(Window.partitionBy("vec").orderBy("image_file"))
+    members = (celled.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+               .select(F.col("cells")[0].alias("cell"), "image_file", "vec", "norm"))
+    queries = celled.select(F.explode("cells").alias("cell"), "image_file", "vec", "norm")
+    return _top_ranked(_score_cells(queries, members, k), k)
 
 
 def query_vector(catalog: DataFrame, category_id: int = QUERY_CATEGORY) -> list[float]:
@@ -214,6 +172,11 @@ def stimulus_search_neurons(catalog: DataFrame, neurons: DataFrame, trials: Data
     dot = F.aggregate(F.zip_with("vec", qv, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
     scored = stimuli.select("image_file", (dot / (F.col("norm") * F.lit(qn))).alias("similarity"))
     best = scored.orderBy(F.desc("similarity"), F.asc("image_file")).limit(top)
+    return _neurons_during(best, neurons, trials)
+
+
+def _neurons_during(best: DataFrame, neurons: DataFrame, trials: DataFrame) -> DataFrame:
+    """Spikes of every neuron that fired while a stimulus of the short list ``best`` was shown."""
     shown = trials.join(F.broadcast(best.withColumnRenamed("image_file", "external_image_file")),
                         on="external_image_file")
     pairs = windowed_spike_counts(neurons, shown, "stim_on_time", "stim_off_time",
@@ -267,6 +230,18 @@ def search_captions(catalog: DataFrame, words: str, top: int = SEARCH_TOP, n_fea
             .orderBy(F.desc("score"), F.asc("image_file")).limit(top))
 
 
+def word_search_neurons(catalog: DataFrame, neurons: DataFrame, trials: DataFrame, words: str,
+                        top: int = SEARCH_TOP) -> DataFrame:
+    """The neurons that fired while the ``top`` stimuli whose captions best match ``words`` were shown.
+
+    One row per trial and neuron with at least one spike in the stimulus
+    window; ``similarity`` is the caption's match with the words.
+    """
+    best = search_captions(catalog.where("image_file IS NOT NULL"), words, top)
+    best = best.groupBy("image_file").agg(F.max("score").alias("similarity"))
+    return _neurons_during(best, neurons, trials)
+
+
 # DuckDB statement of the usable catalogue: common length, non-zero, first row per image_file.
 USABLE_CTE = """
 cl AS (SELECT len(embedding) AS d FROM stimulus_catalog WHERE len(embedding) > 0

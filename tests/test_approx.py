@@ -6,9 +6,11 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 
 from spikeweave import jobs
 from spikeweave.plans.clustering import FEATURES, neuron_features
+from spikeweave.plans.stimuli import approx_stimulus_neighbours, stimulus_neighbours, word_search_neurons
 
 
 def _rank_ok(values, got, q, slack):
@@ -78,6 +80,44 @@ def test_approx_neighbours_recall(spark, sf_small):
     assert hits >= 0.9 * len(got)
 
 
+def _clustered(spark, n: int, spread: float = 0.5):
+    rng = np.random.default_rng(3)
+    vecs = rng.standard_normal((8, 32))[rng.integers(0, 8, n)] + spread * rng.standard_normal((n, 32))
+    rows = pd.DataFrame({"image_file": [f"i{i:06d}" for i in range(n)], "category_id": 1, "embedding": vecs.tolist()})
+    return spark.createDataFrame(rows, "image_file string, category_id int, embedding array<double>")
+
+
+def test_neighbours_of_a_larger_catalogue(spark):
+    catalog = _clustered(spark, 5000)
+    exact = {(r["image_file"], r["neighbour_file"]) for r in stimulus_neighbours(catalog).collect()}
+    found = {(r["image_file"], r["neighbour_file"]) for r in approx_stimulus_neighbours(catalog).collect()}
+    assert len(exact) == len(found) == 25_000
+    assert len(exact & found) >= 0.9 * len(found)
+
+
+def test_many_equal_embeddings_keep_all_their_neighbours(spark):
+    rows = [(f"i{i:04d}", 1, [1.0, 0.0]) for i in range(3000)] + [("other", 1, [0.0, 1.0])]
+    got = approx_stimulus_neighbours(spark.createDataFrame(rows, "image_file string, category_id int, embedding array<double>"))
+    names = defaultdict(list)
+    for r in got.orderBy("rank").collect():
+        names[r["image_file"]].append(r["neighbour_file"])
+    assert len(names) == 3001
+    assert names["i2999"] == names["other"] == [f"i{i:04d}" for i in range(5)]
+    assert names["i0002"] == ["i0000", "i0001", "i0003", "i0004", "i0005"]
+
+
+def test_words_lead_to_the_neurons_that_fired(spark):
+    catalog = spark.createDataFrame([("a.jpg", 1, "a small cat"), ("b.jpg", 1, "a red car")],
+                                    "image_file string, category_id int, caption string")
+    neurons = spark.createDataFrame([(1, "s", "CA1", [1.5, 1.6]), (2, "s", "CA1", [3.5]), (3, "t", "CA1", [1.5])],
+                                    "neuron_id long, session_id string, brain_region string, spike_times array<double>")
+    trials = spark.createDataFrame([(10, 0, "s", 1.0, 2.0, "a.jpg"), (11, 1, "s", 3.0, 4.0, "b.jpg")],
+                                   "trial_id long, trial_index int, session_id string, stim_on_time double, stim_off_time double, "
+                                   "external_image_file string")
+    rows = word_search_neurons(catalog, neurons, trials, "CAT").collect()
+    assert [(r["image_file"], r["trial_id"], r["neuron_id"], r["n_spikes"]) for r in rows] == [("a.jpg", 10, 1, 2)]
+
+
 def test_kmeans_result_is_a_fixed_point(spark, odd_dir):
     neurons = jobs.stored(spark, odd_dir)["neurons"]
     feats = {r["neuron_id"]: np.array([r[f] for f in FEATURES]) for r in neuron_features(neurons).collect()}
