@@ -61,6 +61,29 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got[None]["kept"] and got[None]["component_id"] is None
 
 
+def test_copies_changed_more_and_more_equal_brute_force(spark):
+    """One text in 250 versions, from hardly changed to too changed for a link, of several lengths."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(250):
+        words = base[:rng.choice((120, 118, 105))]
+        for j in rng.sample(range(len(words)), rng.randrange(14)):
+            words[j] = f"x{rng.randrange(400)}"
+        texts.append(" ".join(words))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, k=2).collect()}
+    assert 10 < len(set(component)) < 200
+    assert got == dict(enumerate(component))
+
+
 def test_contamination_equals_brute_force(spark):
     texts = made_up_texts(2)
     rows = odd_rows(texts)
