@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import new_run_dir
 from .text import buffer, lower_table, space_words, span_hashes, spans
 
-ORDER = 4
+ORDER = 5
 BLOCK_BYTES = 12 << 20
 SPACE, START, END = 32, 0xFE, 0xFF
 END_WORD = 0x5851F42D4C957F2D

@@ -126,3 +126,10 @@ def test_language_model_equals_plain_version(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert (r["base_score"], r["score"]) == (pytest.approx(base), pytest.approx(score))
     assert language_model.score_texts(docs.limit(0)).count() == 0
+
+
+def test_language_model_tells_texts_apart_by_five_bytes(spark):
+    # Made-up words: only the fifth byte before the last one tells which byte follows.
+    rows = [(i, "xabcdy" if i % 2 else "zabcdw", True) for i in range(20)] + [(20, "xabcdy", False), (21, "xabcdw", False)]
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
+    assert got[20] > got[21] + 0.5
