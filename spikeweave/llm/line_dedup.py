@@ -1,15 +1,20 @@
-"""Removal of repeated runs of lines, by a suffix array over the documents' line sequences.
-
-Suffixes that start with a repeated line are ranked by their first line, then
-by prefix doubling: the rank by ``2n`` lines comes from the ranks by ``n``
-lines at a position and ``n`` lines further on.  Suffixes of equal rank are an
-interval of the suffix array whose common prefix has at least that many lines.
-Its first member in the corpus is the original and the later ones are copies.
+"""Removal of repeated runs of sentences, by a suffix array over the documents' sentence sequences.
+
+A sentence ends at a line break or at an end mark with white space behind it,
+so passages are found inside long lines too.  Suffixes that start with a
+repeated sentence are ranked by their first sentence, then by prefix doubling:
+the rank by ``2n`` sentences comes from the ranks by ``n`` sentences at a
+position and ``n`` sentences further on.  Suffixes of equal rank are an
+interval of the suffix array whose common prefix has at least that many
+sentences.  Its first member in the corpus is the original and the later ones
+are copies.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +26,31 @@ from ..session import new_run_dir
 
 MIN_WORDS = 25
 DOC = ["doc_id", "text_hash"]
+# An end mark, closing quotes or brackets, and white space; or a full-width end mark.
+SENTENCE_END = re.compile(rb"""[.!?](?:["')\]]|\xe2\x80[\x99\x9d]|\xc2\xbb)*\s+|\xe3\x80\x82\s*|\xef\xbc[\x81\x9f]\s*""")
+
+
+def sentences(line: bytes) -> list[bytes]:
+    """The sentences of a line, each with the white space behind it; a blank line has none."""
+    if not line.strip():
+        return []
+    cuts = [0, *(m.end() for m in SENTENCE_END.finditer(line)), len(line)]
+    return [line[a:b] for a, b in pairwise(cuts) if a < b]
 
 
-def _line_sequences(min_words: int):
-    """Per text: line hashes, a digest of them all, and the shortest runs of enough words from and to each line."""
+def _sentence_sequences(min_words: int):
+    """Per text: sentence hashes, a digest of them all, and the shortest runs of enough words from and to each sentence."""
     def run(batches):
         for batch in batches:
-            lines, digests, windows = [], [], []
+            sequences, digests, windows = [], [], []
             for text in batch.column("text"):
-                kept = [x for x in map(bytes.strip, text.as_buffer().to_pybytes().split(b"\n")) if x]
+                kept = [x.strip() for line in text.as_buffer().to_pybytes().split(b"\n") for x in sentences(line)]
                 total = np.cumsum([0, *(len(x.split()) for x in kept)])
                 if total[-1] < min_words:
-                    lines.append(None), digests.append(None), windows.append(None)
+                    sequences.append(None), digests.append(None), windows.append(None)
                     continue
                 hashes = b"".join(hashlib.blake2b(x, digest_size=8).digest() for x in kept)
-                lines.append(np.frombuffer(hashes, np.int64))
+                sequences.append(np.frombuffer(hashes, np.int64))
                 digests.append(hashlib.blake2b(hashes, digest_size=16).digest())
                 ends = np.searchsorted(total, total[:-1] + min_words)
                 starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
@@ -45,14 +60,14 @@ def _line_sequences(min_words: int):
             pair = pa.struct([("i", pa.int32()), ("m", pa.int32())])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(digests, pa.binary()),
-                 pa.array(lines, pa.list_(pa.int64())), pa.array(windows, pa.list_(pair))],
-                names=[*DOC, "digest", "lines", "windows"])
+                 pa.array(sequences, pa.list_(pa.int64())), pa.array(windows, pa.list_(pair))],
+                names=[*DOC, "digest", "sentences", "windows"])
     return run
 
 
 def _ranks(sequences: DataFrame, longest: int) -> list[DataFrame]:
-    """Suffix ranks by 1, 2, 4, ... lines up to ``longest``; suffixes without an equal are left out."""
-    at = sequences.select(*DOC, F.posexplode("lines").alias("i", "key"))
+    """Suffix ranks by 1, 2, 4, ... sentences up to ``longest``; suffixes without an equal are left out."""
+    at = sequences.select(*DOC, F.posexplode("sentences").alias("i", "key"))
     levels, reach = [], 1
     while True:
         shared = at.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -65,32 +80,35 @@ def _ranks(sequences: DataFrame, longest: int) -> list[DataFrame]:
         reach *= 2
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) that lie in a later copy of a run of at least ``min_words`` words.
+def repeated_sentences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Sentences of ``docs`` (doc_id, text) that lie in a later copy of a run of at least ``min_words`` words.
 
-    Returns ``doc_id``, ``text_hash``, ``whole`` (all lines go) and ``gone``,
-    the numbers of the lines among those that aren't blank.  Lines are equal
-    when they are after trimming.  The earliest run, by doc_id and line, stays.
+    Returns ``doc_id``, ``text_hash``, ``whole`` (all sentences go) and
+    ``gone``, the numbers of the sentences in the text.  Sentences are equal
+    when they are after trimming.  The earliest run, by doc_id and sentence,
+    stays.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "line-dedup")
     (docs.where("doc_id is not null and text is not null")
      .select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-     .mapInArrow(_line_sequences(min_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, "
-                 "digest binary, lines array<long>, windows array<struct<i: int, m: int>>")
+     .mapInArrow(_sentence_sequences(min_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, "
+                 "digest binary, sentences array<long>, windows array<struct<i: int, m: int>>")
      .where("digest is not null").write.parquet(f"{folder}/sequences"))
     sequences = spark.read.parquet(f"{folder}/sequences")
     # Equal documents are one run each: the first stands for all, the others go whole.
     firsts = sequences.groupBy("digest").agg(F.min(F.struct(*DOC)).alias("first")).select("first.*")
     whole = sequences.select(*DOC).distinct().join(firsts, DOC, "left_anti")
-    own = sequences.join(firsts, DOC, "left_semi").dropDuplicates(DOC)
+    # Written once: every level of ranks reads these sequences again.
+    sequences.join(firsts, DOC, "left_semi").dropDuplicates(DOC).write.parquet(f"{folder}/own")
+    own = spark.read.parquet(f"{folder}/own")
     windows = own.select(*DOC, F.explode("windows").alias("w")).select(*DOC, "w.*")
     longest = windows.agg(F.max("m")).first()[0] or 1
     named = None
     for level, ranks in enumerate(_ranks(own, longest)):
         reach = 1 << level
         sized = windows.where((F.col("m") >= reach) & (F.col("m") < 2 * reach))
-        # Two overlapping prefixes of this many lines cover the run.
+        # Two overlapping prefixes of this many sentences cover the run.
         both = (sized.join(ranks, [*DOC, "i"])
                 .withColumn("i2", F.col("i") + F.col("m") - reach)
                 .join(ranks.select(*DOC, F.col("i").alias("i2"), F.col("rank").alias("rank2")), [*DOC, "i2"])
@@ -103,40 +121,58 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # A run that overlaps its own original starts behind it.
     overlap = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     start = F.when(overlap, F.greatest("i", F.col("first.i") + F.col("m"))).otherwise(F.col("i"))
-    gone = (later.select(*DOC, F.explode(F.sequence(start, F.col("i") + F.col("m") - 1)).alias("line"))
-            .groupBy(*DOC).agg(F.collect_set("line").alias("gone")))
+    gone = (later.select(*DOC, F.explode(F.sequence(start, F.col("i") + F.col("m") - 1)).alias("sentence"))
+            .groupBy(*DOC).agg(F.collect_set("sentence").alias("gone")))
     return gone.withColumn("whole", F.lit(False)).unionByName(
         whole.withColumn("gone", F.lit(None).cast("array<int>")).withColumn("whole", F.lit(True)))
 
 
-def _without_lines():
-    """Arrow function: a text less the given lines (null if it stays whole), and the numbers of lines removed and kept."""
+def _left_over(line: bytes, parts: list[bytes], gone: list[bool]) -> bytes:
+    """The sentences of a line that stay, with the white space between them and the line's own ending."""
+    left = b"".join(x for x, out in zip(parts, gone) if not out)
+    return left.rstrip() + line[len(line.rstrip()):] if gone[-1] else left
+
+
+def _without_sentences():
+    """Arrow function: a text less the given sentences (null if it stays whole), and the numbers of lines removed and kept."""
     def run(texts: pa.Array, gone: pa.Array, whole: pa.Array) -> pa.Array:
         rows = []
         for text, numbers, everything in zip(texts, gone.to_pylist(), whole.to_pylist()):
             lines = text.as_buffer().to_pybytes().split(b"\n") if text.is_valid else []
-            filled = [i for i, x in enumerate(lines) if x.strip()]
-            out = set(filled) if everything else {filled[i] for i in numbers or ()}
-            rows.append({"text": b"\n".join(x for i, x in enumerate(lines) if i not in out) if out else None,
-                         "removed": len(out), "kept": len(filled) - len(out)})
+            filled = sum(1 for x in lines if x.strip())
+            if not everything and not numbers:
+                rows.append({"text": None, "removed": 0, "kept": filled})
+                continue
+            left, at, numbers = [], 0, set(numbers or ())
+            for line in lines:
+                parts = sentences(line)
+                out = [everything or i in numbers for i in range(at, at + len(parts))]
+                at += len(parts)
+                if not any(out):
+                    left.append(line)
+                elif not all(out):
+                    left.append(_left_over(line, parts, out))
+            removed = len(lines) - len(left)
+            rows.append({"text": b"\n".join(left), "removed": removed, "kept": filled - removed})
         return pa.array(rows, pa.struct([("text", pa.binary()), ("removed", pa.int32()), ("kept", pa.int32())]))
     # Called nondeterministic so that a later filter is not pushed down as a second call.
     return F.arrow_udf(run, "text binary, removed int, kept int").asNondeterministic()
 
 
 def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` (doc_id, text, any others) without later copies of repeated runs of lines.
+    """``docs`` (doc_id, text, any others) without later copies of repeated runs of sentences.
 
     Returns one row per row: ``doc``, a struct of all its columns with the text
-    left over, ``lines_removed`` and ``lines_left`` (blank lines not counted).
+    left over, ``lines_removed`` and ``lines_left`` (blank lines not counted; a
+    line that keeps some of its sentences is left).
     Runs of fewer than ``min_words`` words stay wherever they are.  Rows without
     an id or text stay as they are; rows equal in id and text are one document.
     """
-    removed = repeated_lines(docs, min_words).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+    removed = repeated_sentences(docs, min_words).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     text = F.col("doc.text")
     found = rows.join(removed, (F.col("doc.doc_id") == F.col("id")) & (F.xxhash64(text) == F.col("hash")), "left")
-    left = _without_lines()(text.cast("binary"), "gone", "whole")
+    left = _without_sentences()(text.cast("binary"), "gone", "whole")
     out = found.select("doc", left.alias("left"))
     shorter = F.coalesce(F.col("left.text").cast("string"), text)
     return out.select(F.col("doc").withField("text", shorter).alias("doc"), F.col("left.removed").alias("lines_removed"),

@@ -131,6 +131,17 @@ def test_line_dedup_equals_brute_force(spark, least):
         assert got[i] == (text if not text else want), i
 
 
+def test_passages_inside_longer_lines_go(spark):
+    # Made-up sentences; the passage has 30 words and stands between others on one line.
+    passage = " ".join(f"{' '.join(f'{w}{i}' for i in range(10))}{end}" for w, end in (("a", "."), ("b", '!"'), ("c", "?")))
+    rows = [(1, f"First of all. {passage} So it ends."), (2, f"Another start.  {passage} Another end.\r\nNext line."),
+            (3, f"{passage}\nOnly this."), (4, f"Before it. {passage}\r\n"), (5, "Too short. a0 a1 a2 a3 a4 a5 a6 a7 a8 a9.")]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("doc.*", "lines_removed", "lines_left").collect()
+    assert sorted(tuple(r) for r in got) == [
+        (1, rows[0][1], 0, 1), (2, "Another start.  Another end.\r\nNext line.", 0, 2), (3, "Only this.", 1, 1), (4, "Before it.\r\n", 0, 1),
+        (5, rows[4][1], 0, 1)]
+
+
 def test_exact_dedup_equals_grouping(spark):
     rows = [r for r in odd_rows(["b  a", "b a", "b\n\ta", "c", "B a", "c", ""]) if r[0] is not None]
     df = spark.createDataFrame(rows, SCHEMA)
