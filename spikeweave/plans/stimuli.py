@@ -27,6 +27,8 @@ SEARCH_TOP = 10
 QUERY_CATEGORY = 1
 BLOCK_ROWS = 2048
 PROBES = 12
+# A stimulus's neighbours spread over about 0.7 sqrt(cells) cells; twice that leaves room for wider groups.
+PROBE_GROWTH = 1.5
 
 
 def _dvec(c: str = "embedding") -> F.Column:
@@ -124,12 +126,18 @@ def _nearest_cells(pivots: np.ndarray, probes: int):
     return run
 
 
+def probed_cells(pivots: int, least: int = PROBES) -> int:
+    """How many of the nearest cells to search: more in larger catalogues, where neighbours lie in more cells."""
+    return max(least, math.ceil(PROBE_GROWTH * math.sqrt(pivots)))
+
+
 def approx_stimulus_neighbours(catalog: DataFrame, k: int = NEIGHBOURS, probes: int = PROBES) -> DataFrame:
     """Approximate k nearest stimuli: true cosine on the members of the nearest cells.
 
     About sqrt(n) stimuli, taken by hash, are the pivots.  Every stimulus is a
     member of its nearest pivot's cell and is compared with all members of
-    its ``probes`` nearest cells.  Each pivot lies in its own cell, so k others
+    its nearest cells: at least ``probes``, and more as the pivots grow in
+    number.  Each pivot lies in its own cell, so k others
     are always found where they exist.  Of stimuli with equal embeddings the
     first k + 1 by name are members: no more of them can be among the top k.
     """
@@ -139,7 +147,7 @@ def approx_stimulus_neighbours(catalog: DataFrame, k: int = NEIGHBOURS, probes:
         return stimulus_neighbours(catalog, k)
     drawn = stimuli.orderBy(F.xxhash64("image_file"), "image_file").limit(math.isqrt(n) + 1).select("vec", "norm").collect()
     pivots = np.unique(np.array([r["vec"] for r in drawn]) / np.array([[r["norm"]] for r in drawn]), axis=0)
-    celled = stimuli.mapInPandas(_nearest_cells(pivots, max(probes, k + 1)),
+    celled = stimuli.mapInPandas(_nearest_cells(pivots, probed_cells(len(pivots), max(probes, k + 1))),
                                  "image_file string, vec array<double>, norm double, cells array<long>").checkpoint()
     copy = F.row_number().over(Window.partitionBy("vec").orderBy("image_file"))
     members = (celled.withColumn("copy", copy).where(F.col("copy") <= k + 1)

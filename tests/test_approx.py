@@ -7,10 +7,11 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from spikeweave import jobs
 from spikeweave.plans.clustering import FEATURES, neuron_features
-from spikeweave.plans.stimuli import approx_stimulus_neighbours, stimulus_neighbours, word_search_neurons
+from spikeweave.plans.stimuli import approx_stimulus_neighbours, probed_cells, stimulus_neighbours, word_search_neurons
 
 
 def _rank_ok(values, got, q, slack):
@@ -95,6 +96,23 @@ def test_neighbours_of_a_larger_catalogue(spark):
     assert len(exact & found) >= 0.9 * len(found)
 
 
+@pytest.mark.parametrize("n", [50_000, 300_000])
+def test_enough_cells_are_searched_in_large_catalogues(n):
+    rng = np.random.default_rng(1)
+    centres = rng.standard_normal((8, 32)) * 0.14
+    vecs = (centres[rng.integers(0, 8, n)] + 0.108 * rng.standard_normal((n, 32))).astype(np.float32)
+    vecs /= np.linalg.norm(vecs, axis=1, keepdims=True)
+    pivots = vecs[:math.isqrt(n) + 1]
+    cell = np.concatenate([np.argmax(part @ pivots.T, axis=1) for part in np.array_split(vecs, 10)])
+    found = 0
+    for i in range(0, n, n // 200):
+        sims = vecs @ vecs[i]
+        sims[i] = -np.inf
+        near = np.argsort(-(pivots @ vecs[i]))[:probed_cells(len(pivots))]
+        found += np.isin(cell[np.argpartition(-sims, 5)[:5]], near).sum()
+    assert found >= 0.9 * 5 * len(range(0, n, n // 200))
+
+
 def test_many_equal_embeddings_keep_all_their_neighbours(spark):
     rows = [(f"i{i:04d}", 1, [1.0, 0.0]) for i in range(3000)] + [("other", 1, [0.0, 1.0])]
     got = approx_stimulus_neighbours(spark.createDataFrame(rows, "image_file string, category_id int, embedding array<double>"))
