@@ -58,18 +58,20 @@ def _write_shard(folder: str, file_bytes: int, date: str):
     def run(batches):
         store, root = fs.FileSystem.from_uri(folder)
         shard, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
-        out, size, records, digest, done, original = None, 0, 0, None, [], (None, None)
+        out, size, records, digest, done, noted, originals = None, 0, 0, None, [], None, {}
         for batch in batches:
-            for key, refers_to, url, payload in zip(*(batch.column(c) for c in ("key", "refers_to", "url", "payload"))):
+            for key, refers_to, repeated, url, payload in zip(*(batch.column(c) for c in ("key", "refers_to", "repeated", "url", "payload"))):
                 if not payload.is_valid:
-                    # The note on a repeated payload sorts in front of its record.
-                    original = key.as_py(), refers_to.as_py()
+                    # The notes on a key's repeated payloads sort in front of its records.
+                    if key.as_py() != noted:
+                        noted, originals = key.as_py(), {}
+                    originals[repeated.as_py()] = refers_to.as_py()
                     continue
                 if out is None:
                     temporary = f"{root}/_temporary/{attempt}-{len(done):05d}"
                     out, size, records, digest = store.open_output_stream(temporary), 0, 0, hashlib.sha256()
                 key = key.as_py()
-                target = original[1] if key is not None and original[0] == key else None
+                target = originals.get(hashlib.sha1(payload.as_py()).hexdigest()) if key is not None and key == noted else None
                 member = gzip.compress(record(key, url.as_py(), payload.as_py(), target, date), LEVEL, mtime=0)
                 out.write(member)
                 digest.update(member)
@@ -122,9 +124,9 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     shards = math.ceil(((digests.agg(F.sum("size")).first()[0] or 0) + 1) / SHARD_BYTES)
     large = digests.where((F.col("size") >= least_bytes) & F.col("key").isNotNull())
     shared = large.groupBy("digest").agg(F.max("key").alias("refers_to"), F.min("key").alias("least")).where("least < refers_to")
-    notes = (large.join(shared, "digest").where("key < refers_to").select("key", "refers_to").distinct()
+    notes = (large.join(shared, "digest").where("key < refers_to").select("key", "refers_to", F.col("digest").alias("repeated")).distinct()
              .withColumn("url", F.lit(None).cast("string")).withColumn("payload", F.lit(None).cast("binary")))
-    rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(notes)
+    rows = pages.withColumns({"refers_to": F.lit(None).cast("long"), "repeated": F.lit(None).cast("string")}).unionByName(notes)
     rows = (rows.repartitionByRange(max(shards, spark.sparkContext.defaultParallelism), "key")
             .sortWithinPartitions("key", F.col("payload").isNotNull(), "url", F.sha1("payload")))
     rows.mapInArrow(_write_shard(folder, file_bytes, date), MANIFEST).write.parquet(f"{folder}/_written")

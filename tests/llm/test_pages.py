@@ -28,6 +28,14 @@ def test_archives_round_trip(spark):
     assert sorted(r["sha256"] for r in warc.write_archives(pages, again, file_bytes=600).collect()) == sorted(r["sha256"] for r in manifest)
 
 
+def test_no_payload_is_lost_under_a_repeated_key(spark):
+    rows = [(1, "a", b"one"), (1, "b", b"two"), (1, "c", b"three"), (2, "d", b"one"), (3, "e", b"three")]
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "key long, url string, payload binary"), folder)
+    got = {r["url"]: (r["refers_to"], r["payload"] and bytes(r["payload"])) for r in warc.read_archives(spark, folder).collect()}
+    assert got == {"a": (2, None), "b": (None, b"two"), "c": (3, None), "d": (None, b"one"), "e": (None, b"three")}
+
+
 def test_words_of_joined_names():
     counts = {"free": 50, "bets": 20, "be": 90, "ts": 1}
     assert url_filter.split_words("freebets", counts, 1000) == ["free", "bets"]
