@@ -63,6 +63,11 @@ def sketch(items: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def set_digest(items: np.ndarray) -> bytes:
+    """Names a shingle set: texts with equal sets count as one, whatever their ids."""
+    return hashlib.blake2b(items.tobytes(), digest_size=16).digest()
+
+
 def _may_link(percent: int):
     """Arrow function: false for pairs of sets whose sketches and sizes rule a link out.
 
@@ -85,7 +90,7 @@ def _signatures(k: int):
             sizes, digests, bands = [], [], []
             for items in shingle_sets(batch, k):
                 sizes.append(len(items))
-                digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest())
+                digests.append(set_digest(items))
                 bands.append(band_keys(items, factors).view(np.int64) if len(items) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
@@ -98,10 +103,11 @@ def _sets(k: int):
     def run(batches):
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch, k))
+            digests = [set_digest(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([sketch(s) for s in sets], pa.binary()),
+                [pa.array(digests, pa.binary()), pa.array([sketch(s) for s in sets], pa.binary()),
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "sketch", "items"])
+                ["digest", "sketch", "items"])
     return run
 
 
@@ -113,10 +119,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> Dat
     """
     pairs.write.parquet(folder)
     pairs = pairs.sparkSession.read.parquet(folder)
-    hubs = sets.join(pairs.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    hubs = sets.join(pairs.select(F.col("a").alias("digest")).distinct(), "digest", "left_semi")
     common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("y")), "b")
-            .join(hubs.select(F.col("doc_id").alias("a"), F.col("items").alias("x")), "a")
+    return (pairs.join(sets.select(F.col("digest").alias("b"), F.col("items").alias("y")), "b")
+            .join(hubs.select(F.col("digest").alias("a"), F.col("items").alias("x")), "a")
             .where(common * 100 >= (F.size("x") + F.size("y") - common) * percent))
 
 
@@ -159,14 +165,14 @@ def _by_rare_shingles(live: DataFrame, sets: DataFrame, percent: int) -> DataFra
     low = (sizes.join(sizes.select("band", F.col("least").alias("from"), F.col("most").alias("to")), "band")
            .where(F.col("to") * 100 >= F.col("least") * percent).groupBy("band", "size")
            .agg(F.min(F.greatest("from", F.floor(F.col("least") * percent / 100))).alias("low")))
-    members = live.join(low, ["band", "size"]).groupBy("doc_id").agg(
+    members = live.join(low, ["band", "size"]).groupBy("digest").agg(
         F.min("n").alias("n"), F.min("component").alias("component"), F.min("low").alias("low"))
-    members = members.join(sets.select("doc_id", "items"), "doc_id").checkpoint()
+    members = members.join(sets.select("digest", "items"), "digest").checkpoint()
     counts = np.zeros(SLOTS, np.int64)
     for slot, n in (members.select("items").mapInArrow(_slot_counts, "slot long, n long")
                     .groupBy("slot").agg(F.sum("n")).toLocalIterator()):
         counts[slot] = n
-    rare = members.select(F.explode(_rarest(counts, percent)("items", "low")).alias("band"), "doc_id", "n", "component")
+    rare = members.select(F.explode(_rarest(counts, percent)("items", "low")).alias("band"), "digest", "n", "component")
     mixed = rare.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     return rare.join(mixed.select("band"), "band")
 
@@ -198,16 +204,15 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     full = signed.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("digest").agg(F.min("doc_id").alias("first"))
     firsts = full.join(classes, (full.digest == classes.digest) & (full.doc_id == classes["first"]), "left_semi")
-    buckets = firsts.dropDuplicates(["doc_id"]).select(
-        "doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    buckets = firsts.dropDuplicates(["digest"]).select(
+        "digest", F.col("doc_id").alias("component"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
     buckets.join(shared, "band").write.parquet(f"{folder}/buckets")
     live = spark.read.parquet(f"{folder}/buckets")
-    texts.join(live.select("doc_id").distinct(), "doc_id", "left_semi") \
-        .mapInArrow(_sets(k), "doc_id long, sketch binary, items array<long>").write.parquet(f"{folder}/sets")
+    texts.join(live.select(F.col("component").alias("doc_id")).distinct(), "doc_id", "left_semi") \
+        .mapInArrow(_sets(k), "digest binary, sketch binary, items array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    live = live.withColumn("component", F.col("doc_id"))
-    sketches = sets.select("doc_id", "sketch").dropDuplicates(["doc_id"])
+    sketches = sets.select("digest", "sketch").dropDuplicates(["digest"])
     labels, hubs_per_bucket = None, 1
     while True:
         mixed = live.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")) \
@@ -217,14 +222,14 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
             break
         if hubs_per_bucket == HUB_GROWTH:
             live = _by_rare_shingles(live, sets, percent).checkpoint()
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(hubs_per_bucket))
-        hubs = live.groupBy("band", part.alias("part")).agg(F.min(F.struct("doc_id", "n", "component")).alias("hub")) \
+        part = F.pmod(F.xxhash64("digest"), F.lit(hubs_per_bucket))
+        hubs = live.groupBy("band", part.alias("part")).agg(F.min(F.struct("digest", "n", "component")).alias("hub")) \
             .select("band", "hub.*")
-        met = hubs.join(sketches, "doc_id").select("band", F.struct("doc_id", "n", "component", "sketch").alias("hub"))
-        pairs = (live.join(sketches, "doc_id").join(met, "band").where(F.col("component") != F.col("hub.component"))
+        met = hubs.join(sketches, "digest").select("band", F.struct("digest", "n", "component", "sketch").alias("hub"))
+        pairs = (live.join(sketches, "digest").join(met, "band").where(F.col("component") != F.col("hub.component"))
                  .where(F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent)
                  .where(_may_link(percent)("n", "sketch", "hub.n", "hub.sketch"))
-                 .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"),
+                 .select(F.col("hub.digest").alias("a"), F.col("digest").alias("b"),
                          F.col("hub.component").alias("ca"), F.col("component").alias("cb")).distinct())
         links = _linked(pairs, sets, percent, f"{folder}/pairs{hubs_per_bucket}").select(
             F.col("ca").alias("a"), F.col("cb").alias("b"))
@@ -238,7 +243,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         if labels is not None:
             fresh = relabel(labels).unionByName(fresh.join(labels, "doc_id", "left_anti"))
         labels = fresh.checkpoint()
-        live = relabel(live.join(hubs.select("band", "doc_id"), ["band", "doc_id"], "left_anti"))
+        live = relabel(live.join(hubs.select("band", "digest"), ["band", "digest"], "left_anti"))
         hubs_per_bucket *= HUB_GROWTH
     member = classes
     if labels is not None:

@@ -61,6 +61,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got[None]["kept"] and got[None]["component_id"] is None
 
 
+def test_near_copies_of_all_texts_under_one_id(spark):
+    text = lambda letter, last: " ".join([f"{letter}{i}" for i in range(40)] + [last])
+    rows = [(1, text(x, "end")) for x in "abcd"] + [(i, text(x, "other")) for i, x in enumerate("abcd", 2)] + [(9, text("e", "end"))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), k=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 9: 9}
+
+
 def test_copies_changed_more_and_more_equal_brute_force(spark):
     """One text in 250 versions, from hardly changed to too changed for a link, of several lengths."""
     rng = random.Random(5)
