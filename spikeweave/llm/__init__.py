@@ -2,6 +2,7 @@
 
 Each module holds one operator: token counts, toxicity, URL filters, benchmark
 decontamination, WARC archives, near, line and exact deduplication, subword
-encoding and language-model scores.  ``jobs`` applies them to whole tables.
+encoding, language-model scores, packing, phrase collocations and
+fill-in-the-middle texts.  ``jobs`` applies them to whole tables.
 Importing the package needs PySpark and NumPy; nothing else here depends on it.
 """

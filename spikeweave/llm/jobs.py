@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables of a data folder.
 
 Every job takes ``(spark, folder)`` and returns a DataFrame.  The folder holds
-``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark``
+``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark``
 (item_id, text) and ``pages`` (page_id, url, html).  Jobs on subwords read the
 vocabulary file from the folder that the variable TOKENIZER_DIR names.
 """
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import decontaminate, exact_dedup, language_model, line_dedup, near_dedup, pieces, token_counts, toxicity, url_filter, warc
+from . import (collocations, decontaminate, exact_dedup, fill_middle, language_model, line_dedup, near_dedup, packing, pieces, token_counts,
+               toxicity, url_filter, warc)
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
@@ -99,3 +100,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a byte model and word counts learnt from six sevenths of them."""
     docs = table(spark, folder, "documents").select("doc_id", "text", (fold(7) != 2).alias("train"))
     return language_model.score_texts(docs).withColumn("train", ~F.col("train")).withColumnRenamed("train", "held_out")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 1,024 tokens, with a checksum of its ids there."""
+    packed = packing.pack_documents(table(spark, folder, "documents"), packing.load_ranks(os.environ["TOKENIZER_DIR"]))
+    return packed.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                          "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language, of at least 100 occurrences."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of its training text and of the text restored from it."""
+    made = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    restored = fill_middle.restored_text("output", "form")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
