@@ -24,7 +24,9 @@ from .text import BASE, buffer, lower_table, mix, slices, span_hashes, spans
 PIECE_ENDS = (10, 11, 12, 13, 33, 44, 46, 58, 59, 63)
 INNER_SHARE = 1024
 PART_BYTES = 4 << 20
-HELD_SEQUENCES = 400_000
+# What a task holds at once: text of a slice with five words for each word, and counted sequences.
+SLICE_BYTES = 1 << 20
+HELD_SEQUENCES = 200_000
 # Bits of the filter that tells words too rare for any phrase.
 FILTER_BITS = 1 << 24
 
@@ -48,7 +50,7 @@ def text_words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _count_words(batches):
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         ids, starts, ends, _, row, data = text_words(batch)
         found, first, counts = np.unique(ids, return_index=True, return_counts=True)
         words = pa.array([data[a:b].tobytes() for a, b in zip(starts[first], ends[first])], pa.binary())
@@ -127,7 +129,7 @@ RUN = pa.schema([("part", pa.int64()), ("words", pa.binary()), ("counts", pa.bin
 def _count_sequences(common: np.ndarray, inner: np.ndarray, parts: int, longest: int):
     def run(batches):
         trie = PhraseTrie(inner, parts, longest)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids, _, _, piece, _, _ = text_words(batch)
             slot = (ids & np.uint64(FILTER_BITS - 1)).astype(np.int64)
             kept = (common[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)

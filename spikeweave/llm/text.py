@@ -51,13 +51,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows with about ``SLICE_BYTES`` of text each."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows with about ``size`` bytes of text each."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = buffer(batch.column(column))
-        cuts = np.flatnonzero(np.diff((offsets[1:] - 1) // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff((offsets[1:] - 1) // size)) + 1
         edges = [0, *cuts.tolist(), batch.num_rows]
         for a, b in zip(edges, edges[1:]):
             yield batch.slice(a, b - a)
