@@ -28,6 +28,7 @@ WINDOW = 1024
 END_ID = 0
 SHARD_PASSAGES = 2048
 K1, B = 1.2, 0.75
+COMMON_SHARE = 16
 # How the byte-level vocabulary parts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -46,8 +47,8 @@ def _tokenize(ranks: dict[bytes, int]):
             data, offsets = buffer(batch.column("text"))
             rows = []
             for a, b in zip(offsets, offsets[1:]):
-                ids = encoding.encode(data[a:b].tobytes().decode("utf-8", "replace"), allowed_special="all")
-                rows.append(np.array([*ids, END_ID], np.uint16).tobytes())
+                ids = encoding.encode_to_numpy(data[a:b].tobytes().decode("utf-8", "replace"), allowed_special="all")
+                rows.append(np.append(ids, END_ID).astype(np.uint16).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "ids"])
     return run
 
@@ -80,17 +81,27 @@ class PassageIndex:
         sizes = np.array([len(p) for p in passages])
         keys = np.concatenate(passages).astype(np.int64) * len(passages) + np.repeat(np.arange(len(passages)), sizes)
         keys, counts = np.unique(keys, return_counts=True)
-        self.passage, terms = keys % len(passages), keys // len(passages)
-        self.weight = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[self.passage] / mean_length))
-        self.edges = np.searchsorted(terms, np.arange(len(idf) + 1))
-        self.size = len(passages)
-
-    def scores(self, query: np.ndarray) -> np.ndarray:
-        """BM25 score of every passage for the distinct ids of ``query``."""
-        terms = np.unique(query)
-        starts, sizes = self.edges[terms], self.edges[terms + 1] - self.edges[terms]
-        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        return np.bincount(self.passage[at], weights=self.weight[at], minlength=self.size)
+        passage, terms = keys % len(passages), keys // len(passages)
+        weight = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[passage] / mean_length))
+        terms, first, found = np.unique(terms, return_index=True, return_counts=True)
+        # Per id: the passages that hold it, and its weight in each.
+        self.postings = dict(zip(terms.tolist(), zip(np.split(passage, first[1:]), np.split(weight, first[1:]))))
+        # The long postings lists are summed for all passages at once, by a matrix product.
+        common = terms[found * COMMON_SHARE > len(passages)].tolist()
+        dense = np.zeros((len(common), len(passages)), np.float32)
+        for row, term in zip(dense, common):
+            holders, weights = self.postings.pop(term)
+            row[holders] = weights
+        self.common = (dense > 0).astype(np.float32).T @ dense
+        self.passages = passages
+
+    def scores(self, query: int) -> np.ndarray:
+        """BM25 score of every passage for the distinct ids of passage ``query``."""
+        found = [self.postings[t] for t in set(self.passages[query].tolist()) if t in self.postings]
+        if not found:
+            return self.common[query]
+        passages, weights = (np.concatenate(x) for x in zip(*found))
+        return self.common[query] + np.bincount(passages, weights=weights, minlength=len(self.passages))
 
 
 def fill_windows(passages: list[np.ndarray], idf: np.ndarray, mean_length: float,
@@ -108,7 +119,7 @@ def fill_windows(passages: list[np.ndarray], idf: np.ndarray, mean_length: float
         sequence, room = [(int(seed), int(start[seed]), int(left[seed]))], window - int(left[seed])
         left[seed] = 0
         if room and left.any():
-            scores = np.where(left > 0, index.scores(passages[seed]), -1.0)
+            scores = np.where(left > 0, index.scores(seed), -1.0)
             while room and (near := int(scores.argmax()), scores[near] >= 0)[1]:
                 taken = min(room, int(left[near]))
                 sequence.append((near, int(start[near]), taken))
