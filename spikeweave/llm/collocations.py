@@ -5,6 +5,7 @@ what follows them; below the first other word, a hash container counts the
 word sequences.  All tasks share these inner nodes, so each can spill whole
 subtrees as sorted runs, and the runs of a subtree are merged in one place.  No
 subtree but those of single sequences holds more than a fixed share of the corpus.
+Pairs are counted first; longer sequences stop where a pair is too rare for them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
@@ -27,7 +28,7 @@ PART_BYTES = 4 << 20
 # What a task holds at once: text of a slice with five words for each word, and counted sequences.
 SLICE_BYTES = 1 << 20
 HELD_SEQUENCES = 200_000
-# Bits of the filter that tells words too rare for any phrase.
+# Bits of the filters that tell words and pairs of words too rare for any phrase.
 FILTER_BITS = 1 << 24
 
 
@@ -58,13 +59,13 @@ def _count_words(batches):
                                           pa.array(counts)], ["id", "lang", "word", "n"])
 
 
-def sequences(ids: np.ndarray, piece: np.ndarray, common: np.ndarray, longest: int) -> np.ndarray:
-    """For every word the ``longest`` words from it on, 0 behind the end of the piece or the first word that isn't common."""
+def sequences(ids: np.ndarray, linked: np.ndarray, longest: int) -> np.ndarray:
+    """For every word the ``longest`` words from it on, 0 behind the first that isn't ``linked`` to the next."""
     out = np.zeros((len(ids), longest), np.uint64)
-    goes_on = common.copy()
+    goes_on = np.ones(len(ids), bool)
     for k in range(min(longest, len(ids))):
         n = len(ids) - k
-        goes_on = goes_on[:n] & common[k:] & (piece[k:] == piece[:n])
+        goes_on = goes_on[:n] & linked[k - 1:-1] if k else goes_on
         out[:n, k] = np.where(goes_on, ids[k:], 0)
     return out
 
@@ -78,20 +79,20 @@ def leading(rows: np.ndarray, inner: np.ndarray) -> np.ndarray:
 class PhraseTrie:
     """Counts of word sequences, in one hash container per subtree that is merged on its own."""
 
-    def __init__(self, inner: np.ndarray, parts: int, longest: int):
-        self.inner, self.parts, self.longest = inner, parts, longest
+    def __init__(self, inner: np.ndarray, parts: int, shortest: int, longest: int):
+        self.inner, self.parts, self.shortest, self.longest = inner, parts, shortest, longest
         self.containers: dict[int, Counter] = {}
         self.held = 0
 
     def add(self, rows: np.ndarray) -> None:
-        """Count sequences of two or more words (rows padded with 0)."""
+        """Count sequences of at least ``shortest`` words (rows padded with 0)."""
         lengths, passed = (rows > 0).sum(axis=1), leading(rows, self.inner)
         # Phrases of inner words only are counted in their own nodes, not with what follows them.
-        for k in range(2, self.longest + 1):
+        for k in range(self.shortest, self.longest + 1):
             own = rows[np.minimum(lengths, passed) >= k]
             own[:, k:] = 0
             self._route(own, np.full(len(own), k))
-        below = (lengths >= 2) & (passed < lengths)
+        below = (lengths >= self.shortest) & (passed < lengths)
         self._route(rows[below], passed[below] + 1)
 
     def _route(self, rows: np.ndarray, depth: np.ndarray) -> None:
@@ -126,23 +127,38 @@ class PhraseTrie:
 RUN = pa.schema([("part", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
 
 
-def _count_sequences(common: np.ndarray, inner: np.ndarray, parts: int, longest: int):
+def word_slot(ids: np.ndarray) -> np.ndarray:
+    return (ids & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+
+
+def pair_slot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return word_slot(first >> np.uint64(24) ^ second)
+
+
+def _in_filter(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _count_sequences(words: np.ndarray, pairs: np.ndarray | None, inner: np.ndarray, parts: int, shortest: int, longest: int):
+    """Runs of the sequences whose words, and pairs of words if given, are in the filters."""
     def run(batches):
-        trie = PhraseTrie(inner, parts, longest)
+        trie = PhraseTrie(inner, parts, shortest, longest)
         for batch in slices(batches, "text", SLICE_BYTES):
             ids, _, _, piece, _, _ = text_words(batch)
-            slot = (ids & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-            kept = (common[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-            rows = sequences(ids, piece, kept, longest)
-            trie.add(rows[rows[:, 1] > 0])
+            common, linked = _in_filter(words, word_slot(ids)), np.zeros(len(ids), bool)
+            linked[:-1] = common[:-1] & common[1:] & (piece[:-1] == piece[1:])
+            if pairs is not None:
+                linked[:-1] &= _in_filter(pairs, pair_slot(ids[:-1], ids[1:]))
+            rows = sequences(ids, linked, longest)
+            trie.add(rows[rows[:, shortest - 1] > 0])
             if trie.held > HELD_SEQUENCES:
                 yield from pa.Table.from_pylist(list(trie.spill(HELD_SEQUENCES // 2)), RUN).to_batches()
         yield from pa.Table.from_pylist(list(trie.spill()), RUN).to_batches()
     return run
 
 
-def merge_runs(rows: np.ndarray, counts: np.ndarray, inner: np.ndarray, min_count: int):
-    """Phrases of a subtree that occur ``min_count`` times or more: (their words, counts) per length."""
+def merge_runs(rows: np.ndarray, counts: np.ndarray, inner: np.ndarray, shortest: int, min_count: int):
+    """Phrases of a subtree that occur ``min_count`` times or more: (their words, counts) per length from ``shortest``."""
     order = np.lexsort(rows.T[::-1])
     rows, counts = rows[order], counts[order]
     lengths, passed = (rows > 0).sum(axis=1), leading(rows, inner)
@@ -153,28 +169,28 @@ def merge_runs(rows: np.ndarray, counts: np.ndarray, inner: np.ndarray, min_coun
         here = (lengths >= k) & ((passed < k) | (lengths == k))
         first = np.flatnonzero(fresh)
         total = np.add.reduceat(np.where(here, counts, 0), first)
-        if k > 1:
+        if k >= shortest:
             often = total >= min_count
             yield rows[first[often], :k], total[often]
 
 
-def _merge(inner: np.ndarray, longest: int, min_count: int):
+def _merge(inner: np.ndarray, shortest: int, longest: int, min_count: int):
     def run(table):
         rows = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64).reshape(longest, -1).T for x in table.column("words")])
         counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column("counts")])
         words, totals = [], []
-        for phrases, n in merge_runs(rows, counts, inner, min_count):
+        for phrases, n in merge_runs(rows, counts, inner, shortest, min_count):
             words += phrases.view(np.int64).tolist()
             totals += n.tolist()
         return pa.table({"words": pa.array(words, pa.list_(pa.int64())), "a": pa.array(totals, pa.int64())})
     return run
 
 
-def _common_words(words: DataFrame) -> np.ndarray:
-    """Bitmap of the filter slots that hold one of ``words``: at most 2 MB, whatever their number."""
-    slot = F.col("id").bitwiseAND(FILTER_BITS - 1) + 1
+def _slot_filter(rows: DataFrame, slot: Column) -> np.ndarray:
+    """Bitmap of the slots in use: at most 2 MB, whatever the number of rows."""
+    slot = slot.bitwiseAND(FILTER_BITS - 1) + 1
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in (words.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+    for r in (rows.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toLocalIterator()):
         bits[(r["bucket"] - 1) * 4096:r["bucket"] * 4096] = np.frombuffer(r["bits"], np.uint8)
     return bits
@@ -209,9 +225,19 @@ def mine_collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, c
     inner = np.array([r["id"] for r in often.where(F.col("n") * INNER_SHARE > (total or 0)).select("id").collect()], np.int64)
     inner = np.sort(inner.view(np.uint64))
     parts = math.ceil(((size or 0) + 1) / PART_BYTES)
-    (texts.mapInArrow(_count_sequences(_common_words(often), inner, parts, longest), "part long, words binary, counts binary")
-     .groupBy("part").applyInArrow(_merge(inner, longest, min_count), "words array<long>, a long").write.parquet(f"{folder}/phrases"))
-    phrases = spark.read.parquet(f"{folder}/phrases")
+
+    def count(pairs: np.ndarray | None, shortest: int, longest: int, name: str) -> DataFrame:
+        (texts.mapInArrow(_count_sequences(common, pairs, inner, parts, shortest, longest), "part long, words binary, counts binary")
+         .groupBy("part").applyInArrow(_merge(inner, shortest, longest, min_count), "words array<long>, a long")
+         .write.parquet(f"{folder}/{name}"))
+        return spark.read.parquet(f"{folder}/{name}")
+
+    common = _slot_filter(often, F.col("id"))
+    phrases = count(None, 2, 2, "pairs")
+    if longest > 2:
+        # No phrase is more frequent than a pair in it.
+        pair = F.shiftrightunsigned(F.col("words")[0], 24).bitwiseXOR(F.col("words")[1])
+        phrases = phrases.unionByName(count(_slot_filter(phrases, pair), 3, longest, "phrases"))
 
     counts = phrases.unionByName(often.select(F.array("id").alias("words"), F.col("n").alias("a")))
     longer = (phrases.where(F.size("words") > 2)

@@ -63,12 +63,12 @@ def test_equals_a_plain_count(spark, monkeypatch, share, held):
 
 
 def test_runs_of_common_words_are_counted_once():
-    trie = collocations.PhraseTrie(np.array([1, 2], np.uint64), 3, 4)
+    trie = collocations.PhraseTrie(np.array([1, 2], np.uint64), 3, 2, 4)
     trie.add(np.array([[1, 2, 1, 2], [1, 2, 7, 0], [1, 2, 0, 0]], np.uint64))
     found = Counter()
     for run in trie.spill():
         rows = np.frombuffer(run["words"], np.uint64).reshape(4, -1).T
-        for phrases, n in collocations.merge_runs(rows, np.frombuffer(run["counts"], np.int64), trie.inner, 1):
+        for phrases, n in collocations.merge_runs(rows, np.frombuffer(run["counts"], np.int64), trie.inner, 2, 1):
             found.update(dict(zip(map(tuple, phrases.tolist()), n.tolist())))
     assert found == {(1, 2): 3, (1, 2, 1): 1, (1, 2, 1, 2): 1, (1, 2, 7): 1}
 
