@@ -25,6 +25,7 @@ from spikeweave.plans import approx as ap
 from spikeweave.plans import clustering as km
 from spikeweave.plans import spikes as sp
 from spikeweave.plans import stimuli as stim
+from spikeweave.plans import sync
 from spikeweave.plans.ingest import StopAfterWrite, run_load, table_fingerprint
 from spikeweave.schemas import STIMULUS_CATALOG
 from spikeweave.session import new_run_dir
@@ -183,6 +184,19 @@ def ingest_restart(spark: SparkSession, folder: str, stop_after: str = "trials")
     return table_fingerprint(store, spark)
 
 
+def archive_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdraw sessions whose file is gone or has changed, load what is new, and report every session."""
+    store = Store.of_folder(folder, root=f"{new_run_dir(spark, 'sync')}/store")
+    return sync.sync_archive(spark, listing(spark, folder), decoded(spark, folder), store)
+
+
+def table_init(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset the four stored tables and describe them as they are then."""
+    store = Store.of_folder(folder, root=f"{new_run_dir(spark, 'init')}/store")
+    store.reset(spark)
+    return sync.table_columns(spark, store)
+
+
 # ---- relational reports ---------------------------------------------------
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,44 +306,59 @@ def graph_located_in_edges(spark: SparkSession, folder: str) -> DataFrame:
     return _graph(spark, folder)["located_in"]
 
 
+def _stored_graph(spark: SparkSession, folder: str, root: str) -> g.GraphStore:
+    """A graph store whose first version is the graph of the earlier load's tables."""
+    graphs = g.GraphStore(f"{root}/graph")
+    graphs.write(spark, _graph(spark, folder))
+    return graphs
+
+
+def _load_and_update(spark: SparkSession, files: DataFrame, documents: DataFrame, store: Store, graphs: g.GraphStore,
+                     quarantine_path: str | None = None) -> DataFrame:
+    """Run one load and bring its sessions up to date in the last stored graph; returns the load's report."""
+    batch = run_load(spark, files, documents, store, quarantine_path=quarantine_path)
+    touched = batch.report.where(F.col("status").isin("loaded", "skipped"))
+    graphs.replace_sessions(spark, store.tables(spark), touched)
+    return batch.report
+
+
 def graph_detach_session(spark: SparkSession, folder: str) -> DataFrame:
     """Detach every decoded file's session from the stored graph; report remaining nodes."""
     ids = decoded(spark, folder).select(F.col("identifier").alias("session_id"))
-    report = g.node_report(g.detach_sessions(_graph(spark, folder), ids))
+    path = f"{new_run_dir(spark, 'graph-detach')}/graph"
+    g.write_graph(_graph(spark, folder), path)
+    report = g.node_report(g.detach_sessions(g.read_graph(spark, path), ids))
     return report.select("label", "node_key", "out_degree", "in_degree")
 
 
 def graph_replace_session(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a batch, then replace each loaded or skipped session's subgraph in the stored graph.
+    """Load a batch, then replace each loaded or skipped session's subgraph in the stored graph."""
+    root = new_run_dir(spark, "graph-replace")
+    graphs = _stored_graph(spark, folder, root)
+    _load_and_update(spark, listing(spark, folder), decoded(spark, folder), Store.of_folder(folder, root=f"{root}/store"), graphs)
+    return g.node_report(graphs.read(spark, graphs.latest(spark)))
+
 
-    The graph before the load is the one built from the earlier tables,
-    which the load never changes; the new graph goes to a new folder.
+def graph_across_loads(spark: SparkSession, folder: str, until: str = "2022-01-01 00:00:00Z") -> DataFrame:
+    """Two loads, of the recordings before ``until`` and of the others, that update one lasting graph.
+
+    Returns the last version's nodes, each with the first version that held it.
     """
-    root = new_run_dir(spark, "graph-replace")
-    before = _graph(spark, folder)
-    store = Store.of_folder(folder, root=f"{root}/store")
-    batch = run_load(spark, listing(spark, folder), decoded(spark, folder), store)
-    touched = batch.report.where(F.col("status").isin("loaded", "skipped")).select("session_id")
-    after = store.tables(spark)
-    rebuilt = g.build_graph(after["sessions"], after["neurons"])
-    new_path = f"{root}/graph"
-    g.write_graph(g.replace_sessions(before, rebuilt, touched), new_path)
-    return g.node_report(g.read_graph(spark, new_path))
+    root = new_run_dir(spark, "graph-loads")
+    graphs, store = _stored_graph(spark, folder, root), Store.of_folder(folder, root=f"{root}/store")
+    documents, early = decoded(spark, folder), F.col("session_start_time") < F.lit(until).cast("timestamp")
+    for part in (documents.where(early), documents.where(~F.coalesce(early, F.lit(False)))):
+        _load_and_update(spark, listing(spark, folder), part, store, graphs)
+    last = graphs.latest(spark)
+    return g.node_report(graphs.read(spark, last)).join(graphs.first_seen(spark, last), ["label", "node_key"])
 
 
 def ingest_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     """The whole pipeline: load a batch, write its quarantine report, replace the touched sessions'
     subgraphs in a new graph version, and return the per-file load report."""
     root = new_run_dir(spark, "pipeline")
-    before = _graph(spark, folder)
-    store = Store.of_folder(folder, root=f"{root}/store")
-    batch = run_load(spark, listing(spark, folder), decoded(spark, folder), store,
-                     quarantine_path=f"{root}/quarantine")
-    touched = batch.report.where(F.col("status").isin("loaded", "skipped")).select("session_id")
-    after = store.tables(spark)
-    g.write_graph(g.replace_sessions(before, g.build_graph(after["sessions"], after["neurons"]), touched),
-                  f"{root}/graph")
-    return batch.report
+    return _load_and_update(spark, listing(spark, folder), decoded(spark, folder), Store.of_folder(folder, root=f"{root}/store"),
+                            _stored_graph(spark, folder, root), quarantine_path=f"{root}/quarantine")
 
 
 def _graph_after_load_sql() -> str:

@@ -14,11 +14,14 @@ anti-join plus a union; detaching a session is a set of anti-joins.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikeweave.functions import utc_text
-from spikeweave.schemas import GRAPH
+from spikeweave.schemas import FIRST_SEEN, GRAPH
+from spikeweave.sources.store import exists, folder_names
 
 Graph = dict[str, DataFrame]
 
@@ -195,6 +198,57 @@ def replace_sessions(old: Graph, rebuilt: Graph, session_ids: DataFrame) -> Grap
     return merge_graph(detach_sessions(old, session_ids), session_subgraph(rebuilt, session_ids))
 
 
+def sessions_graph(sessions: DataFrame, neurons: DataFrame, session_ids: DataFrame) -> Graph:
+    """The graph of the given stored sessions only; other sessions' rows are dropped before anything is built."""
+    ids = session_ids.select("session_id").where(F.col("session_id").isNotNull()).distinct()
+    own = sessions.join(ids, on="session_id", how="left_semi")
+    return build_graph(own, neurons.join(own.select("session_id").distinct(), on="session_id", how="left_semi"))
+
+
+@dataclass(frozen=True)
+class GraphStore:
+    """Stored versions of the graph, numbered from 0, each with the version that first held every node."""
+
+    root: str
+
+    def path(self, version: int) -> str:
+        return f"{self.root.rstrip('/')}/{version}"
+
+    def latest(self, spark: SparkSession) -> int | None:
+        """The last version that was written to its end."""
+        numbers = sorted((int(x) for x in folder_names(spark, self.root)), reverse=True)
+        return next((v for v in numbers if exists(spark, f"{self.path(v)}/first_seen/_SUCCESS")), None)
+
+    def read(self, spark: SparkSession, version: int) -> Graph:
+        return read_graph(spark, self.path(version))
+
+    def first_seen(self, spark: SparkSession, version: int) -> DataFrame:
+        """label, node_key and first_version of every node that this or an earlier version holds."""
+        return spark.read.schema(FIRST_SEEN).parquet(f"{self.path(version)}/first_seen")
+
+    def write(self, spark: SparkSession, graph: Graph) -> int:
+        """Store ``graph`` as the next version and return its number; ``first_seen`` comes last and completes it."""
+        before = self.latest(spark)
+        # A version that was never completed keeps its folder.
+        version = max((int(x) for x in folder_names(spark, self.root)), default=-1) + 1
+        write_graph(graph, self.path(version))
+        stored = self.read(spark, version)
+        nodes = [stored[name].select(F.lit(label).alias("label"), F.col(NODE_KEYS[name][0]).cast("string").alias("node_key"))
+                 for name, label in LABELS.items()]
+        seen = nodes[0].unionByName(nodes[1]).unionByName(nodes[2]).unionByName(nodes[3]).withColumn("first_version", F.lit(version))
+        if before is not None:
+            seen = (seen.unionByName(self.first_seen(spark, before)).groupBy("label", "node_key")
+                    .agg(F.min("first_version").alias("first_version")))
+        seen.write.parquet(f"{self.path(version)}/first_seen")
+        return version
+
+    def replace_sessions(self, spark: SparkSession, stored: dict[str, DataFrame], session_ids: DataFrame) -> int:
+        """Store a new version in which the given sessions are as in the ``stored`` tables; all others stay."""
+        session_ids = session_ids.select("session_id").distinct()
+        fresh = sessions_graph(stored["sessions"], stored["neurons"], session_ids)
+        return self.write(spark, merge_graph(detach_sessions(self.read(spark, self.latest(spark)), session_ids), fresh))
+
+
 def graph_summary(graph: Graph) -> DataFrame:
     """Node count per label, as a one-element label list, largest first."""
     parts = [graph[name].agg(F.count(F.lit(1)).alias("count")).select(

@@ -157,6 +157,9 @@ GRAPH = {
     "located_in": LOCATED_IN,
 }
 
+# The version of the stored graph that first held a node.
+FIRST_SEEN = _s(("label", StringType()), ("node_key", StringType()), ("first_version", IntegerType()))
+
 INGEST_REPORT = _s(
     ("path", StringType()),
     ("status", StringType()),
@@ -172,4 +175,7 @@ LOAD_STATE = _s(
     ("recorded_at", TimestampType()),
 )
 
+# Files that the tables of a store's version keep from the versions before it.
+MANIFEST = _s(("table_name", StringType()), ("location", StringType()))
+
 GUARD = _s(("path", StringType()), ("session_id", StringType()), ("accepted", BooleanType()))

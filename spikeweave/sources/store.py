@@ -4,17 +4,24 @@ A stored table is a set of Parquet locations read together with a declared
 schema: the table of an earlier load (read-only, possibly elsewhere) plus
 one append folder per table under the store's own root.  Appending never
 rewrites existing files, so a load never copies what is already stored.
+
+Removing rows makes a new version of the store.  Its manifest lists the files
+that all four tables keep; rewritten rows, and later appends, go to folders of
+that version.  Readers use the newest version with a complete manifest, so all
+tables change at once, and a stop before that leaves the version before it.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikeweave.schemas import LOAD_STATE, NATURAL_KEYS, STORED
+from spikeweave.schemas import LOAD_STATE, MANIFEST, NATURAL_KEYS, STORED
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,6 +40,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, in order; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(x.getPath().getName() for x in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def file_location(name: str) -> str:
+    """A data file's location as readers take it; Spark names local files with one slash or three, and escapes blanks."""
+    return re.sub("^file:/+", "/", unquote(name))
+
+
 @dataclass(frozen=True)
 class Store:
     """Locations of the four stored tables.
@@ -51,16 +71,32 @@ class Store:
         base = {name: (f"{folder}/{prefix}{name}.parquet",) for name in STORED}
         return cls(base=base, root=root)
 
-    def appended_path(self, name: str) -> str:
+    def version(self, spark: SparkSession) -> str | None:
+        """Name of the newest version with a complete manifest; none before the first removal."""
+        if self.root is None:
+            return None
+        names = folder_names(spark, f"{self.root.rstrip('/')}/manifests")
+        return next((v for v in reversed(names) if exists(spark, f"{self._manifest(v)}/_SUCCESS")), None)
+
+    def _manifest(self, version: str) -> str:
+        return f"{self.root.rstrip('/')}/manifests/{version}"
+
+    def appended_path(self, name: str, version: str | None) -> str:
         if self.root is None:
             raise ValueError("this store is read-only")
-        return f"{self.root.rstrip('/')}/{name}"
+        root = self.root.rstrip("/")
+        return f"{root}/{name}" if version is None else f"{root}/versions/{version}/{name}"
 
     def paths(self, spark: SparkSession, name: str) -> list[str]:
-        """Existing locations of a table: the earlier load and the append folder, if any."""
-        paths = list(self.base.get(name, ()))
-        if self.root is not None and exists(spark, self.appended_path(name)):
-            paths.append(self.appended_path(name))
+        """Existing locations of a table: the files of earlier loads or versions, and the append folder, if any."""
+        version = self.version(spark)
+        if version is None:
+            paths = list(self.base.get(name, ()))
+        else:
+            kept = spark.read.schema(MANIFEST).parquet(self._manifest(version)).where(F.col("table_name") == name)
+            paths = [r["location"] for r in kept.select("location").collect()]
+        if self.root is not None and exists(spark, self.appended_path(name, version)):
+            paths.append(self.appended_path(name, version))
         return paths
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
@@ -75,12 +111,49 @@ class Store:
         return (spark.read.schema(STORED[name]).option("recursiveFileLookup", "true")
                 .parquet(*paths))
 
-    def init(self, spark: SparkSession) -> "Store":
-        """Create the append folders, each holding an empty typed file (repeatable)."""
+    def _new_version(self, spark: SparkSession) -> str:
+        """A name behind that of the present version, not used by any stopped attempt."""
+        number = int((self.version(spark) or "0").split("-")[0]) + 1
+        return f"{number:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _publish(self, spark: SparkSession, version: str, kept: dict[str, list[str]]) -> None:
+        """Make ``version`` the present one; its manifest counts once Spark marks it complete."""
+        rows = [(name, location) for name, locations in kept.items() for location in locations]
+        spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(self._manifest(version))
+
+    def reset(self, spark: SparkSession) -> None:
+        """Make all four tables empty, with their declared columns, whatever they held.
+
+        Earlier files stay where they are, but no table lists them any more.
+        """
+        version = self._new_version(spark)
         for name, schema in STORED.items():
-            (spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite")
-             .parquet(f"{self.appended_path(name)}/init"))
-        return self
+            spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{self.appended_path(name, version)}/empty")
+        self._publish(spark, version, {})
+
+    def remove_sessions(self, spark: SparkSession, sessions: DataFrame) -> None:
+        """Remove the given sessions with their neurons and trials, from all tables at once; subjects stay.
+
+        Only files that hold a row of these sessions are written anew.
+        """
+        ids = sessions.select("session_id").where(F.col("session_id").isNotNull()).distinct()
+        version, kept, changed = self._new_version(spark), {}, False
+        for name in STORED:
+            table = self.read(spark, name)
+            kept[name] = {file_location(x) for x in table.inputFiles()}
+            if name == "subjects":
+                continue
+            # One name per file that a removed row lies in.
+            hit = {file_location(r["file"]) for r in table.select("session_id", F.col("_metadata.file_path").alias("file"))
+                   .join(ids, "session_id", "left_semi").select("file").distinct().collect()}
+            if hit:
+                rest = spark.read.schema(STORED[name]).parquet(*sorted(hit))
+                rest.join(ids, "session_id", "left_anti").select(*STORED[name].names).write.parquet(
+                    f"{self.appended_path(name, version)}/kept")
+                kept[name] -= hit
+                changed = True
+        if changed:
+            self._publish(spark, version, {name: sorted(files) for name, files in kept.items()})
 
     def append(self, name: str, rows: DataFrame, checked: bool = False) -> None:
         """Append rows whose natural key is not stored yet, as one new batch folder.
@@ -98,7 +171,7 @@ class Store:
             cond = [rows[k].eqNullSafe(stored_keys[k]) for k in keys]
             new_rows = rows.join(stored_keys, on=cond, how="left_anti")
         new_rows.select(*STORED[name].names).write.mode("append").parquet(
-            f"{self.appended_path(name)}/batch-{uuid.uuid4().hex}")
+            f"{self.appended_path(name, self.version(spark))}/batch-{uuid.uuid4().hex}")
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         return {name: self.read(spark, name) for name in STORED}
