@@ -23,6 +23,7 @@ from spikeweave.plans import graph as g
 from spikeweave.plans import relational as rel
 from spikeweave.plans import approx as ap
 from spikeweave.plans import clustering as km
+from spikeweave.plans import coding, memory
 from spikeweave.plans import spikes as sp
 from spikeweave.plans import stimuli as stim
 from spikeweave.plans import sync
@@ -448,6 +449,35 @@ def spike_long_export(spark: SparkSession, folder: str) -> DataFrame:
     return sp.spike_long_export(stored(spark, folder)["neurons"], path)
 
 
+def responsive_neurons(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return coding.responsive_neurons(t["neurons"], t["trials"])
+
+
+def stimulus_category_decoding(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return coding.stimulus_category_decoding(t["neurons"], t["trials"])
+
+
+def burst_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    return coding.burst_overlaps(stored(spark, folder)["neurons"])
+
+
+# ---- memory task ------------------------------------------------------------
+
+def recognition_memory_roc(spark: SparkSession, folder: str) -> DataFrame:
+    return memory.recognition_memory_roc(stored(spark, folder)["trials"])
+
+
+def response_last_stimulus(spark: SparkSession, folder: str) -> DataFrame:
+    return memory.response_last_stimulus(stored(spark, folder)["trials"])
+
+
+def subsequent_memory_firing(spark: SparkSession, folder: str) -> DataFrame:
+    t = stored(spark, folder)
+    return memory.subsequent_memory_firing(t["neurons"], t["trials"])
+
+
 # ---- stimuli, approximate summaries, clustering ---------------------------
 
 def stimulus_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,6 +499,12 @@ def word_search_neurons(spark: SparkSession, folder: str, words: str = "violin")
     return stim.word_search_neurons(catalog(spark, folder), t["neurons"], t["trials"], words)
 
 
+def stimulus_word_neurons(spark: SparkSession, folder: str) -> DataFrame:
+    """For every word that describes a stimulus, the neurons that fired while such an image was shown."""
+    t = stored(spark, folder)
+    return coding.stimulus_word_neurons(catalog(spark, folder), t["neurons"], t["trials"])
+
+
 def stimulus_caption_embedding(spark: SparkSession, folder: str) -> DataFrame:
     return stim.stimulus_caption_embedding(catalog(spark, folder))
 
