@@ -15,10 +15,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
+from .filters import in_filter, slot_filter, slots
 from .text import BASE, buffer, lower_table, mix, slices, span_hashes, spans
 
 # Bytes that end a piece of text: . , ; : ! ? and line breaks.  Phrases don't cross them.
@@ -28,8 +29,6 @@ PART_BYTES = 4 << 20
 # What a task holds at once: text of a slice with five words for each word, and counted sequences.
 SLICE_BYTES = 1 << 20
 HELD_SEQUENCES = 200_000
-# Bits of the filters that tell words and pairs of words too rare for any phrase.
-FILTER_BITS = 1 << 24
 
 
 def text_words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -127,16 +126,8 @@ class PhraseTrie:
 RUN = pa.schema([("part", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
 
 
-def word_slot(ids: np.ndarray) -> np.ndarray:
-    return (ids & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-
-
-def pair_slot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return word_slot(first >> np.uint64(24) ^ second)
-
-
-def _in_filter(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
-    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first >> np.uint64(24) ^ second
 
 
 def _count_sequences(words: np.ndarray, pairs: np.ndarray | None, inner: np.ndarray, parts: int, shortest: int, longest: int):
@@ -145,10 +136,10 @@ def _count_sequences(words: np.ndarray, pairs: np.ndarray | None, inner: np.ndar
         trie = PhraseTrie(inner, parts, shortest, longest)
         for batch in slices(batches, "text", SLICE_BYTES):
             ids, _, _, piece, _, _ = text_words(batch)
-            common, linked = _in_filter(words, word_slot(ids)), np.zeros(len(ids), bool)
+            common, linked = in_filter(words, slots(ids)), np.zeros(len(ids), bool)
             linked[:-1] = common[:-1] & common[1:] & (piece[:-1] == piece[1:])
             if pairs is not None:
-                linked[:-1] &= _in_filter(pairs, pair_slot(ids[:-1], ids[1:]))
+                linked[:-1] &= in_filter(pairs, slots(pair_key(ids[:-1], ids[1:])))
             rows = sequences(ids, linked, longest)
             trie.add(rows[rows[:, shortest - 1] > 0])
             if trie.held > HELD_SEQUENCES:
@@ -186,16 +177,6 @@ def _merge(inner: np.ndarray, shortest: int, longest: int, min_count: int):
     return run
 
 
-def _slot_filter(rows: DataFrame, slot: Column) -> np.ndarray:
-    """Bitmap of the slots in use: at most 2 MB, whatever the number of rows."""
-    slot = slot.bitwiseAND(FILTER_BITS - 1) + 1
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in (rows.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toLocalIterator()):
-        bits[(r["bucket"] - 1) * 4096:r["bucket"] * 4096] = np.frombuffer(r["bits"], np.uint8)
-    return bits
-
-
 def mine_collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, covered: int = 100, top: int = 2000) -> DataFrame:
     """The ``top`` phrases of each language of ``docs`` (lang, text) by how much their parts attract each other.
 
@@ -232,12 +213,12 @@ def mine_collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, c
          .write.parquet(f"{folder}/{name}"))
         return spark.read.parquet(f"{folder}/{name}")
 
-    common = _slot_filter(often, F.col("id"))
+    common = slot_filter(often, F.col("id"))
     phrases = count(None, 2, 2, "pairs")
     if longest > 2:
         # No phrase is more frequent than a pair in it.
         pair = F.shiftrightunsigned(F.col("words")[0], 24).bitwiseXOR(F.col("words")[1])
-        phrases = phrases.unionByName(count(_slot_filter(phrases, pair), 3, longest, "phrases"))
+        phrases = phrases.unionByName(count(slot_filter(phrases, pair), 3, longest, "phrases"))
 
     counts = phrases.unionByName(often.select(F.array("id").alias("words"), F.col("n").alias("a")))
     longer = (phrases.where(F.size("words") > 2)

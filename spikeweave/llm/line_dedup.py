@@ -7,7 +7,8 @@ the rank by ``2n`` sentences comes from the ranks by ``n`` sentences at a
 position and ``n`` sentences further on.  Suffixes of equal rank are an
 interval of the suffix array whose common prefix has at least that many
 sentences.  Its first member in the corpus is the original and the later ones
-are copies.
+are copies.  Runs whose hash occurs only once are no repeats, so their
+suffixes are never ranked.
 """
 
 from __future__ import annotations
@@ -23,9 +24,14 @@ from pyspark.sql import functions as F
 
 from ..operators.ids import prefix_offsets
 from ..session import new_run_dir
+from .filters import in_filter, slot_filter, slots
+from .text import BASE, INVERSE_BASE, mix, powers
 
 MIN_WORDS = 25
 DOC = ["doc_id", "text_hash"]
+# Per text: a digest, its sentences' hashes, and its runs: first sentence, length, hash, and the hashes that repeat in the text.
+SEQUENCES = {"digest": pa.binary(), "sentences": pa.list_(pa.int64()), "first": pa.list_(pa.int32()), "size": pa.list_(pa.int32()),
+             "run": pa.list_(pa.int64()), "again": pa.list_(pa.int64())}
 # An end mark, closing quotes or brackets, and white space; or a full-width end mark.
 SENTENCE_END = re.compile(rb"""[.!?](?:["')\]]|\xe2\x80[\x99\x9d]|\xc2\xbb)*\s+|\xe3\x80\x82\s*|\xef\xbc[\x81\x9f]\s*""")
 
@@ -38,36 +44,71 @@ def sentences(line: bytes) -> list[bytes]:
     return [line[a:b] for a, b in pairwise(cuts) if a < b]
 
 
+def shortest_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First sentences and lengths of the shortest runs of ``min_words`` words from and to each sentence."""
+    total = np.cumsum(np.append(0, words))
+    here = np.arange(len(words))
+    ends = np.searchsorted(total, total[:-1] + min_words)
+    starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    onward, back = ends < len(total), starts >= 0
+    runs = np.concatenate([here[onward] << 32 | (ends - here)[onward], starts[back] << 32 | (here + 1 - starts)[back]])
+    runs = np.unique(runs)
+    return runs >> 32, runs & 0xFFFFFFFF
+
+
+def run_hashes(sentences: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """64-bit hash of the sentence hashes of every run; equal runs have equal hashes."""
+    n = len(sentences)
+    total = np.cumsum(np.append(np.uint64(0), sentences * powers(BASE, n)), dtype=np.uint64)
+    return mix((total[first + size] - total[first]) * powers(INVERSE_BASE, n)[first] + size.astype(np.uint64))
+
+
 def _sentence_sequences(min_words: int):
-    """Per text: sentence hashes, a digest of them all, and the shortest runs of enough words from and to each sentence."""
+    """SEQUENCES of every text; null if it has too few words for a run."""
     def run(batches):
         for batch in batches:
-            sequences, digests, windows = [], [], []
+            columns = {name: [] for name in SEQUENCES}
             for text in batch.column("text"):
                 kept = [x.strip() for line in text.as_buffer().to_pybytes().split(b"\n") for x in sentences(line)]
-                total = np.cumsum([0, *(len(x.split()) for x in kept)])
-                if total[-1] < min_words:
-                    sequences.append(None), digests.append(None), windows.append(None)
-                    continue
-                hashes = b"".join(hashlib.blake2b(x, digest_size=8).digest() for x in kept)
-                sequences.append(np.frombuffer(hashes, np.int64))
-                digests.append(hashlib.blake2b(hashes, digest_size=16).digest())
-                ends = np.searchsorted(total, total[:-1] + min_words)
-                starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-                runs = {(i, int(e) - i) for i, e in enumerate(ends) if e < len(total)}
-                runs |= {(int(s), i + 1 - int(s)) for i, s in enumerate(starts) if s >= 0}
-                windows.append([{"i": i, "m": m} for i, m in sorted(runs)])
-            pair = pa.struct([("i", pa.int32()), ("m", pa.int32())])
+                words = np.array([len(x.split()) for x in kept], np.int64)
+                row = [None] * len(SEQUENCES)
+                if words.sum() >= min_words:
+                    hashes = b"".join(hashlib.blake2b(x, digest_size=8).digest() for x in kept)
+                    keys = np.frombuffer(hashes, np.uint64)
+                    first, size = shortest_runs(words, min_words)
+                    runs = run_hashes(keys, first, size).view(np.int64)
+                    found, counts = np.unique(runs, return_counts=True)
+                    row = [hashlib.blake2b(hashes, digest_size=16).digest(), keys.view(np.int64), first.astype(np.int32),
+                           size.astype(np.int32), runs, found[counts > 1]]
+                for column, value in zip(columns.values(), row):
+                    column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(digests, pa.binary()),
-                 pa.array(sequences, pa.list_(pa.int64())), pa.array(windows, pa.list_(pair))],
-                names=[*DOC, "digest", "sentences", "windows"])
+                [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(v, SEQUENCES[name]) for name, v in columns.items())],
+                names=[*DOC, *SEQUENCES])
     return run
 
 
-def _ranks(sequences: DataFrame, longest: int) -> list[DataFrame]:
-    """Suffix ranks by 1, 2, 4, ... sentences up to ``longest``; suffixes without an equal are left out."""
-    at = sequences.select(*DOC, F.posexplode("sentences").alias("i", "key"))
+def _maybe_repeated(bits: np.ndarray):
+    """One row per run that the filter of repeated hashes lets through, with its sentences."""
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                keys, first, size, hashes = (batch.column(c)[i].values.to_numpy() for c in ("sentences", "first", "size", "run"))
+                kept = np.flatnonzero(in_filter(bits, slots(hashes.view(np.uint64))))
+                if len(kept):
+                    doc = [batch.column(c).take(pa.array(np.full(len(kept), i))) for c in DOC]
+                    spans = [keys[a:a + m] for a, m in zip(first[kept], size[kept])]
+                    yield pa.RecordBatch.from_arrays(
+                        [*doc, pa.array(first[kept]), pa.array(size[kept]), pa.array(hashes[kept]),
+                         pa.array(spans, pa.list_(pa.int64()))], names=[*DOC, "i", "m", "run", "sentences"])
+    return run
+
+
+def _ranks(at: DataFrame, longest: int) -> list[DataFrame]:
+    """Suffix ranks by 1, 2, 4, ... sentences up to ``longest``, from the sentences ``at`` (i, key) of each document.
+
+    Suffixes without an equal are left out.
+    """
     levels, reach = [], 1
     while True:
         shared = at.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -89,23 +130,30 @@ def repeated_sentences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     stays.
     """
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "line-dedup")
+    folder, id_type = new_run_dir(spark, "line-dedup"), docs.schema["doc_id"].dataType.simpleString()
     (docs.where("doc_id is not null and text is not null")
      .select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-     .mapInArrow(_sentence_sequences(min_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, "
-                 "digest binary, sentences array<long>, windows array<struct<i: int, m: int>>")
+     .mapInArrow(_sentence_sequences(min_words), f"doc_id {id_type}, text_hash long, digest binary, sentences array<long>, "
+                 "first array<int>, size array<int>, run array<long>, again array<long>")
      .where("digest is not null").write.parquet(f"{folder}/sequences"))
     sequences = spark.read.parquet(f"{folder}/sequences")
     # Equal documents are one run each: the first stands for all, the others go whole.
     firsts = sequences.groupBy("digest").agg(F.min(F.struct(*DOC)).alias("first")).select("first.*")
     whole = sequences.select(*DOC).distinct().join(firsts, DOC, "left_anti")
-    # Written once: every level of ranks reads these sequences again.
-    sequences.join(firsts, DOC, "left_semi").dropDuplicates(DOC).write.parquet(f"{folder}/own")
-    own = spark.read.parquet(f"{folder}/own")
-    windows = own.select(*DOC, F.explode("windows").alias("w")).select(*DOC, "w.*")
+    # A run repeats if two different texts have it, or one has it twice.
+    text = F.xxhash64("digest")
+    apart = (sequences.select(text.alias("text"), F.explode("run").alias("run")).groupBy("run")
+             .agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low < high").select("run"))
+    repeated = apart.unionByName(sequences.select(F.explode("again").alias("run"))).distinct().checkpoint()
+    runs = sequences.mapInArrow(_maybe_repeated(slot_filter(repeated, F.col("run"))),
+                                f"doc_id {id_type}, text_hash long, i int, m int, run long, sentences array<long>")
+    runs = (runs.join(repeated, "run", "left_semi").join(firsts, DOC, "left_semi")
+            .dropDuplicates([*DOC, "i", "m"]).checkpoint())
+    windows = runs.select(*DOC, "i", "m")
     longest = windows.agg(F.max("m")).first()[0] or 1
+    at = runs.select(*DOC, "i", F.posexplode("sentences").alias("k", "key")).select(*DOC, (F.col("i") + F.col("k")).alias("i"), "key").distinct()
     named = None
-    for level, ranks in enumerate(_ranks(own, longest)):
+    for level, ranks in enumerate(_ranks(at, longest)):
         reach = 1 << level
         sized = windows.where((F.col("m") >= reach) & (F.col("m") < 2 * reach))
         # Two overlapping prefixes of this many sentences cover the run.

@@ -138,6 +138,27 @@ def test_line_dedup_equals_brute_force(spark, least):
         assert got[i] == (text if not text else want), i
 
 
+def test_sentence_runs_equal_brute_force(spark):
+    """Lines of several sentences: what is left of them equals a plain search for earlier runs."""
+    rng = random.Random(11)
+    stock = [" ".join(rng.choice("abcdef") for _ in range(rng.randint(1, 5))) + end for end in ('. ', '! ', '?" ', ".  ") for _ in range(4)]
+    rows = [(i, "\n".join("".join(rng.choice(stock) for _ in range(rng.randint(1, 6))).strip() for _ in range(rng.randint(1, 4)))) for i in range(60)]
+    least, first, gone, parts = 9, {}, {}, {}
+    for i, text in rows:
+        parts[i] = [x for line in text.split("\n") for x in re.findall(r"""[^.!?]*[.!?]["']?\s*""", line)]
+        own = [x.strip() for x in parts[i]]
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                if sum(len(x.split()) for x in own[a:b]) >= least:
+                    j, c = first.setdefault(tuple(own[a:b]), (i, a))
+                    if (j, c) < (i, a):
+                        gone.setdefault(i, set()).update(range(max(a, c + b - a) if i == j else a, b))
+    got = {r["doc_id"]: r["text"] for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"), least).select("doc.*").collect()}
+    plain = lambda x: " ".join(x.split())
+    assert {i: plain(t) for i, t in got.items()} == {
+        i: plain(" ".join(x for n, x in enumerate(parts[i]) if n not in gone.get(i, ()))) for i, _ in rows}
+
+
 def test_passages_inside_longer_lines_go(spark):
     # Made-up sentences; the passage has 30 words and stands between others on one line.
     passage = " ".join(f"{' '.join(f'{w}{i}' for i in range(10))}{end}" for w, end in (("a", "."), ("b", '!"'), ("c", "?")))
