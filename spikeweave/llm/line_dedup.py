@@ -29,6 +29,8 @@ from .text import BASE, INVERSE_BASE, mix, powers
 
 MIN_WORDS = 25
 DOC = ["doc_id", "text_hash"]
+# Lower bits of a sentence's place in the corpus; the upper ones number its document.
+PLACE_BITS = 28
 # Per text: a digest, its sentences' hashes, and its runs: first sentence, length, hash, and the hashes that repeat in the text.
 SEQUENCES = {"digest": pa.binary(), "sentences": pa.list_(pa.int64()), "first": pa.list_(pa.int32()), "size": pa.list_(pa.int32()),
              "run": pa.list_(pa.int64()), "again": pa.list_(pa.int64())}
@@ -89,23 +91,31 @@ def _sentence_sequences(min_words: int):
 
 
 def _maybe_repeated(bits: np.ndarray):
-    """One row per run that the filter of repeated hashes lets through, with its sentences."""
+    """Per text, if any: the runs that the filter of repeated hashes lets through, and the sentences in them."""
     def run(batches):
         for batch in batches:
+            rows, columns = [], [[], [], [], []]
             for i in range(batch.num_rows):
                 keys, first, size, hashes = (batch.column(c)[i].values.to_numpy() for c in ("sentences", "first", "size", "run"))
-                kept = np.flatnonzero(in_filter(bits, slots(hashes.view(np.uint64))))
-                if len(kept):
-                    doc = [batch.column(c).take(pa.array(np.full(len(kept), i))) for c in DOC]
-                    spans = [keys[a:a + m] for a, m in zip(first[kept], size[kept])]
-                    yield pa.RecordBatch.from_arrays(
-                        [*doc, pa.array(first[kept]), pa.array(size[kept]), pa.array(hashes[kept]),
-                         pa.array(spans, pa.list_(pa.int64()))], names=[*DOC, "i", "m", "run", "sentences"])
+                kept = in_filter(bits, slots(hashes.view(np.uint64)))
+                if kept.any():
+                    first, size = first[kept], size[kept]
+                    depth = np.zeros(len(keys) + 1, np.int64)
+                    np.add.at(depth, first, 1)
+                    np.add.at(depth, first + size, -1)
+                    covered = np.flatnonzero(np.cumsum(depth)[:-1]).astype(np.int32)
+                    rows.append(i)
+                    for column, value in zip(columns, (first, size, covered, keys[covered])):
+                        column.append(value)
+            kinds = [pa.int32(), pa.int32(), pa.int32(), pa.int64()]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(rows, pa.int64())) for c in DOC), *(pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds))],
+                names=[*DOC, "first", "size", "covered", "key"])
     return run
 
 
-def _ranks(at: DataFrame, longest: int) -> list[DataFrame]:
-    """Suffix ranks by 1, 2, 4, ... sentences up to ``longest``, from the sentences ``at`` (i, key) of each document.
+def _ranks(at: DataFrame, longest: int, folder: str) -> list[DataFrame]:
+    """Suffix ranks by 1, 2, 4, ... sentences up to ``longest``, from the sentences ``at`` (pos, key); kept in ``folder``.
 
     Suffixes without an equal are left out.
     """
@@ -113,11 +123,12 @@ def _ranks(at: DataFrame, longest: int) -> list[DataFrame]:
     while True:
         shared = at.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         order = prefix_offsets(shared, "key", ["n"]).select("key", F.col("n_offset").alias("rank"))
-        levels.append(at.join(order, "key").select(*DOC, "i", "rank").checkpoint())
+        at.join(order, "key").select("pos", "rank").write.parquet(f"{folder}/ranks{reach}")
+        levels.append(at.sparkSession.read.parquet(f"{folder}/ranks{reach}"))
         if reach * 2 > longest:
             return levels
-        further = levels[-1].select(*DOC, (F.col("i") - reach).alias("i"), F.col("rank").alias("next"))
-        at = levels[-1].join(further, [*DOC, "i"]).select(*DOC, "i", F.struct("rank", "next").alias("key"))
+        further = levels[-1].select((F.col("pos") - reach).alias("pos"), F.col("rank").alias("next"))
+        at = levels[-1].join(further, "pos").select("pos", F.struct("rank", "next").alias("key"))
         reach *= 2
 
 
@@ -138,41 +149,50 @@ def repeated_sentences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
      .where("digest is not null").write.parquet(f"{folder}/sequences"))
     sequences = spark.read.parquet(f"{folder}/sequences")
     # Equal documents are one run each: the first stands for all, the others go whole.
-    firsts = sequences.groupBy("digest").agg(F.min(F.struct(*DOC)).alias("first")).select("first.*")
-    whole = sequences.select(*DOC).distinct().join(firsts, DOC, "left_anti")
+    firsts = sequences.groupBy("digest").agg(F.min(F.struct(*DOC)).alias("doc")).select("doc")
+    whole = sequences.select(*DOC).distinct().join(firsts.select("doc.*"), DOC, "left_anti")
+    # Documents are numbered in order of their ids, so that one number places a sentence in the corpus.
+    (prefix_offsets(firsts.withColumn("one", F.lit(1)), "doc", ["one"]).select("doc.*", F.col("one_offset").alias("number"))
+     .write.parquet(f"{folder}/numbers"))
+    numbers = spark.read.parquet(f"{folder}/numbers")
     # A run repeats if two different texts have it, or one has it twice.
-    text = F.xxhash64("digest")
-    apart = (sequences.select(text.alias("text"), F.explode("run").alias("run")).groupBy("run")
+    apart = (sequences.select(F.xxhash64("digest").alias("text"), F.explode("run").alias("run")).groupBy("run")
              .agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low < high").select("run"))
-    repeated = apart.unionByName(sequences.select(F.explode("again").alias("run"))).distinct().checkpoint()
-    runs = sequences.mapInArrow(_maybe_repeated(slot_filter(repeated, F.col("run"))),
-                                f"doc_id {id_type}, text_hash long, i int, m int, run long, sentences array<long>")
-    runs = (runs.join(repeated, "run", "left_semi").join(firsts, DOC, "left_semi")
-            .dropDuplicates([*DOC, "i", "m"]).checkpoint())
-    windows = runs.select(*DOC, "i", "m")
-    longest = windows.agg(F.max("m")).first()[0] or 1
-    at = runs.select(*DOC, "i", F.posexplode("sentences").alias("k", "key")).select(*DOC, (F.col("i") + F.col("k")).alias("i"), "key").distinct()
+    repeated = slot_filter(apart.unionByName(sequences.select(F.explode("again").alias("run"))), F.col("run"))
+    (sequences.mapInArrow(_maybe_repeated(repeated), f"doc_id {id_type}, text_hash long, first array<int>, size array<int>, "
+                          "covered array<int>, key array<long>")
+     .join(numbers, DOC).dropDuplicates(["number"]).write.parquet(f"{folder}/runs"))
+    runs = spark.read.parquet(f"{folder}/runs")
+
+    def placed(i: str, value: str, name: str) -> DataFrame:
+        pairs = runs.select("number", F.inline(F.arrays_zip(F.col(i).alias("i"), F.col(value).alias(name))))
+        return pairs.select((F.shiftleft("number", PLACE_BITS) + F.col("i")).alias("pos"), name)
+
+    windows = placed("first", "size", "m")
+    longest = runs.agg(F.max(F.array_max("size"))).first()[0] or 1
     named = None
-    for level, ranks in enumerate(_ranks(at, longest)):
+    for level, ranks in enumerate(_ranks(placed("covered", "key", "key"), longest, folder)):
         reach = 1 << level
         sized = windows.where((F.col("m") >= reach) & (F.col("m") < 2 * reach))
         # Two overlapping prefixes of this many sentences cover the run.
-        both = (sized.join(ranks, [*DOC, "i"])
-                .withColumn("i2", F.col("i") + F.col("m") - reach)
-                .join(ranks.select(*DOC, F.col("i").alias("i2"), F.col("rank").alias("rank2")), [*DOC, "i2"])
-                .select(*DOC, "i", "m", "rank", "rank2"))
+        both = (sized.join(ranks, "pos").withColumn("pos2", F.col("pos") + F.col("m") - reach)
+                .join(ranks.select(F.col("pos").alias("pos2"), F.col("rank").alias("rank2")), "pos2")
+                .select("pos", "m", "rank", "rank2"))
         named = both if named is None else named.unionByName(both)
-    named = named.checkpoint()
-    run = ["m", "rank", "rank2"]
-    first = named.groupBy(*run).agg(F.min(F.struct(*DOC, "i")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = named.join(first, run).where(F.struct(*DOC, "i") > F.col("first"))
+    named.write.parquet(f"{folder}/named")
+    named, run = spark.read.parquet(f"{folder}/named"), ["m", "rank", "rank2"]
+    first = named.groupBy(*run).agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later = named.join(first, run).where("pos > first")
     # A run that overlaps its own original starts behind it.
-    overlap = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    start = F.when(overlap, F.greatest("i", F.col("first.i") + F.col("m"))).otherwise(F.col("i"))
-    gone = (later.select(*DOC, F.explode(F.sequence(start, F.col("i") + F.col("m") - 1)).alias("sentence"))
-            .groupBy(*DOC).agg(F.collect_set("sentence").alias("gone")))
-    return gone.withColumn("whole", F.lit(False)).unionByName(
-        whole.withColumn("gone", F.lit(None).cast("array<int>")).withColumn("whole", F.lit(True)))
+    same = F.shiftright("pos", PLACE_BITS) == F.shiftright("first", PLACE_BITS)
+    start = F.when(same, F.greatest("pos", F.col("first") + F.col("m"))).otherwise(F.col("pos"))
+    sentence = F.col("pos").bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+    gone = (later.select(F.explode(F.sequence(start, F.col("pos") + F.col("m") - 1)).alias("pos"))
+            .groupBy(F.shiftright("pos", PLACE_BITS).alias("number")).agg(F.collect_set(sentence).alias("gone"))
+            .join(numbers, "number").select(*DOC, "gone"))
+    (gone.withColumn("whole", F.lit(False)).unionByName(whole.withColumn("gone", F.lit(None).cast("array<int>")).withColumn("whole", F.lit(True)))
+     .write.parquet(f"{folder}/removed"))
+    return spark.read.parquet(f"{folder}/removed")
 
 
 def _left_over(line: bytes, parts: list[bytes], gone: list[bool]) -> bytes:
@@ -217,9 +237,14 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     an id or text stay as they are; rows equal in id and text are one document.
     """
     removed = repeated_sentences(docs, min_words).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     text = F.col("doc.text")
-    found = rows.join(removed, (F.col("doc.doc_id") == F.col("id")) & (F.xxhash64(text) == F.col("hash")), "left")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc")).withColumn("text_hash", F.xxhash64(text))
+    # Only texts that may lose something travel to what they lose.
+    bits = slot_filter(removed, F.col("hash"))
+    shorter = F.arrow_udf(lambda hashes: pa.array(in_filter(bits, slots(hashes.to_numpy().view(np.uint64)))), "boolean")("text_hash")
+    found = (rows.where(shorter).join(removed, (F.col("doc.doc_id") == F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
+             .select("doc", "gone", "whole").unionByName(rows.where(~shorter).select(
+                 "doc", F.lit(None).cast("array<int>").alias("gone"), F.lit(False).alias("whole"))))
     left = _without_sentences()(text.cast("binary"), "gone", "whole")
     out = found.select("doc", left.alias("left"))
     shorter = F.coalesce(F.col("left.text").cast("string"), text)
