@@ -26,7 +26,7 @@ from spikeweave.plans import clustering as km
 from spikeweave.plans import coding, memory
 from spikeweave.plans import spikes as sp
 from spikeweave.plans import stimuli as stim
-from spikeweave.plans import sync
+from spikeweave.plans import regions, sync
 from spikeweave.plans.ingest import StopAfterWrite, run_load, table_fingerprint
 from spikeweave.schemas import STIMULUS_CATALOG
 from spikeweave.session import new_run_dir
@@ -354,6 +354,22 @@ def graph_across_loads(spark: SparkSession, folder: str, until: str = "2022-01-0
     return g.node_report(graphs.read(spark, last)).join(graphs.first_seen(spark, last), ["label", "node_key"])
 
 
+def graph_fewest_hops(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps from the first subject to every node that can be reached, and the way there."""
+    return g.fewest_hops(_graph(spark, folder), new_run_dir(spark, "hops"))
+
+
+def region_name_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each region one name in the stored neurons, bring the stored graph in line, and report the spellings."""
+    root = new_run_dir(spark, "regions")
+    store, neurons = Store.of_folder(folder, root=f"{root}/store"), stored(spark, folder)["neurons"]
+    names = regions.region_names(neurons).checkpoint()
+    store.rewrite("neurons", regions.with_region_names(neurons, names))
+    t = store.tables(spark)
+    g.GraphStore(f"{root}/graph").write(spark, g.build_graph(t["sessions"], t["neurons"]))
+    return names
+
+
 def ingest_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     """The whole pipeline: load a batch, write its quarantine report, replace the touched sessions'
     subgraphs in a new graph version, and return the per-file load report."""

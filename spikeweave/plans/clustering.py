@@ -46,9 +46,11 @@ def _assign(points: DataFrame, centroids: list[tuple[float, float, float]]) -> D
     return points.withColumn("cluster", best.cast("int"))
 
 
-def _centroids(assigned: DataFrame) -> dict[int, tuple[float, float, float]]:
-    rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
-    return {r["cluster"]: tuple(float(r[f]) for f in FEATURES) for r in rows}
+def _centroids(assigned: DataFrame) -> tuple[dict[int, tuple[float, float, float]], dict[int, int]]:
+    """Mean features of each cluster, and an exact sum over its members that changes with them."""
+    members = F.sum(F.xxhash64("neuron_id", *FEATURES).cast("decimal(38, 0)")).alias("members")
+    rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES], members).collect()
+    return {r["cluster"]: tuple(float(r[f]) for f in FEATURES) for r in rows}, {r["cluster"]: int(r["members"]) for r in rows}
 
 
 def _initial(points: DataFrame, k: int) -> list[tuple[float, float, float]]:
@@ -66,25 +68,27 @@ def _initial(points: DataFrame, k: int) -> list[tuple[float, float, float]]:
 def kmeans_fixed_point(points: DataFrame, k: int = K, max_iter: int = MAX_ITERATIONS) -> DataFrame:
     """neuron_id, cluster for a Lloyd fixed point with k non-empty clusters (or all 0).
 
-    Raises an error rather than return clusters that still change after ``max_iter`` steps.
+    Ends when no neuron changes its cluster; averages may differ in their last
+    bits from pass to pass, since Spark adds in any order.  Raises an error
+    rather than return clusters that still change after ``max_iter`` steps.
     """
     points = points.checkpoint(eager=True)
     distinct = points.select(*FEATURES).distinct().limit(k).count()
     if distinct < k:
         return points.select("neuron_id", F.lit(0).alias("cluster"))
-    centroids = sorted(_initial(points, k))
+    centroids, before = sorted(_initial(points, k)), None
     for _ in range(max_iter):
         assigned = _assign(points, centroids)
-        found = _centroids(assigned)
+        found, members = _centroids(assigned)
+        if members == before:
+            return assigned.select("neuron_id", "cluster")
         if len(found) < k:
             far = _farthest(assigned, centroids)
             for i in range(k):
                 if i not in found:
                     found[i] = far
-        updated = sorted(found[i] for i in range(k))
-        if updated == centroids:
-            return assigned.select("neuron_id", "cluster")
-        centroids = updated
+        # Numbered by their centroids, so a cluster keeps its number once the centroids keep their order.
+        centroids, before = sorted(found[i] for i in range(k)), members
     raise RuntimeError(f"k-means found no fixed point in {max_iter} iterations")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikeweave.functions import utc_text
@@ -249,6 +249,41 @@ class GraphStore:
         return self.write(spark, merge_graph(detach_sessions(self.read(spark, self.latest(spark)), session_ids), fresh))
 
 
+def fewest_hops(graph: Graph, folder: str) -> DataFrame:
+    """Every node that can be reached from the lowest subject, its distance in edges, and a node one hop nearer.
+
+    Breadth-first search, one join of the last frontier with the edges per
+    hop.  Edges go both ways, so what a frontier finds anew is all but itself
+    and the frontier before it.  Each frontier is written under ``folder``.
+    """
+    spark = graph["has_session"].sparkSession
+
+    def node(label: str, key: str) -> Column:
+        return F.struct(F.lit(label).alias("label"), F.col(key).cast("string").alias("node_key"))
+
+    ends = [("has_session", ("Subject", "subject_id"), ("Session", "session_id")), ("has_neuron", ("Session", "session_id"), ("Neuron", "db_id")),
+            ("located_in", ("Neuron", "db_id"), ("BrainRegion", "name"))]
+    both = [graph[name].select(node(*x).alias("node"), node(*y).alias("next")) for name, a, b in ends for x, y in ((a, b), (b, a))]
+    edges = both[0]
+    for part in both[1:]:
+        edges = edges.unionByName(part)
+    edges.write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
+    start = graph["subject_nodes"].agg(F.min("subject_id").alias("k")).where("k is not null")
+    frontier, hops, known = start.select(node("Subject", "k").alias("node"), F.lit(None).cast(edges.schema["node"].dataType).alias("previous")), 0, None
+    while True:
+        frontier.write.parquet(f"{folder}/reached/hops={hops}")
+        last = spark.read.parquet(f"{folder}/reached/hops={hops}")
+        if last.isEmpty():
+            break
+        known = last.select("node") if known is None else known.unionByName(last.select("node"))
+        frontier = (edges.join(last.select("node"), "node").groupBy(F.col("next").alias("node")).agg(F.min("node").alias("previous"))
+                    .join(known, "node", "left_anti"))
+        hops, known = hops + 1, last.select("node")
+    return spark.read.schema(last.schema.add("hops", "integer")).parquet(f"{folder}/reached").select(
+        "node.label", "node.node_key", "hops", F.col("previous.label").alias("previous_label"), F.col("previous.node_key").alias("previous_key"))
+
+
 def graph_summary(graph: Graph) -> DataFrame:
     """Node count per label, as a one-element label list, largest first."""
     parts = [graph[name].agg(F.count(F.lit(1)).alias("count")).select(
@@ -370,6 +405,18 @@ rep AS ({_NODE_REPORT.format(sn="sn", ssn="ssn2", nn="nn2", rn="rn", hs="hs2", h
 SELECT label, node_key, out_degree, in_degree FROM rep
 """
 
+# The distances only: several nodes can be one hop nearer.
+FEWEST_HOPS_SQL = f"""
+WITH RECURSIVE {GRAPH_CTE},
+e0 AS (SELECT 'Subject' AS l, subject_id AS k, 'Session' AS m, session_id AS j FROM hs
+       UNION ALL SELECT 'Session', session_id, 'Neuron', db_id::VARCHAR FROM hn
+       UNION ALL SELECT 'Neuron', db_id::VARCHAR, 'BrainRegion', name FROM li),
+e AS (SELECT * FROM e0 UNION ALL SELECT m, j, l, k FROM e0),
+w AS (SELECT 'Subject' AS l, min(subject_id) AS k, 0 AS hops FROM sn HAVING min(subject_id) IS NOT NULL
+      UNION SELECT e.m, e.j, w.hops + 1 FROM w JOIN e ON e.l = w.l AND e.k = w.k WHERE w.hops < 12)
+SELECT l AS label, k AS node_key, min(hops)::INTEGER AS hops FROM w GROUP BY 1, 2
+"""
+
 GRAPH_SUMMARY_SQL = f"""
 WITH {GRAPH_CTE}
 SELECT * FROM (

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikeweave.functions.joins import broadcast_if_small, restrict_to
+from spikeweave.functions.joins import restrict_to
 from spikeweave.operators.guard import (
     accepted_documents, session_guard, sessions_insert, subjects_insert,
 )
@@ -86,11 +86,10 @@ def plan_batch(spark: SparkSession, listing: DataFrame, decoded: DataFrame, stor
     batch_sessions = guard.where("accepted").select("session_id")
     ukeys = unit_keys(accepted)
     kept = new_trials(trial_keys(accepted), restrict_to(stored["trials"], batch_sessions, "session_id"))
-    offsets = broadcast_if_small(file_offsets(ukeys, kept))
+    offsets = file_offsets(ukeys, kept)
     # Stored neurons of accepted sessions exist only after an interrupted load, so this
-    # key set is normally empty; it is broadcast after a count.
-    partly_stored = broadcast_if_small(
-        restrict_to(stored["neurons"].select(*NATURAL_KEYS["neurons"]), batch_sessions, "session_id").distinct())
+    # key set is normally empty; Spark picks the join by its size in bytes.
+    partly_stored = restrict_to(stored["neurons"].select(*NATURAL_KEYS["neurons"]), batch_sessions, "session_id").distinct().checkpoint()
     new_units = _without(ukeys, partly_stored, NATURAL_KEYS["neurons"])
 
     recorded = (stored["sessions"].where(F.col("nwb_asset_path").isNotNull())

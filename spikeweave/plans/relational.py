@@ -130,7 +130,7 @@ def region_spike_distribution(neurons: DataFrame) -> DataFrame:
     agg = per_neuron.groupBy("brain_region").agg(
         F.sum("n").cast("long").alias("total_spikes"),
         F.count_distinct("neuron_id").alias("n_neurons"),
-        round4(F.sum("s") / F.sum("n_valued")).alias("avg_spike_time"),
+        round4(F.try_divide(F.sum("s"), F.sum("n_valued"))).alias("avg_spike_time"),
         round4(F.min("lo")).alias("first_spike_time"),
         round4(F.max("hi")).alias("last_spike_time"),
     )

@@ -14,12 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, IDF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikeweave.plans.coding import WORD
 from spikeweave.plans.spikes import windowed_spike_counts
 
 NEIGHBOURS = 5
@@ -171,10 +172,13 @@ def stimulus_search_neurons(catalog: DataFrame, neurons: DataFrame, trials: Data
 
     One row per (trial of a top stimulus, neuron of its session) with at
     least one spike in the stimulus window.  The top list is a fixed-size
-    table, so broadcasting it is bounded by ``top``.
+    table, so broadcasting it is bounded by ``top``.  A category without
+    embeddings, or whose mean is zero, points nowhere and finds nothing.
     """
     q = query_vector(catalog, category_id)
     stimuli = usable_stimuli(catalog)
+    if not any(q):
+        q, stimuli = [1.0], stimuli.limit(0)
     qv = F.array(*[F.lit(x) for x in q])
     qn = math.sqrt(sum(x * x for x in q))
     dot = F.aggregate(F.zip_with("vec", qv, lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
@@ -193,41 +197,40 @@ def _neurons_during(best: DataFrame, neurons: DataFrame, trials: DataFrame) -> D
         F.col("external_image_file").alias("image_file"), "similarity", "trial_id", "neuron_id", "n_spikes")
 
 
-def _caption_pipeline(n_features: int) -> Pipeline:
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="\\W+", toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=n_features),
-        IDF(inputCol="_tf", outputCol="_tfidf"),
-        Normalizer(inputCol="_tfidf", outputCol="_vec", p=2.0),
-    ])
-
-
 def _caption_rows(catalog: DataFrame) -> DataFrame:
     return catalog.select("image_file", "category_id", "caption", F.coalesce("caption", F.lit("")).alias("_text"))
 
 
-def stimulus_caption_embedding(catalog: DataFrame, n_features: int = 1 << 10) -> DataFrame:
-    """TF-IDF caption vectors (hashed words, L2-normalised) so stimuli can be searched by words.
+def _caption_model(rows: DataFrame) -> PipelineModel:
+    """TF-IDF over the captions' exact words: every word has a place of its own in the vectors."""
+    words = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=WORD, gaps=False, toLowercase=True)
+    # The vocabulary is as long as the vectors that follow.
+    known = sorted(r["w"] for r in words.transform(rows).select(F.explode("_tokens").alias("w")).distinct().collect())
+    counts = CountVectorizerModel.from_vocabulary(known or [""], inputCol="_tokens", outputCol="_tf")
+    return Pipeline(stages=[words, counts, IDF(inputCol="_tf", outputCol="_tfidf"),
+                            Normalizer(inputCol="_tfidf", outputCol="_vec", p=2.0)]).fit(rows)
+
+
+def stimulus_caption_embedding(catalog: DataFrame) -> DataFrame:
+    """TF-IDF caption vectors (one value per known word, L2-normalised) so stimuli can be searched by words.
 
-    Tokens are lower-cased words; a missing caption gives an all-zero vector.
-    The IDF weights are fitted on the catalogue with Spark ML.
+    Words are runs of letters and digits in lower case; a missing caption gives an
+    all-zero vector.  The IDF weights are fitted on the catalogue with Spark ML.
     """
     rows = _caption_rows(catalog)
-    model = _caption_pipeline(n_features).fit(rows)
-    return model.transform(rows).select(
+    return _caption_model(rows).transform(rows).select(
         "image_file", "category_id", "caption", F.size("_tokens").alias("n_tokens"),
         vector_to_array("_vec").alias("embedding"))
 
 
-def search_captions(catalog: DataFrame, words: str, top: int = SEARCH_TOP, n_features: int = 1 << 10) -> DataFrame:
+def search_captions(catalog: DataFrame, words: str, top: int = SEARCH_TOP) -> DataFrame:
     """The ``top`` stimuli whose captions best match ``words`` (cosine of TF-IDF vectors).
 
-    The query text goes through the same fitted tokenizer, hashing and IDF
-    weights as the captions; stimuli sharing no word with it score 0 and
-    are left out.
+    The query text goes through the same words and weights as the captions;
+    stimuli sharing no word with it score 0 and are left out.
     """
     rows = _caption_rows(catalog)
-    model = _caption_pipeline(n_features).fit(rows)
+    model = _caption_model(rows)
     spark = catalog.sparkSession
     query = model.transform(spark.createDataFrame([(words,)], "_text string")).select(
         vector_to_array("_vec").alias("q")).first()["q"]

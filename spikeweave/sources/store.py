@@ -131,6 +131,14 @@ class Store:
             spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{self.appended_path(name, version)}/empty")
         self._publish(spark, version, {})
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Replace all rows of one table; the other tables keep their files."""
+        spark = rows.sparkSession
+        version = self._new_version(spark)
+        kept = {other: [file_location(x) for x in self.read(spark, other).inputFiles()] for other in STORED if other != name}
+        rows.select(*STORED[name].names).write.parquet(f"{self.appended_path(name, version)}/rewritten")
+        self._publish(spark, version, kept)
+
     def remove_sessions(self, spark: SparkSession, sessions: DataFrame) -> None:
         """Remove the given sessions with their neurons and trials, from all tables at once; subjects stay.
 

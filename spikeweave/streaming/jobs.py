@@ -145,7 +145,11 @@ def ingest_stream(spark: SparkSession, listing: DataFrame, source: str, store: S
     _drain(docs.writeStream.foreachBatch(land), f"{work}/checkpoint")
     if exists(spark, staging):
         arrived = spark.read.schema(RAW_SESSION).option("recursiveFileLookup", "true").parquet(staging)
-        run_load(spark, listing, arrived.dropDuplicates(["path"]), store)
+        # One delivery per path, chosen by where it landed: documents stay where they are.
+        place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+        first = arrived.select("path", place.alias("place")).groupBy("path").agg(F.min("place").alias("place"))
+        documents = arrived.withColumn("place", place).join(first.select("place"), "place", "left_semi").drop("place")
+        run_load(spark, listing, documents, store)
     return store.read(spark, "neurons").select(
         "session_id", "unit_index", "neuron_id", "brain_region", "n_spikes", "mean_firing_rate")
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql.functions import expr
 
 from spikeweave import jobs
 from spikeweave.plans.clustering import FEATURES, neuron_features
@@ -167,3 +168,26 @@ def test_caption_search_finds_matching_words(spark, sf_small):
     hits = search_captions(catalog, word, top=5).collect()
     assert hits and all(word.lower() in h["caption"].lower() for h in hits)
     assert [h["score"] for h in hits] == sorted((h["score"] for h in hits), reverse=True)
+
+
+def test_words_are_never_taken_for_each_other(spark):
+    from spikeweave.plans.stimuli import search_captions
+    words = [f"{a}{b}ü" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"] * 2
+    rows = [(f"{i}.jpg", 1, f"{w} {i}") for i, w in enumerate(words)] + [("none.jpg", 1, None)]
+    catalog = spark.createDataFrame(rows, "image_file string, category_id int, caption string")
+    assert {r["image_file"] for r in search_captions(catalog, "BCÜ").collect()} == {f"{i}.jpg" for i, w in enumerate(words) if w == "bcü"}
+    assert not search_captions(catalog, "bc").collect()
+    assert not search_captions(catalog.where("caption is null"), "bc").collect()
+
+
+def test_search_without_a_direction_finds_nothing(spark, sf_small):
+    t, catalog = jobs.stored(spark, sf_small), jobs.catalog(spark, sf_small)
+    from spikeweave.plans.stimuli import stimulus_search_neurons
+    for odd in (catalog.where("category_id != 1"), catalog.withColumn("embedding", expr("transform(embedding, x -> float(0))"))):
+        assert not stimulus_search_neurons(odd, t["neurons"], t["trials"]).collect()
+
+
+def test_region_with_null_spikes_only(spark):
+    from spikeweave.plans.relational import region_spike_distribution
+    neurons = spark.createDataFrame([(1, "CA1", [None, None])], "neuron_id long, brain_region string, spike_times array<double>")
+    assert [tuple(r) for r in region_spike_distribution(neurons).collect()] == [("CA1", 2, 1, None, None, None)]
