@@ -22,6 +22,8 @@ from .text import BASE, buffer, lower_table, mix, shingles, slices, space_words,
 BANDS = 40
 HASHES_PER_BAND = 3
 BLOCK = 4096
+# Text that a task hashes at once.
+SLICE_BYTES = 1 << 20
 # Bits of the sketch that rules out pairs without their full sets.
 SKETCH_BITS = 1024
 HUB_GROWTH = 16
@@ -86,7 +88,7 @@ def _signatures(k: int):
     def run(batches):
         rng = np.random.default_rng(17)
         factors = rng.integers(0, 1 << 31, BANDS * HASHES_PER_BAND, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             sizes, digests, bands = [], [], []
             for items in shingle_sets(batch, k):
                 sizes.append(len(items))
@@ -101,7 +103,7 @@ def _signatures(k: int):
 
 def _sets(k: int):
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             sets = list(shingle_sets(batch, k))
             digests = [set_digest(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
