@@ -89,7 +89,11 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit(docs, labels.limit(0)).intercept == 0
 
 
-def test_language_model_equals_plain_version(spark):
+@pytest.mark.parametrize("block_bytes, fan", [(language_model.BLOCK_BYTES, language_model.FAN), (400, 2)])
+def test_language_model_equals_plain_version(spark, monkeypatch, block_bytes, fan):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(language_model, "FAN", fan)
+    monkeypatch.setattr(language_model, "PARTS", 4)
     order, rng = 3, random.Random(5)
     word = lambda: "".join(rng.choice("abcdé") for _ in range(rng.randint(1, 4)))
     rows = [(i, " ".join(word() for _ in range(rng.randint(0, 30))), i % 3 > 0) for i in range(40)]
