@@ -13,8 +13,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until no edge changes: every node hangs its larger
     neighbours on its smallest neighbour, then its smaller ones and itself.
-    Each step is a partial minimum and a join, so a node with very many
-    neighbours is never gathered in one task.  Nulls and loops are ignored;
+    Each step is a partial minimum and a join with one row per node, so the
+    neighbours of a node stream through and are never held together; adaptive
+    execution splits them where they are very many.  Nulls and loops are ignored;
     no edges give no rows.
     """
     checkpoint_root(edges.sparkSession)

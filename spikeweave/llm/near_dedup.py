@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .components import connected_components
+from .filters import in_filter, slot_filter, slots
 from .text import BASE, buffer, lower_table, mix, shingles, slices, space_words, span_hashes, spans
 
 BANDS = 40
@@ -95,9 +96,9 @@ def _signatures(k: int):
                 digests.append(set_digest(items))
                 bands.append(band_keys(items, factors).view(np.int64) if len(items) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                [batch.column("doc_id"), batch.column("print"), batch.column("set"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "bands"])
+                ["doc_id", "print", "set", "n_shingles", "digest", "bands"])
     return run
 
 
@@ -105,26 +106,37 @@ def _sets(k: int):
     def run(batches):
         for batch in slices(batches, "text", SLICE_BYTES):
             sets = list(shingle_sets(batch, k))
-            digests = [set_digest(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.binary()), pa.array([sketch(s) for s in sets], pa.binary()),
+                [batch.column("set"), pa.array([sketch(s) for s in sets], pa.binary()),
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                ["digest", "sketch", "items"])
+                ["set", "sketch", "items"])
     return run
 
 
+def _possibly_in(rows: DataFrame, key: str):
+    """Arrow function: false for keys (64-bit numbers) that ``rows`` surely lack."""
+    bits = slot_filter(rows, F.xxhash64(key))
+
+    def run(hashes: pa.Array) -> pa.Array:
+        return pa.array(in_filter(bits, slots(hashes.to_numpy().view(np.uint64))))
+    test = F.arrow_udf(run, "boolean")
+    return lambda column: test(F.xxhash64(column))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Those of ``pairs`` (a, b, any others) whose full sets share ``percent`` of their union.
 
     The pairs are written to ``folder`` first: Spark then knows their size, and
     where they are few it moves them to the sets and not the sets to them.
+    Sets without a pair stay where they are.
     """
     pairs.write.parquet(folder)
     pairs = pairs.sparkSession.read.parquet(folder)
-    hubs = sets.join(pairs.select(F.col("a").alias("digest")).distinct(), "digest", "left_semi")
+    hubs = sets.where(_possibly_in(pairs, "a")("set")).join(pairs.select(F.col("a").alias("set")).distinct(), "set", "left_semi")
+    others = sets.where(_possibly_in(pairs, "b")("set"))
     common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.select(F.col("digest").alias("b"), F.col("items").alias("y")), "b")
-            .join(hubs.select(F.col("digest").alias("a"), F.col("items").alias("x")), "a")
+    return (pairs.join(others.select(F.col("set").alias("b"), F.col("items").alias("y")), "b")
+            .join(hubs.select(F.col("set").alias("a"), F.col("items").alias("x")), "a")
             .where(common * 100 >= (F.size("x") + F.size("y") - common) * percent))
 
 
@@ -167,14 +179,14 @@ def _by_rare_shingles(live: DataFrame, sets: DataFrame, percent: int) -> DataFra
     low = (sizes.join(sizes.select("band", F.col("least").alias("from"), F.col("most").alias("to")), "band")
            .where(F.col("to") * 100 >= F.col("least") * percent).groupBy("band", "size")
            .agg(F.min(F.greatest("from", F.floor(F.col("least") * percent / 100))).alias("low")))
-    members = live.join(low, ["band", "size"]).groupBy("digest").agg(
+    members = live.join(low, ["band", "size"]).groupBy("set").agg(
         F.min("n").alias("n"), F.min("component").alias("component"), F.min("low").alias("low"))
-    members = members.join(sets.select("digest", "items"), "digest").checkpoint()
+    members = members.join(sets.select("set", "items"), "set").checkpoint()
     counts = np.zeros(SLOTS, np.int64)
     for slot, n in (members.select("items").mapInArrow(_slot_counts, "slot long, n long")
                     .groupBy("slot").agg(F.sum("n")).toLocalIterator()):
         counts[slot] = n
-    rare = members.select(F.explode(_rarest(counts, percent)("items", "low")).alias("band"), "digest", "n", "component")
+    rare = members.select(F.explode(_rarest(counts, percent)("items", "low")).alias("band"), "set", "n", "component")
     mixed = rare.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     return rare.join(mixed.select("band"), "band")
 
@@ -186,7 +198,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     parted by white space, A-Z lower-cased) share at least ``percent`` of
     their union.  ``component_id`` is the smallest id that links lead to, and
     only that document is ``kept``.  Texts without words, null texts and rows
-    without an id are linked with nothing and kept.  Rows that repeat an id
+    without an id are linked with nothing and kept.  Ids may have any type that has an order.  Rows that repeat an id
     share its component.  Extra columns are ignored; no rows give no rows.
 
     Equal sets count once.  In every band bucket one member, the hub, is
@@ -199,22 +211,28 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-dedup")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    texts.mapInArrow(_signatures(k), "doc_id long, n_shingles long, digest binary, bands array<long>") \
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("print"))
+    texts.withColumn("set", F.monotonically_increasing_id()) \
+        .mapInArrow(_signatures(k), f"doc_id {kind}, print long, set long, n_shingles long, digest binary, bands array<long>") \
         .write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
+    # Equal sets go by the number of one row that has the smallest id among them.
     full = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = full.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    firsts = full.join(classes, (full.digest == classes.digest) & (full.doc_id == classes["first"]), "left_semi")
-    buckets = firsts.dropDuplicates(["digest"]).select(
-        "digest", F.col("doc_id").alias("component"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    full.groupBy("digest").agg(F.min(F.struct("doc_id", "set", "print")).alias("least")) \
+        .select("digest", F.col("least.doc_id").alias("first"), "least.set", "least.print").write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
+    buckets = full.join(classes.select("set"), "set", "left_semi").select(
+        "set", F.col("doc_id").alias("component"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
     buckets.join(shared, "band").write.parquet(f"{folder}/buckets")
     live = spark.read.parquet(f"{folder}/buckets")
-    texts.join(live.select(F.col("component").alias("doc_id")).distinct(), "doc_id", "left_semi") \
-        .mapInArrow(_sets(k), "digest binary, sketch binary, items array<long>").write.parquet(f"{folder}/sets")
+    compared = classes.join(live.select("set").distinct(), "set", "left_semi").withColumnRenamed("first", "doc_id")
+    # One id may have several texts, and one text several rows.
+    texts.where(_possibly_in(live, "component")("doc_id")).dropDuplicates(["doc_id", "print"]) \
+        .join(compared.drop("digest"), ["doc_id", "print"]).mapInArrow(_sets(k), "set long, sketch binary, items array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    sketches = sets.select("digest", "sketch").dropDuplicates(["digest"])
+    sketches = sets.select("set", "sketch")
     labels, hubs_per_bucket = None, 1
     while True:
         mixed = live.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")) \
@@ -224,14 +242,14 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
             break
         if hubs_per_bucket == HUB_GROWTH:
             live = _by_rare_shingles(live, sets, percent).checkpoint()
-        part = F.pmod(F.xxhash64("digest"), F.lit(hubs_per_bucket))
-        hubs = live.groupBy("band", part.alias("part")).agg(F.min(F.struct("digest", "n", "component")).alias("hub")) \
+        part = F.pmod(F.xxhash64("set"), F.lit(hubs_per_bucket))
+        hubs = live.groupBy("band", part.alias("part")).agg(F.min(F.struct("set", "n", "component")).alias("hub")) \
             .select("band", "hub.*")
-        met = hubs.join(sketches, "digest").select("band", F.struct("digest", "n", "component", "sketch").alias("hub"))
-        pairs = (live.join(sketches, "digest").join(met, "band").where(F.col("component") != F.col("hub.component"))
+        met = hubs.join(sketches, "set").select("band", F.struct("set", "n", "component", "sketch").alias("hub"))
+        pairs = (live.join(sketches, "set").join(met, "band").where(F.col("component") != F.col("hub.component"))
                  .where(F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent)
                  .where(_may_link(percent)("n", "sketch", "hub.n", "hub.sketch"))
-                 .select(F.col("hub.digest").alias("a"), F.col("digest").alias("b"),
+                 .select(F.col("hub.set").alias("a"), F.col("set").alias("b"),
                          F.col("hub.component").alias("ca"), F.col("component").alias("cb")).distinct())
         links = _linked(pairs, sets, percent, f"{folder}/pairs{hubs_per_bucket}").select(
             F.col("ca").alias("a"), F.col("cb").alias("b"))
@@ -245,7 +263,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         if labels is not None:
             fresh = relabel(labels).unionByName(fresh.join(labels, "doc_id", "left_anti"))
         labels = fresh.checkpoint()
-        live = relabel(live.join(hubs.select("band", "digest"), ["band", "digest"], "left_anti"))
+        live = relabel(live.join(hubs.select("band", "set"), ["band", "set"], "left_anti"))
         hubs_per_bucket *= HUB_GROWTH
     member = classes
     if labels is not None:

@@ -68,6 +68,13 @@ def test_near_copies_of_all_texts_under_one_id(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 9: 9}
 
 
+def test_near_copies_with_text_ids(spark):
+    words = " ".join(f"w{i}" for i in range(40))
+    rows = [("doc-b", words), ("doc-a", words + " end"), ("doc-c", "other words"), ("doc-a", words + " end")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id string, text string"), k=2).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [("doc-a", "doc-a"), ("doc-a", "doc-a"), ("doc-b", "doc-a"), ("doc-c", "doc-c")]
+
+
 def test_copies_changed_more_and_more_equal_brute_force(spark):
     """One text in 250 versions, from hardly changed to too changed for a link, of several lengths."""
     rng = random.Random(5)
