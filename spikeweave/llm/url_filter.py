@@ -3,6 +3,8 @@
 Hosts join words without spaces ("freebets").  A unigram Viterbi search splits
 them into the words that pages use most, and a multinomial naive Bayes model,
 trained on the urls that the rules decide, judges all others by those words.
+It learns nothing from the part of a url that made a rule fit, or it would only
+repeat the rules.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from ..session import new_run_dir
 LONGEST_WORD = 20
 TOKEN_BITS = 18
 SALTS = 16
-MARKUP = re.compile(rb"<script.*?</script>|<style.*?</style>|<[^>]*>", re.S)
 LETTERS = re.compile(rb"[a-z]+")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -44,6 +45,24 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return rule, verdict
 
 
+def without_markup(page: bytes) -> bytes:
+    """``page`` with tags, scripts and styles as spaces, in one pass; what is never closed stays."""
+    ends = {b"<script": b"</script>", b"<style": b"</style>"}
+    last = {start: page.rfind(end) for start, end in ends.items()}
+    parts, at, final = [], 0, page.rfind(b">")
+    while at <= final:
+        start = page.find(b"<", at, final)
+        if start < 0:
+            break
+        parts.append(page[at:start])
+        end = b">"
+        for name in ends:
+            if last[name] > start and page.startswith(name, start):
+                end = ends[name]
+        at = page.find(end, start) + len(end)
+    return b" ".join([*parts, page[at:]])
+
+
 def _count_words(batches):
     """Words of HTML pages outside markup, counted per task."""
     counts = Counter()
@@ -52,7 +71,7 @@ def _count_words(batches):
     for batch in batches:
         for page in batch.column("html"):
             if page.is_valid:
-                counts.update(LETTERS.findall(MARKUP.sub(b" ", page.as_buffer().to_pybytes()).lower()))
+                counts.update(LETTERS.findall(without_markup(page.as_buffer().to_pybytes()).lower()))
         if len(counts) > 500_000:
             yield rows()
             counts.clear()
@@ -116,13 +135,17 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     urls = spark.read.parquet(f"{folder}/urls")
     pages.select(F.col("html").cast("binary").alias("html")).mapInArrow(_count_words, "word string, n long") \
         .groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
-    segment_hosts(urls.select("host").distinct(), spark.read.parquet(f"{folder}/words")).write.parquet(f"{folder}/hosts")
+    # What is left of a ruled url beside its rule.
+    domain = F.length(F.substring_index("rule", "/", 1))
+    ruled = urls.where("ruled is not null").select(
+        "ruled", F.substr("host", F.lit(1), F.length("host") - domain).alias("host"),
+        F.substr("path", F.length("rule") - domain + 1).alias("path"))
+    segment_hosts(urls.select("host").union(ruled.select("host")).distinct(), spark.read.parquet(f"{folder}/words")).write.parquet(f"{folder}/hosts")
     hosts = spark.read.parquet(f"{folder}/hosts")
     # Numbers in paths are one token; buckets bound the model whatever the urls hold.
     path_tokens = F.regexp_extract_all(F.regexp_replace(F.translate("path", UPPER, LOWER), "[0-9]+", "0"),
                                        F.lit("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"), F.lit(0))
     bucket = lambda token: F.pmod(F.xxhash64(token), F.lit(1 << TOKEN_BITS)).cast("int")
-    ruled = urls.where("ruled is not null")
     seen = (ruled.groupBy("host", "ruled").agg(F.count(F.lit(1)).alias("n")).join(hosts, "host")
             .select("ruled", "n", F.explode("words").alias("token"))
             .unionByName(ruled.select("ruled", F.lit(1).cast("long").alias("n"), F.explode(path_tokens).alias("token"))))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import random
+import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -56,3 +59,26 @@ def test_verdicts(spark):
     assert [got[i]["verdict"] for i in (1, 3, 4, 5, 6)] == ["block", "allow", "allow", "allow", "block"]
     assert got[6]["words"] == ["free", "bets", "org"]
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_markup_goes_in_one_pass():
+    rng = random.Random(3)
+    plain = re.compile(rb"<script.*?</script>|<style.*?</style>|<[^>]*>", re.S)
+    for _ in range(3000):
+        page = b"".join(rng.choice([b"<", b">", b"a", b"\n", b"<script", b"</script>", b"<style", b"</style>", b"<p>"]) for _ in range(rng.randint(0, 14)))
+        assert url_filter.without_markup(page) == plain.sub(b" ", page), page
+    start = time.monotonic()
+    for piece in (b"<", b"<script", b"<style>", b"<script></style>"):
+        url_filter.without_markup(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - start < 20
+
+
+def test_the_fitting_part_of_a_ruled_url_is_no_evidence(spark):
+    """Every ruled ``.net`` page is blocked, yet other ``.net`` pages are judged by their own words."""
+    html = "<p>free bets daily news</p>"
+    urls = [f"http://freebets.net/es/{i}" for i in range(20)] + [f"http://dailynews.com/{i}" for i in range(20)]
+    urls += ["http://dailynews.net/1", "http://freebets.org/1"]
+    pages = spark.createDataFrame([(i, u, html) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {r["page_id"]: r for r in url_filter.judge_urls(pages, {"com/": "allow", "net/es/": "block"}).collect()}
+    assert [(got[i]["rule"], got[i]["verdict"]) for i in (40, 41)] == [(None, "allow"), (None, "block")]
+    assert got[40]["words"][:2] == ["daily", "news"]
