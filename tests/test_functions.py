@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikeweave.functions import utc_text, first_location, firing_rate, nan_to_null, round4, whole_int
+from spikeweave.functions.arrays import onset_bin_counts
 
 
 def _one(spark, expr, schema, values):
@@ -58,3 +59,14 @@ def test_utc_text_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tuple(row) == ("2020-01-01 02:00:00", "2020-01", "1969-12-31 23:59:59", None)
+
+
+def test_onset_bins_are_summed_per_group_of_onsets(spark):
+    nan = float("nan")
+    rows = [([3.05, 1.0, None, 1.25, nan], [[1.0, 3.0, 1.0], [], [2.5]]), (None, [[1.0]]), ([0.5], [])]
+    df = spark.createDataFrame(rows, "s array<double>, o array<array<double>>").coalesce(1)
+    first, no_spikes, no_onsets = [r[0] for r in df.select(onset_bin_counts("s", "o")).collect()]
+    filled = [{i - 5: n for i, n in enumerate(bins) if n} for bins in first]
+    assert filled == [{0: 3, 2: 2}, {}, {5: 1}]
+    assert [len(bins) for bins in first] == [20, 20, 20]
+    assert no_spikes == [[0] * 20] and no_onsets == []
