@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .text import buffer, lower_table, mix, space_words, span_hashes, spans
+from .text import buffer, distinct, lower_table, mix, places, space_words, span_hashes, spans
 
 ORDER = 5
 BLOCK_BYTES = 12 << 20
@@ -125,7 +125,7 @@ def _count_block(order: int, parts: int):
         train = table.column("train").to_numpy(zero_copy_only=False)
         rows = []
         for kind, (found, edges) in text_keys(_chunk(table, "text"), order).items():
-            keys = np.unique(found)
+            keys = distinct(found)
             n = np.zeros(len(keys), np.int64)
             learnt, counts = np.unique(found[np.repeat(train, np.diff(edges))], return_counts=True)
             n[np.searchsorted(keys, learnt)] = counts
@@ -273,11 +273,11 @@ def score_texts(docs: DataFrame, train: str = "train", order: int = ORDER) -> Da
         table = group.combine_chunks()
         runs, sums = dict(zip(priced.column("part").to_pylist(), priced.column("prices").to_pylist())), {}
         for kind, (found, edges) in text_keys(_chunk(table, "text"), order).items():
-            keys = np.unique(found)
+            keys = distinct(found)
             where, part = by_part(keys, kind, parts)
             values = np.empty(len(keys), value_type(kind * parts))
             values[where] = np.concatenate([unpack(runs[p], values.dtype) for p in np.unique(part).tolist()])
-            sums[kind] = values[np.searchsorted(keys, found)], edges
+            sums[kind] = values[places(keys, found)], edges
         strings, edges = sums[STRINGS]
         counts, at = sums[WORDS]
         base = np.log10((counts + 1) / (n_all + n_kinds + 1))

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
 SPAN_BYTES = 1 << 17
+# Values looked up at once, so that they stay in the processor's cache.
+LOOKUPS = 1 << 16
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE_BASE = pow(BASE, -1, 1 << 64)
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
@@ -51,6 +53,34 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; a plain sort is several times faster than the hash table of ``np.unique``."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
+def places(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Place of every value among the sorted distinct ``keys``, which hold them all.
+
+    A table by hash finds nearly all of them at once, and a binary search
+    those whose slot went to another key.
+    """
+    bits = len(keys).bit_length() + 2
+    shift = np.uint64(64 - bits)
+    table = np.zeros(1 << bits, np.int32)
+    table[mix(keys) >> shift] = np.arange(len(keys))
+    out = np.empty(len(values), np.int32)
+    for i in range(0, len(values), LOOKUPS):
+        some = values[i:i + LOOKUPS]
+        at = table[mix(some) >> shift]
+        other = np.flatnonzero(keys[at] != some)
+        at[other] = np.searchsorted(keys, some[other])
+        out[i:i + LOOKUPS] = at
+    return out
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of rows with about ``size`` bytes of text each."""
     for batch in batches:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikeweave.llm import language_model, pieces, token_counts, toxicity
+from spikeweave.llm.text import distinct, places
 
 DOCS = "doc_id long, text string, score string"
 
@@ -132,6 +133,14 @@ def test_language_model_equals_plain_version(spark, monkeypatch, block_bytes, fa
     assert language_model.score_texts(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [0, 1, 5, 200_000])
+def test_keys_and_their_places_equal_numpy(n):
+    values = np.random.default_rng(n).integers(0, 1 + n // 4, n).astype(np.uint64) << np.uint64(16)
+    keys = distinct(values)
+    assert (keys == np.unique(values)).all()
+    assert (places(keys, values) == np.searchsorted(keys, values)).all()
+
+
 def test_language_model_tells_texts_apart_by_five_bytes(spark):
     # Made-up words: only the fifth byte before the last one tells which byte follows.
     rows = [(i, "xabcdy" if i % 2 else "zabcdw", True) for i in range(20)] + [(20, "xabcdy", False), (21, "xabcdw", False)]
