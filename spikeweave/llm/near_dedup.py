@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..session import new_run_dir
 from .components import connected_components
 from .filters import in_filter, slot_filter, slots
-from .text import BASE, buffer, lower_table, mix, shingles, slices, space_words, span_hashes, spans
+from .text import BASE, buffer, distinct, lower_table, mix, shingles, slices, space_words, span_hashes, spans
 
 BANDS = 40
 HASHES_PER_BAND = 3
@@ -40,7 +40,7 @@ def shingle_sets(batch: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
     starts, ends, rows = spans(data, offsets, space_words())
     words = span_hashes(data, starts, ends)
     for a, b in zip(rows[:-1], rows[1:]):
-        yield np.unique(shingles(words[a:b], min(k, b - a)) if b > a else words[:0])
+        yield distinct(shingles(words[a:b], min(k, b - a)) if b > a else words[:0])
 
 
 def band_keys(items: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -222,10 +222,11 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     full.groupBy("digest").agg(F.min(F.struct("doc_id", "set", "print")).alias("least")) \
         .select("digest", F.col("least.doc_id").alias("first"), "least.set", "least.print").write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    buckets = full.join(classes.select("set"), "set", "left_semi").select(
-        "set", F.col("doc_id").alias("component"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    buckets = full.join(classes.select("set"), "set", "left_semi").select("set", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
-    buckets.join(shared, "band").write.parquet(f"{folder}/buckets")
+    # Most bands have one member, so ids and sizes join only what is left.
+    (buckets.join(shared, "band")
+     .join(full.select("set", F.col("doc_id").alias("component"), F.col("n_shingles").alias("n")), "set").write.parquet(f"{folder}/buckets"))
     live = spark.read.parquet(f"{folder}/buckets")
     compared = classes.join(live.select("set").distinct(), "set", "left_semi").withColumnRenamed("first", "doc_id")
     # One id may have several texts, and one text several rows.
