@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from ..operators.ids import prefix_offsets
 from ..session import new_run_dir
 from .filters import in_filter, slot_filter, slots
-from .text import BASE, INVERSE_BASE, mix, powers
+from .text import BASE, INVERSE_BASE, distinct, mix, powers, slices
 
 MIN_WORDS = 25
 DOC = ["doc_id", "text_hash"]
+# Text whose sentences a task holds at once.
+SLICE_BYTES = 1 << 20
 # Lower bits of a sentence's place in the corpus; the upper ones number its document.
 PLACE_BITS = 28
 # Per text: a digest, its sentences' hashes, and its runs: first sentence, length, hash, and the hashes that repeat in the text.
@@ -54,7 +56,7 @@ def shortest_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.nda
     starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
     onward, back = ends < len(total), starts >= 0
     runs = np.concatenate([here[onward] << 32 | (ends - here)[onward], starts[back] << 32 | (here + 1 - starts)[back]])
-    runs = np.unique(runs)
+    runs = distinct(runs)
     return runs >> 32, runs & 0xFFFFFFFF
 
 
@@ -68,7 +70,7 @@ def run_hashes(sentences: np.ndarray, first: np.ndarray, size: np.ndarray) -> np
 def _sentence_sequences(min_words: int):
     """SEQUENCES of every text; null if it has too few words for a run."""
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches, "text", SLICE_BYTES):
             columns = {name: [] for name in SEQUENCES}
             for text in batch.column("text"):
                 kept = [x.strip() for line in text.as_buffer().to_pybytes().split(b"\n") for x in sentences(line)]
