@@ -1,14 +1,12 @@
 """Removal of repeated runs of sentences, by a suffix array over the documents' sentence sequences.
 
 A sentence ends at a line break or at an end mark with white space behind it,
-so passages are found inside long lines too.  Suffixes that start with a
-repeated sentence are ranked by their first sentence, then by prefix doubling:
-the rank by ``2n`` sentences comes from the ranks by ``n`` sentences at a
-position and ``n`` sentences further on.  Suffixes of equal rank are an
-interval of the suffix array whose common prefix has at least that many
-sentences.  Its first member in the corpus is the original and the later ones
-are copies.  Runs whose hash occurs only once are no repeats, so their
-suffixes are never ranked.
+so passages are found inside long lines too.  A suffix starts at every
+sentence and counts as far as its shortest runs of enough words reach.
+Suffixes are sorted by their first sentence, then by the whole run, then by
+their place in the corpus, so those that start with the same run are an
+interval of the suffix array.  Its first member is the original and the later
+ones are copies.  An interval may span many tasks, however often a run occurs.
 """
 
 from __future__ import annotations
@@ -19,10 +17,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ids import prefix_offsets
 from ..session import new_run_dir
 from .filters import in_filter, slot_filter, slots
 from .text import BASE, INVERSE_BASE, distinct, mix, powers, slices
@@ -31,30 +30,30 @@ MIN_WORDS = 25
 DOC = ["doc_id", "text_hash"]
 # Text whose sentences a task holds at once.
 SLICE_BYTES = 1 << 20
-# Lower bits of a sentence's place in the corpus; the upper ones number its document.
-PLACE_BITS = 28
-# Per text: a digest, its sentences' hashes, and its runs: first sentence, length, hash, and the hashes that repeat in the text.
-SEQUENCES = {"digest": pa.binary(), "sentences": pa.list_(pa.int64()), "first": pa.list_(pa.int32()), "size": pa.list_(pa.int32()),
-             "run": pa.list_(pa.int64()), "again": pa.list_(pa.int64())}
-# An end mark, closing quotes or brackets, and white space; or a full-width end mark.
-SENTENCE_END = re.compile(rb"""[.!?](?:["')\]]|\xe2\x80[\x99\x9d]|\xc2\xbb)*\s+|\xe3\x80\x82\s*|\xef\xbc[\x81\x9f]\s*""")
+# Sentences that go are marked in blocks of this many bits.
+BLOCK = 64
+# A line break; an end mark, closing quotes or brackets, and white space; or a full-width end mark.
+# All start with one set of bytes, which the search skips to.
+SENTENCE_END = re.compile(rb"""[\n.!?\xe3\xef](?:(?<=\n)|(?<=[.!?])(?:["')\]]|\xe2\x80[\x99\x9d]|\xc2\xbb)*\s+"""
+                          rb"""|(?<=\xe3)\x80\x82\s*|(?<=\xef)\xbc[\x81\x9f]\s*)""")
 
 
-def sentences(line: bytes) -> list[bytes]:
-    """The sentences of a line, each with the white space behind it; a blank line has none."""
-    if not line.strip():
-        return []
-    cuts = [0, *(m.end() for m in SENTENCE_END.finditer(line)), len(line)]
-    return [line[a:b] for a, b in pairwise(cuts) if a < b]
+def sentences(text: bytes) -> list[bytes]:
+    """The sentences of a text or line, each with the white space behind it; blank lines have none."""
+    cuts = [0, *(m.end() for m in SENTENCE_END.finditer(text)), len(text)]
+    return [x for a, b in pairwise(cuts) if (x := text[a:b]) and not x.isspace()]
 
 
-def shortest_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First sentences and lengths of the shortest runs of ``min_words`` words from and to each sentence."""
+def shortest_runs(words: np.ndarray, low: np.ndarray, high: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First sentences and lengths of the shortest runs of ``min_words`` words from and to each sentence.
+
+    A sentence's text reaches from sentence ``low`` to before ``high``.
+    """
     total = np.cumsum(np.append(0, words))
     here = np.arange(len(words))
     ends = np.searchsorted(total, total[:-1] + min_words)
     starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-    onward, back = ends < len(total), starts >= 0
+    onward, back = ends <= high, starts >= low
     runs = np.concatenate([here[onward] << 32 | (ends - here)[onward], starts[back] << 32 | (here + 1 - starts)[back]])
     runs = distinct(runs)
     return runs >> 32, runs & 0xFFFFFFFF
@@ -67,78 +66,89 @@ def run_hashes(sentences: np.ndarray, first: np.ndarray, size: np.ndarray) -> np
     return mix((total[first + size] - total[first]) * powers(INVERSE_BASE, n)[first] + size.astype(np.uint64))
 
 
-def _sentence_sequences(min_words: int):
-    """SEQUENCES of every text; null if it has too few words for a run."""
+def _suffixes(min_words: int):
+    """Suffixes of every text: hashes of their first sentence and of a run, and the run's first sentence and length."""
     def run(batches):
         for batch in slices(batches, "text", SLICE_BYTES):
-            columns = {name: [] for name in SEQUENCES}
+            kept, edges = [], [0]
             for text in batch.column("text"):
-                kept = [x.strip() for line in text.as_buffer().to_pybytes().split(b"\n") for x in sentences(line)]
-                words = np.array([len(x.split()) for x in kept], np.int64)
-                row = [None] * len(SEQUENCES)
-                if words.sum() >= min_words:
-                    hashes = b"".join(hashlib.blake2b(x, digest_size=8).digest() for x in kept)
-                    keys = np.frombuffer(hashes, np.uint64)
-                    first, size = shortest_runs(words, min_words)
-                    runs = run_hashes(keys, first, size).view(np.int64)
-                    found, counts = np.unique(runs, return_counts=True)
-                    row = [hashlib.blake2b(hashes, digest_size=16).digest(), keys.view(np.int64), first.astype(np.int32),
-                           size.astype(np.int32), runs, found[counts > 1]]
-                for column, value in zip(columns.values(), row):
-                    column.append(value)
+                kept += [x.strip() for x in sentences(text.as_buffer().to_pybytes())]
+                edges.append(len(kept))
+            words = np.array([len(x.split()) for x in kept], np.int64)
+            keys = np.frombuffer(b"".join(hashlib.blake2b(x, digest_size=8).digest() for x in kept), np.uint64)
+            edges = np.array(edges)
+            row = np.repeat(np.arange(batch.num_rows), np.diff(edges))
+            first, size = shortest_runs(words, edges[row], edges[row + 1], min_words)
+            row = row[first]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(v, SEQUENCES[name]) for name, v in columns.items())],
-                names=[*DOC, *SEQUENCES])
+                [pa.array(keys[first].view(np.int64)), pa.array(run_hashes(keys, first, size).view(np.int64)),
+                 *(batch.column(c).take(pa.array(row)) for c in DOC),
+                 pa.array((first - edges[row]).astype(np.int32)), pa.array(size.astype(np.int32))],
+                names=["sentence", "run", *DOC, "i", "size"])
     return run
 
 
-def _maybe_repeated(bits: np.ndarray):
-    """Per text, if any: the runs that the filter of repeated hashes lets through, and the sentences in them."""
-    def run(batches):
-        for batch in batches:
-            rows, columns = [], [[], [], [], []]
-            for i in range(batch.num_rows):
-                keys, first, size, hashes = (batch.column(c)[i].values.to_numpy() for c in ("sentences", "first", "size", "run"))
-                kept = in_filter(bits, slots(hashes.view(np.uint64)))
-                if kept.any():
-                    first, size = first[kept], size[kept]
-                    depth = np.zeros(len(keys) + 1, np.int64)
-                    np.add.at(depth, first, 1)
-                    np.add.at(depth, first + size, -1)
-                    covered = np.flatnonzero(np.cumsum(depth)[:-1]).astype(np.int32)
-                    rows.append(i)
-                    for column, value in zip(columns, (first, size, covered, keys[covered])):
-                        column.append(value)
-            kinds = [pa.int32(), pa.int32(), pa.int32(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(rows, pa.int64())) for c in DOC), *(pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds))],
-                names=[*DOC, "first", "size", "covered", "key"])
-    return run
+def _marks(rows: pa.Table, start: np.ndarray, end: np.ndarray) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """Blocks of sentences that the runs from ``start`` to before ``end`` touch: their rows, numbers and bits."""
+    low = start // BLOCK
+    count = np.maximum((end - 1) // BLOCK - low + 1, 0) * (start < end)
+    at = np.repeat(np.arange(len(start)), count)
+    block = low[at] + np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
+    ones = np.uint64(0xFFFFFFFFFFFFFFFF)
+    above = ones << np.maximum(start[at] - block * BLOCK, 0).astype(np.uint64)
+    below = ones >> np.maximum((block + 1) * BLOCK - end[at], 0).astype(np.uint64)
+    return rows.take(pa.array(at)), block.astype(np.int32), (above & below).view(np.int64)
 
 
-def _ranks(at: DataFrame, longest: int, folder: str) -> list[DataFrame]:
-    """Suffix ranks by 1, 2, 4, ... sentences up to ``longest``, from the sentences ``at`` (pos, key); kept in ``folder``.
+def _copies(batches):
+    """Marks of all later copies, from sorted suffixes.
 
-    Suffixes without an equal are left out.
+    An interval may have begun in an earlier task.  What the first document of
+    a task loses in that case comes with the task's number, and so does the
+    run, without a document, that a task ends with.
     """
-    levels, reach = [], 1
-    while True:
-        shared = at.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        order = prefix_offsets(shared, "key", ["n"]).select("key", F.col("n_offset").alias("rank"))
-        at.join(order, "key").select("pos", "rank").write.parquet(f"{folder}/ranks{reach}")
-        levels.append(at.sparkSession.read.parquet(f"{folder}/ranks{reach}"))
-        if reach * 2 > longest:
-            return levels
-        further = levels[-1].select((F.col("pos") - reach).alias("pos"), F.col("rank").alias("next"))
-        at = levels[-1].join(further, "pos").select("pos", F.struct("rank", "next").alias("key"))
-        reach *= 2
+    task, opening, carry = TaskContext.get().partitionId(), True, None
+
+    def marked(rows: pa.Table, start: np.ndarray, end: np.ndarray, number: int | None) -> pa.RecordBatch:
+        rows, block, bits = _marks(rows, start, end)
+        ids, texts, *hashes = (rows.column(c).combine_chunks() for c in (*DOC, "sentence", "run"))
+        if number is None:
+            hashes = [pa.nulls(len(block), pa.int64())] * 2
+        return pa.RecordBatch.from_arrays(
+            [ids, texts, *hashes, pa.array(block), pa.array(bits), pa.array([number] * len(block), pa.int32())],
+            names=[*DOC, "sentence", "run", "block", "bits", "task"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        # Row 0 is the first member of the interval that the last batch ended in.
+        rows = pa.Table.from_batches([batch.slice(0, 1) if carry is None else carry, batch]).combine_chunks()
+        sentence, run, text, i, size = (rows.column(c).to_numpy() for c in ("sentence", "run", "text_hash", "i", "size"))
+        fresh = np.append(True, (sentence[1:] != sentence[:-1]) | (run[1:] != run[:-1]))
+        original = np.maximum.accumulate(np.where(fresh, np.arange(len(i)), 0))
+        ids = rows.column("doc_id")
+        same = (text == text[original]) & pc.equal(ids, ids.take(pa.array(original))).to_numpy()
+        # A run that overlaps its own original starts behind it.
+        start, end = np.where(same, np.maximum(i, i[original] + size), i), i + size
+        later = np.flatnonzero(~same | (i > i[original]))
+        yield marked(rows.take(pa.array(later)), start[later], end[later], None)
+        if opening:
+            own = np.flatnonzero((original == 0) & same)
+            yield marked(rows.take(pa.array(own)), i[own], end[own], task)
+            opening = not fresh[1:].any() and bool(same[-1])
+        carry = rows.slice(int(original[-1]), 1).to_batches()[0]
+    if carry is not None:
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, carry.column("doc_id").type), pa.nulls(1, pa.int64()), carry.column("sentence"), carry.column("run"),
+             pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.array([task], pa.int32())],
+            names=[*DOC, "sentence", "run", "block", "bits", "task"])
 
 
 def repeated_sentences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Sentences of ``docs`` (doc_id, text) that lie in a later copy of a run of at least ``min_words`` words.
 
-    Returns ``doc_id``, ``text_hash``, ``whole`` (all sentences go) and
-    ``gone``, the numbers of the sentences in the text.  Sentences are equal
+    Returns ``doc_id``, ``text_hash`` and ``gone``, bits in blocks of 64 that
+    mark the sentences by their numbers in the text.  Sentences are equal
     when they are after trimming.  The earliest run, by doc_id and sentence,
     stays.
     """
@@ -146,54 +156,20 @@ def repeated_sentences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     folder, id_type = new_run_dir(spark, "line-dedup"), docs.schema["doc_id"].dataType.simpleString()
     (docs.where("doc_id is not null and text is not null")
      .select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-     .mapInArrow(_sentence_sequences(min_words), f"doc_id {id_type}, text_hash long, digest binary, sentences array<long>, "
-                 "first array<int>, size array<int>, run array<long>, again array<long>")
-     .where("digest is not null").write.parquet(f"{folder}/sequences"))
-    sequences = spark.read.parquet(f"{folder}/sequences")
-    # Equal documents are one run each: the first stands for all, the others go whole.
-    firsts = sequences.groupBy("digest").agg(F.min(F.struct(*DOC)).alias("doc")).select("doc")
-    whole = sequences.select(*DOC).distinct().join(firsts.select("doc.*"), DOC, "left_anti")
-    # Documents are numbered in order of their ids, so that one number places a sentence in the corpus.
-    (prefix_offsets(firsts.withColumn("one", F.lit(1)), "doc", ["one"]).select("doc.*", F.col("one_offset").alias("number"))
-     .write.parquet(f"{folder}/numbers"))
-    numbers = spark.read.parquet(f"{folder}/numbers")
-    # A run repeats if two different texts have it, or one has it twice.
-    apart = (sequences.select(F.xxhash64("digest").alias("text"), F.explode("run").alias("run")).groupBy("run")
-             .agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low < high").select("run"))
-    repeated = slot_filter(apart.unionByName(sequences.select(F.explode("again").alias("run"))), F.col("run"))
-    (sequences.mapInArrow(_maybe_repeated(repeated), f"doc_id {id_type}, text_hash long, first array<int>, size array<int>, "
-                          "covered array<int>, key array<long>")
-     .join(numbers, DOC).dropDuplicates(["number"]).write.parquet(f"{folder}/runs"))
-    runs = spark.read.parquet(f"{folder}/runs")
-
-    def placed(i: str, value: str, name: str) -> DataFrame:
-        pairs = runs.select("number", F.inline(F.arrays_zip(F.col(i).alias("i"), F.col(value).alias(name))))
-        return pairs.select((F.shiftleft("number", PLACE_BITS) + F.col("i")).alias("pos"), name)
-
-    windows = placed("first", "size", "m")
-    longest = runs.agg(F.max(F.array_max("size"))).first()[0] or 1
-    named = None
-    for level, ranks in enumerate(_ranks(placed("covered", "key", "key"), longest, folder)):
-        reach = 1 << level
-        sized = windows.where((F.col("m") >= reach) & (F.col("m") < 2 * reach))
-        # Two overlapping prefixes of this many sentences cover the run.
-        both = (sized.join(ranks, "pos").withColumn("pos2", F.col("pos") + F.col("m") - reach)
-                .join(ranks.select(F.col("pos").alias("pos2"), F.col("rank").alias("rank2")), "pos2")
-                .select("pos", "m", "rank", "rank2"))
-        named = both if named is None else named.unionByName(both)
-    named.write.parquet(f"{folder}/named")
-    named, run = spark.read.parquet(f"{folder}/named"), ["m", "rank", "rank2"]
-    first = named.groupBy(*run).agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = named.join(first, run).where("pos > first")
-    # A run that overlaps its own original starts behind it.
-    same = F.shiftright("pos", PLACE_BITS) == F.shiftright("first", PLACE_BITS)
-    start = F.when(same, F.greatest("pos", F.col("first") + F.col("m"))).otherwise(F.col("pos"))
-    sentence = F.col("pos").bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
-    gone = (later.select(F.explode(F.sequence(start, F.col("pos") + F.col("m") - 1)).alias("pos"))
-            .groupBy(F.shiftright("pos", PLACE_BITS).alias("number")).agg(F.collect_set(sentence).alias("gone"))
-            .join(numbers, "number").select(*DOC, "gone"))
-    (gone.withColumn("whole", F.lit(False)).unionByName(whole.withColumn("gone", F.lit(None).cast("array<int>")).withColumn("whole", F.lit(True)))
-     .write.parquet(f"{folder}/removed"))
+     .mapInArrow(_suffixes(min_words), f"sentence long, run long, doc_id {id_type}, text_hash long, i int, size int")
+     .write.parquet(f"{folder}/suffixes"))
+    order = ["sentence", "run", *DOC]
+    # All runs of one document in an interval are in one task.
+    (spark.read.parquet(f"{folder}/suffixes").repartitionByRange(*order).sortWithinPartitions(*order, "i")
+     .mapInArrow(_copies, f"doc_id {id_type}, text_hash long, sentence long, run long, block int, bits long, task int")
+     .write.parquet(f"{folder}/copies"))
+    copies = spark.read.parquet(f"{folder}/copies")
+    ends = copies.where("doc_id is null").select("sentence", "run", F.col("task").alias("earlier"))
+    opening = copies.where("doc_id is not null and task is not null")
+    begun = opening.join(F.broadcast(ends), (opening.sentence == ends.sentence) & (opening.run == ends.run) & (ends.earlier < opening.task),
+                         "left_semi")
+    (copies.where("task is null").unionByName(begun).groupBy(*DOC, "block").agg(F.bit_or("bits").alias("bits"))
+     .groupBy(*DOC).agg(F.collect_list(F.struct("block", "bits")).alias("gone")).write.parquet(f"{folder}/removed"))
     return spark.read.parquet(f"{folder}/removed")
 
 
@@ -203,28 +179,39 @@ def _left_over(line: bytes, parts: list[bytes], gone: list[bool]) -> bytes:
     return left.rstrip() + line[len(line.rstrip()):] if gone[-1] else left
 
 
+def _marked(gone: pa.Scalar) -> list[bool]:
+    """Whether each sentence goes, up to the last block that has any."""
+    block, bits = (gone.values.field(c).to_numpy() for c in ("block", "bits"))
+    out = np.zeros(block.max() + 1, np.int64)
+    out[block] = bits
+    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool).tolist()
+
+
 def _without_sentences():
     """Arrow function: a text less the given sentences (null if it stays whole), and the numbers of lines removed and kept."""
-    def run(texts: pa.Array, gone: pa.Array, whole: pa.Array) -> pa.Array:
+    def run(texts: pa.Array, gone: pa.Array) -> pa.Array:
         rows = []
-        for text, numbers, everything in zip(texts, gone.to_pylist(), whole.to_pylist()):
+        for text, marks in zip(texts, gone):
             lines = text.as_buffer().to_pybytes().split(b"\n") if text.is_valid else []
-            filled = sum(1 for x in lines if x.strip())
-            if not everything and not numbers:
-                rows.append({"text": None, "removed": 0, "kept": filled})
+            if not marks.is_valid:
+                rows.append((None, 0, sum(1 for x in lines if x and not x.isspace())))
                 continue
-            left, at, numbers = [], 0, set(numbers or ())
+            left, at, filled, marks = [], 0, 0, _marked(marks)
             for line in lines:
                 parts = sentences(line)
-                out = [everything or i in numbers for i in range(at, at + len(parts))]
+                filled += bool(parts)
+                out = marks[at:at + len(parts)]
+                out += [False] * (len(parts) - len(out))
                 at += len(parts)
                 if not any(out):
                     left.append(line)
                 elif not all(out):
                     left.append(_left_over(line, parts, out))
             removed = len(lines) - len(left)
-            rows.append({"text": b"\n".join(left), "removed": removed, "kept": filled - removed})
-        return pa.array(rows, pa.struct([("text", pa.binary()), ("removed", pa.int32()), ("kept", pa.int32())]))
+            rows.append((b"\n".join(left), removed, filled - removed))
+        text, removed, kept = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(text, pa.binary()), pa.array(removed, pa.int32()), pa.array(kept, pa.int32())],
+                                          ["text", "removed", "kept"])
     # Called nondeterministic so that a later filter is not pushed down as a second call.
     return F.arrow_udf(run, "text binary, removed int, kept int").asNondeterministic()
 
@@ -241,13 +228,13 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     removed = repeated_sentences(docs, min_words).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
     text = F.col("doc.text")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc")).withColumn("text_hash", F.xxhash64(text))
-    # Only texts that may lose something travel to what they lose.
+    # Only texts that may lose something travel to what they lose, and they are not sorted for it.
     bits = slot_filter(removed, F.col("hash"))
     shorter = F.arrow_udf(lambda hashes: pa.array(in_filter(bits, slots(hashes.to_numpy().view(np.uint64)))), "boolean")("text_hash")
-    found = (rows.where(shorter).join(removed, (F.col("doc.doc_id") == F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-             .select("doc", "gone", "whole").unionByName(rows.where(~shorter).select(
-                 "doc", F.lit(None).cast("array<int>").alias("gone"), F.lit(False).alias("whole"))))
-    left = _without_sentences()(text.cast("binary"), "gone", "whole")
+    found = (rows.where(shorter).join(removed.hint("shuffle_hash"), (F.col("doc.doc_id") == F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
+             .select("doc", "gone").unionByName(rows.where(~shorter).select(
+                 "doc", F.lit(None).cast(removed.schema["gone"].dataType).alias("gone"))))
+    left = _without_sentences()(text.cast("binary"), "gone")
     out = found.select("doc", left.alias("left"))
     shorter = F.coalesce(F.col("left.text").cast("string"), text)
     return out.select(F.col("doc").withField("text", shorter).alias("doc"), F.col("left.removed").alias("lines_removed"),

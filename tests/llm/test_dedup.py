@@ -177,6 +177,40 @@ def test_passages_inside_longer_lines_go(spark):
         (5, rows[4][1], 0, 1)]
 
 
+def test_copies_of_one_passage_are_found_by_many_tasks(spark):
+    """Where one run has most suffixes, tasks share its copies and find what a single task finds."""
+    rng = random.Random(3)
+    rows = [(i, "go on. " * rng.randint(0, 9) + rng.choice(("", f"stop{i}. ")) + "go on. " * rng.randint(5, 30)) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    found = []
+    try:
+        for tasks in ("1", "40"):
+            for k, v in (settings | {"spark.sql.shuffle.partitions": tasks}).items():
+                spark.conf.set(k, v)
+            found.append(sorted(tuple(r) for r in dedup_lines(docs, 9).select("doc.*", "lines_removed", "lines_left").collect()))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found[0] == found[1]
+    assert sum(text != old for (_, text, *_), (_, old) in zip(found[0], rows)) > 70
+
+
+def test_long_runs_take_no_more_passes_than_short_ones(spark):
+    """Runs of 64 one-word sentences are found in as many jobs as runs of one sentence."""
+    jobs = []
+    for mark in ("", "."):
+        text = " ".join(f"w{i}{mark}" for i in range(64))
+        group = f"passes-{len(jobs)}"
+        spark.sparkContext.setJobGroup(group, "line dedup")
+        docs = spark.createDataFrame([(1, text), (2, f"Start. {text} End.")], "doc_id long, text string")
+        dedup_lines(docs, 64).collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 2
+
+
 def test_exact_dedup_equals_grouping(spark):
     rows = [r for r in odd_rows(["b  a", "b a", "b\n\ta", "c", "B a", "c", ""]) if r[0] is not None]
     df = spark.createDataFrame(rows, SCHEMA)
