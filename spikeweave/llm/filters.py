@@ -14,11 +14,14 @@ def slots(keys: np.ndarray) -> np.ndarray:
 
 
 def slot_filter(rows: DataFrame, key: Column) -> np.ndarray:
-    """Bitmap of the slots that the keys of ``rows`` use: at most 2 MB, whatever the number of rows."""
+    """Bitmap of the slots that the keys of ``rows`` use: at most 2 MB, whatever the number of rows.
+
+    Its parts come in one job; an iterator would start one for every partition.
+    """
     slot = key.bitwiseAND(FILTER_BITS - 1) + 1
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for r in (rows.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toLocalIterator()):
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()):
         bits[(r["bucket"] - 1) * 4096:r["bucket"] * 4096] = np.frombuffer(r["bits"], np.uint8)
     return bits
 

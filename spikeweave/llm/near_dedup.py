@@ -183,9 +183,9 @@ def _by_rare_shingles(live: DataFrame, sets: DataFrame, percent: int) -> DataFra
         F.min("n").alias("n"), F.min("component").alias("component"), F.min("low").alias("low"))
     members = members.join(sets.select("set", "items"), "set").checkpoint()
     counts = np.zeros(SLOTS, np.int64)
-    for slot, n in (members.select("items").mapInArrow(_slot_counts, "slot long, n long")
-                    .groupBy("slot").agg(F.sum("n")).toLocalIterator()):
-        counts[slot] = n
+    # At most SLOTS rows of two numbers, whatever the number of members.
+    found = members.select("items").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     rare = members.select(F.explode(_rarest(counts, percent)("items", "low")).alias("band"), "set", "n", "component")
     mixed = rare.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     return rare.join(mixed.select("band"), "band")

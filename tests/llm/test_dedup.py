@@ -8,9 +8,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spikeweave.llm.decontaminate import contamination
 from spikeweave.llm.exact_dedup import build_fuse_filter, dedup_batch, fuse_contains
+from spikeweave.llm.filters import slot_filter
 from spikeweave.llm.line_dedup import dedup_lines
 from spikeweave.llm.near_dedup import near_duplicates
 
@@ -98,6 +100,25 @@ def test_copies_changed_more_and_more_equal_brute_force(spark):
     assert got == dict(enumerate(component))
 
 
+def test_slot_filter_takes_no_job_per_partition(spark):
+    jobs = []
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for n in (2, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            spark.sparkContext.setJobGroup(f"filter-{n}", "slot filter")
+            bits = slot_filter(spark.range(0, 1 << 24, 4099), F.col("id"))
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"filter-{n}")))
+            assert np.flatnonzero(np.unpackbits(bits, bitorder="little")).tolist() == list(range(0, 1 << 24, 4099))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert 0 < jobs[0] == jobs[1]
+
+
 def test_contamination_equals_brute_force(spark):
     texts = made_up_texts(2)
     rows = odd_rows(texts)
