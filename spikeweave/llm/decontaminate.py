@@ -19,6 +19,8 @@ from .text import buffer, letter_words, lower_table, mix, shingles, slices, span
 SPAN = 10
 GRAM = 5
 SIDE = SPAN - GRAM
+# Text that a task cuts into words at once.
+SLICE_BYTES = 1 << 19
 # Bits of the screen that documents' fingerprints pass before they are shuffled (4 MB).
 SCREEN_BITS = 25
 SALTS = 16
@@ -48,7 +50,7 @@ def _fingerprints(id_column: str, short_sizes: list[int], screen=None):
     """
     def run(batches):
         bits = None if screen is None else screen.value
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             data, offsets = buffer(batch.column("text"))
             data = lower_table()[data]
             starts, ends, rows = spans(data, offsets, letter_words())
@@ -56,6 +58,9 @@ def _fingerprints(id_column: str, short_sizes: list[int], screen=None):
             row_of = np.repeat(np.arange(len(lengths)), lengths)
             ids, found = batch.column(id_column), []
             at, hashes = winnow(words, row_of)
+            if bits is not None:
+                keep = _passes(bits, hashes)
+                at, hashes = at[keep], hashes[keep]
             near = at[:, None] + np.arange(-SIDE, SPAN)
             inside = (near >= rows[row_of[at]][:, None]) & (near < rows[row_of[at] + 1][:, None])
             context = np.where(inside, words[np.clip(near, 0, max(len(words) - 1, 0))],
@@ -82,9 +87,6 @@ def _fingerprints(id_column: str, short_sizes: list[int], screen=None):
                      pa.array(spread.view(np.int64)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.int64()))],
                     names=["row_id", "n_words", "size", "hash", "at", "words"])
             for size, at, hashes, context in found:
-                if bits is not None and size == SPAN:
-                    keep = _passes(bits, hashes)
-                    at, hashes, context = at[keep], hashes[keep], context[keep]
                 n, width = len(at), SPAN + SIDE
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32)),
                                                  pa.array(context.reshape(-1).view(np.int64)))

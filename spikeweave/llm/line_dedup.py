@@ -29,7 +29,7 @@ from .text import BASE, INVERSE_BASE, distinct, mix, powers, slices
 MIN_WORDS = 25
 DOC = ["doc_id", "text_hash"]
 # Text whose sentences a task holds at once.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 # Sentences that go are marked in blocks of this many bits.
 BLOCK = 64
 # A line break; an end mark, closing quotes or brackets, and white space; or a full-width end mark.

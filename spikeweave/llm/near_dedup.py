@@ -24,7 +24,7 @@ BANDS = 40
 HASHES_PER_BAND = 3
 BLOCK = 4096
 # Text that a task hashes at once.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 # Bits of the sketch that rules out pairs without their full sets.
 SKETCH_BITS = 1024
 HUB_GROWTH = 16

@@ -19,6 +19,8 @@ from .text import buffer, slices, span_hashes
 
 SPACE, NEWLINE = 32, 10
 CELLS = 1 << 20
+# Text that a task encodes at once.
+SLICE_BYTES = 1 << 19
 STEP = 0x9E3779B97F4A7C15
 SCREEN_BITS = 21
 SCREEN_SHIFT = np.uint64(64 - SCREEN_BITS)
@@ -189,7 +191,7 @@ def encode_texts(docs: DataFrame, table: PieceTable) -> DataFrame:
 
     def run(batches):
         table = PieceTable(**shared.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             texts = batch.column("text")
             pieces = encode(texts, table)
             same = [a == b for a, b in zip(decode(pieces, table).to_pylist(), texts.to_pylist())]

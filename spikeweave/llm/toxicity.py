@@ -21,7 +21,7 @@ SIZES = (4, 5)
 BITS = 18
 MAX_ROWS = 5_000
 LEAST_RATIO = 0.7
-MEMO_WORDS = 400_000
+MEMO_WORDS = 100_000
 
 
 @dataclass

@@ -5,11 +5,15 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from spikeweave.llm import decontaminate
 from spikeweave.llm.decontaminate import contamination
 from spikeweave.llm.exact_dedup import build_fuse_filter, dedup_batch, fuse_contains
 from spikeweave.llm.filters import slot_filter
@@ -119,6 +123,21 @@ def test_slot_filter_takes_no_job_per_partition(spark):
     assert 0 < jobs[0] == jobs[1]
 
 
+def test_contamination_holds_little_of_a_large_batch():
+    # Made-up texts of numbers, 6 MB in all.
+    texts = [" ".join(map(str, range(i, i + 300))).encode() for i in range(0, 900_000, 300)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(map(str, range(len(texts)))), "text": texts})
+    screen = SimpleNamespace(value=np.zeros(1 << (decontaminate.SCREEN_BITS - 3), np.uint8))
+    tracemalloc.start()
+    try:
+        rows = sum(b.num_rows for b in decontaminate._fingerprints("doc_id", [], screen)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 24 << 20
+
+
 def test_contamination_equals_brute_force(spark):
     texts = made_up_texts(2)
     rows = odd_rows(texts)
